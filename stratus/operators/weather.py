@@ -186,12 +186,3 @@ def weather_monthly_mean_extremes(daily: DataFrame, dim: DataFrame) -> DataFrame
         "avg_daily_rain",
         "avg_uv_index",
     )
-
-
-def unpivot_units(docs: DataFrame) -> DataFrame:
-    """Distinct (field, unit) pairs of the documents' `hourly_units` objects (P3)."""
-    return (
-        docs.where(F.col("reason").isNull() | ~F.col("reason").isin("not_json_key", "unparsable"))
-        .select(F.explode("hourly_units").alias("field", "unit"))
-        .distinct()
-    )

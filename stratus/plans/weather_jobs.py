@@ -74,7 +74,9 @@ def weather_silver_upsert(spark: SparkSession, root: str, split_at: str = "2026-
 
 def weather_units(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (field, unit) pairs of the landed documents' hourly units."""
-    return W.unpivot_units(weather_documents(spark, root))
+    from stratus.sources.documents import hourly_units
+
+    return hourly_units(read_table(spark, root, "weather_files"))
 
 
 def weather_monthly_mean_extremes(spark: SparkSession, root: str) -> DataFrame:

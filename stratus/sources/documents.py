@@ -143,11 +143,13 @@ def parse_weather_documents(raw: DataFrame) -> DataFrame:
 
 def weather_quarantine(raw: DataFrame) -> DataFrame:
     """Weather files the silver build skips: (file_key, load_id, reason), copies once."""
+    # Copies are collapsed first and the predicate applied to the collapsed rows, so
+    # Catalyst cannot inline the validity test into a second evaluation below it.
     return (
         parse_weather_documents(raw)
-        .where(F.col("reason").isNotNull())
         .select("file_key", "load_id", "reason")
         .dropDuplicates(["file_key", "load_id"])
+        .where(F.col("reason").isNotNull())
     )
 
 
@@ -188,7 +190,24 @@ def poi_quarantine(raw: DataFrame) -> DataFrame:
     """POI files that cannot be flattened: (file_key, load_id, city, reason), copies once."""
     return (
         parse_poi_documents(raw)
-        .where(F.col("reason").isNotNull())
         .select("file_key", "load_id", "city", "reason")
         .dropDuplicates(["file_key", "load_id"])
+        .where(F.col("reason").isNotNull())
+    )
+
+
+_UNITS_SCHEMA = T.StructType([T.StructField("hourly_units", T.MapType(T.StringType(), T.StringType()))])
+
+
+def hourly_units(raw: DataFrame) -> DataFrame:
+    """Distinct (field, unit) pairs of the 'hourly_units' objects of landed '.json' rows.
+
+    Only that object is extracted, so the rest of each document is skipped unparsed.
+    Units are kept exactly as written; the empty string stays empty.
+    """
+    units = F.when(is_json_key("file_key"), F.from_json("body", _UNITS_SCHEMA, {"mode": "PERMISSIVE"}))
+    return (
+        spread_rows(raw)
+        .select(F.explode(units["hourly_units"]).alias("field", "unit"))
+        .distinct()
     )
