@@ -87,3 +87,53 @@ def incremental_poi_refresh(spark: SparkSession, root: str, state_dir: str | Non
     """Silver activities kept current by streaming the landed POI searches."""
     state = state_dir or scratch_dir(spark, "poi-refresh")
     return refresh_pois(spark, root, state, pattern="poi_files.parquet")
+
+
+def _new_landings(responses: DataFrame, load_id: int, landed_at: str) -> DataFrame:
+    """Successful responses as landed rows of one new load run."""
+    return responses.where(F.col("payload").isNotNull()).select(
+        "file_key",
+        F.lit(load_id).cast("bigint").alias("load_id"),
+        F.lit(landed_at).cast("timestamp_ntz").alias("landed_at"),
+        F.col("payload").alias("body"),
+    )
+
+
+def _with_failures(spark: SparkSession, written: dict[str, int], responses: DataFrame) -> DataFrame:
+    failed = responses.where(F.col("error").isNotNull()).count()
+    return _report(spark, {**written, "failed_requests": failed})
+
+
+def monthly_weather_run(
+    spark: SparkSession,
+    responses: DataFrame,
+    bronze_root: str,
+    dest: str,
+    load_id: int,
+    landed_at: str,
+    as_of: str = RUN_DATE,
+) -> DataFrame:
+    """The scheduled monthly run after the fetch: land last month's payloads under a new
+    load run, then rebuild silver weather and both weather facts from all of bronze.
+
+    `responses` holds (file_key, payload, error) from `ingest_jobs.fetch_responses`
+    over `ingest_jobs.monthly_load_requests`. Failed requests are counted, not raised,
+    so one failing city never stops the others. Returns rows written per table.
+    """
+    from stratus.sources.files import land_raw_payloads
+
+    landed = land_raw_payloads(_new_landings(responses, load_id, landed_at), bronze_root)
+    rows = landed.select("file_key", "load_id", "landed_at", "body")
+    return _with_failures(spark, rebuild_weather(spark, rows, dest, as_of), responses)
+
+
+def attractions_run(
+    spark: SparkSession, responses: DataFrame, bronze_root: str, dest: str, load_id: int, landed_at: str
+) -> DataFrame:
+    """The hand-run POI refresh after the fetch: land the searches under a new load run,
+    then rebuild silver activities and the three POI facts. Returns rows written."""
+    from stratus.sources.files import land_raw_payloads
+
+    landed = land_raw_payloads(_new_landings(responses, load_id, landed_at), bronze_root)
+    rows = landed.select("file_key", "load_id", "landed_at", "body")
+    return _with_failures(spark, rebuild_attractions(spark, rows, dest), responses)
