@@ -351,3 +351,282 @@ BY_QUERY = {
     "gazetteer_ambiguity": GAZETTEER_AMBIGUITY,
     "dim_city_slug_collisions": DIM_CITY_SLUG_COLLISIONS,
 }
+
+_MONTHLY = FACT_WEATHER_MONTHLY_BY_YEAR
+_SEASONAL = FACT_WEATHER_L3Y_AVG
+
+_DIM_BY_SLUG = f"""
+SELECT {slug('city')} AS slug, city, lat, lng AS lon, country, iso2 AS country_code,
+  CAST(population AS BIGINT) AS population
+FROM ({_TOP50})
+QUALIFY row_number() OVER (PARTITION BY {slug('city')} ORDER BY population DESC NULLS LAST, city, country, lat, lng) = 1
+"""
+
+UV_RISK_DAYS_MONTHLY = f"""
+SELECT city, month_year, count(*) AS days, count(*) FILTER (WHERE daily_max_uv >= 8.0) AS high_uv_days,
+  max(daily_max_uv) AS max_uv
+FROM ({_WINDOW}) GROUP BY city, month_year
+"""
+
+DIURNAL_RANGE_MONTHLY = f"""
+SELECT city, month_year, avg(daily_max_temperature - daily_min_temperature) AS mean_range,
+  count(daily_max_temperature - daily_min_temperature) AS days_used
+FROM ({_WINDOW}) GROUP BY city, month_year
+"""
+
+CITY_MONTH_TEMPERATURE_ANOMALY = f"""
+SELECT m.city, m.month_year, CAST(substr(m.month_year, 1, 2) AS INTEGER) AS month, m.avg_temperature_celsius,
+  s.avg_temperature_celsius AS normal, m.avg_temperature_celsius - s.avg_temperature_celsius AS anomaly
+FROM ({_MONTHLY}) m LEFT JOIN ({_SEASONAL}) s
+  ON m.city = s.city AND CAST(substr(m.month_year, 1, 2) AS INTEGER) = s.month
+"""
+
+WETTEST_MONTHS_TOP3 = f"""
+SELECT city, CAST(rn AS INTEGER) AS rank, month_year, avg_daily_rainfall_mm FROM (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY avg_daily_rainfall_mm DESC,
+    substr(month_year, 4, 4), substr(month_year, 1, 2)) AS rn
+  FROM ({_MONTHLY}) WHERE avg_daily_rainfall_mm IS NOT NULL
+) WHERE rn <= 3
+"""
+
+SUNNIEST_CITIES_BY_MONTH = f"""
+SELECT month, CAST(rn AS INTEGER) AS rank, city, avg_daily_sunshine_hours FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY avg_daily_sunshine_hours DESC, city) AS rn
+  FROM ({_SEASONAL}) WHERE avg_daily_sunshine_hours IS NOT NULL
+) WHERE rn <= 10
+"""
+
+YEAR_OVER_YEAR_TEMPERATURE = f"""
+WITH per AS (
+  SELECT city, CAST(year(date) AS INTEGER) AS year, month, avg(daily_avg_temperature) AS mean_temperature
+  FROM ({WEATHER_SILVER_DAILY}) GROUP BY 1, 2, 3
+)
+SELECT a.city, a.year, a.month, a.mean_temperature, b.mean_temperature AS previous_mean,
+  a.mean_temperature - b.mean_temperature AS change
+FROM per a JOIN per b ON a.city = b.city AND a.month = b.month AND a.year = b.year + 1
+"""
+
+MONTHLY_TEMPERATURE_PIVOT = f"""
+SELECT city, CAST(year(date) AS INTEGER) AS year,
+  {", ".join(f"avg(daily_avg_temperature) FILTER (WHERE month = {m}) AS m{m:02d}" for m in range(1, 13))}
+FROM ({WEATHER_SILVER_DAILY}) GROUP BY 1, 2
+"""
+
+SUNSHINE_RAIN_CORRELATION = f"""
+SELECT city, count(*) AS days,
+  CASE WHEN count(*) >= 2 AND var_pop(daily_sunshine_hours) > 0 AND var_pop(daily_rain) > 0
+       THEN corr(daily_sunshine_hours, daily_rain) END AS correlation
+FROM ({_WINDOW}) WHERE daily_sunshine_hours IS NOT NULL AND daily_rain IS NOT NULL GROUP BY city
+"""
+
+WEATHER_FACTS_WITH_CITY = f"""
+SELECT m.*, d.country, d.country_code, d.lat, d.lon, d.population
+FROM ({_MONTHLY}) m LEFT JOIN ({_DIM_BY_SLUG}) d ON m.city = d.slug
+"""
+
+COUNTRY_WEATHER_MONTHLY = f"""
+SELECT d.country, m.month_year, count(*) AS cities, avg(m.avg_temperature_celsius) AS mean_temperature,
+  max(m.max_temperature_celsius) AS max_temperature, min(m.min_temperature_celsius) AS min_temperature,
+  avg(m.avg_daily_rainfall_mm) AS mean_rainfall
+FROM ({_MONTHLY}) m JOIN ({_DIM_BY_SLUG}) d ON m.city = d.slug GROUP BY 1, 2
+"""
+
+WEATHER_MONTHLY_MEAN_EXTREMES = f"""
+SELECT s.city, d.country, d.country_code, s.month_year, s.month,
+  avg(s.daily_sunshine_seconds / 3600.0) AS avg_daily_sunshine_hours,
+  avg(s.daily_avg_temperature) AS avg_temperature, avg(s.daily_max_temperature) AS avg_max_temperature,
+  avg(s.daily_min_temperature) AS avg_min_temperature, avg(s.daily_rain) AS avg_daily_rain,
+  avg(s.daily_max_uv) AS avg_uv_index
+FROM ({WEATHER_SILVER_DAILY}) s LEFT JOIN ({_DIM_BY_SLUG}) d ON s.city = d.slug
+GROUP BY s.city, d.country, d.country_code, s.month_year, s.month
+"""
+
+_VALID_FILES = f"SELECT * FROM ({WEATHER_FILES_CHECKED}) WHERE reason IS NULL"
+
+WEATHER_TIME_COVERAGE = f"""
+SELECT city, min(time) AS first_time, max(time) AS last_time, count(*) AS hours,
+  count(DISTINCT (file_key, load_id)) AS files
+FROM ({WEATHER_HOURLY_SILVER}) GROUP BY city
+"""
+
+HOURLY_MISSING_VALUES = f"""
+SELECT city, count(*) AS hours, count(*) FILTER (WHERE temperature_2m IS NULL) AS null_temperature,
+  count(*) FILTER (WHERE rain IS NULL) AS null_rain, count(*) FILTER (WHERE uv_index IS NULL) AS null_uv,
+  count(*) FILTER (WHERE sunshine_duration IS NULL) AS null_sunshine
+FROM ({WEATHER_HOURLY_SILVER}) GROUP BY city
+"""
+
+REPEATED_HOURS_PER_FILE = f"""
+SELECT file_key, load_id, city, batch, CAST(count(*) - count(DISTINCT time) AS BIGINT) AS repeated_hours
+FROM ({WEATHER_HOURLY_SILVER}) GROUP BY file_key, load_id, city, batch
+HAVING count(*) > count(DISTINCT time)
+"""
+
+OVERLAPPING_DAY_AUDIT = f"""
+SELECT city, date, count(*) AS files,
+  arg_max(batch, (batch, load_id)) AS winning_batch, arg_max(load_id, (batch, load_id)) AS winning_load_id,
+  max(daily_avg_temperature) - min(daily_avg_temperature) AS temperature_spread
+FROM ({_PER_FILE_DAILY}) GROUP BY city, date HAVING count(*) >= 2
+"""
+
+WEATHER_LOAD_AUDIT = f"""
+SELECT load_id, count(DISTINCT file_key) AS files, count(*) FILTER (WHERE reason IS NULL) AS valid_files,
+  count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined_files, count(DISTINCT city) AS cities,
+  min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM ({WEATHER_FILES_CHECKED}) GROUP BY load_id
+"""
+
+WEATHER_UNITS = """
+SELECT DISTINCT e.key AS field, e.value AS unit FROM (
+  SELECT CAST(json_extract(b, '$.hourly_units') AS MAP(VARCHAR, VARCHAR)) AS u
+  FROM (SELECT CASE WHEN json_valid(body) THEN body END AS b, file_key FROM weather_files)
+  WHERE suffix(file_key, '.json') AND json_type(b, '$.hourly_units') = 'OBJECT'
+), unnest(map_entries(u)) AS t(e)
+"""
+
+KIND_VALUE_COUNTS = f"""
+SELECT kind, count(*) AS rows, CAST(row_number() OVER (ORDER BY count(*) DESC, kind) AS INTEGER) AS rank
+FROM ({FACT_CITY_ACTIVITIES_BY_CATEGORY}) GROUP BY kind
+"""
+
+CATEGORY_SHARE_BY_CITY = f"""
+SELECT city, kind, attraction_count, attraction_count / sum(attraction_count) OVER (PARTITION BY city) AS share
+FROM ({FACT_ACTIVITY_COUNTS})
+"""
+
+TOP_RATED_ATTRACTION_PER_CITY = f"""
+SELECT city, id, name, rate, dist, kinds FROM ({FACT_CITY_ATTRACTIONS})
+QUALIFY row_number() OVER (PARTITION BY city ORDER BY {_RANK_ORDER}) = 1
+"""
+
+PREVIEW_TOP_ATTRACTIONS = f"""
+SELECT CAST(row_number() OVER (ORDER BY city DESC, {_RANK_ORDER}) AS INTEGER) AS rank,
+  id, city, name, feature, dist, rate, kinds, lat, lon
+FROM ({FACT_CITY_ATTRACTIONS})
+ORDER BY rank LIMIT 30
+"""
+
+ATTRACTIONS_KEY_UNIQUENESS = f"""
+SELECT count(*) AS row_count, count(DISTINCT (city, coalesce(name, chr(0)) || CASE WHEN name IS NULL THEN 'n' ELSE 'v' END)) AS distinct_keys,
+  count(*) = count(DISTINCT (city, coalesce(name, chr(0)) || CASE WHEN name IS NULL THEN 'n' ELSE 'v' END)) AS is_unique
+FROM ({FACT_CITY_ATTRACTIONS})
+"""
+
+ATTRACTIONS_PER_COUNTRY = f"""
+SELECT d.country, count(*) AS attractions, count(DISTINCT a.city) AS cities, avg(a.rate) AS mean_rate
+FROM ({FACT_CITY_ATTRACTIONS}) a LEFT JOIN ({_DIM_BY_SLUG}) d ON a.city = d.slug GROUP BY d.country
+"""
+
+KIND_COOCCURRENCE = f"""
+WITH k AS (SELECT DISTINCT city, id, kind FROM ({_TAGS}) WHERE list_contains({_TOP_LEVEL}, kind))
+SELECT a.kind AS kind_a, b.kind AS kind_b, count(*) AS attractions
+FROM k a JOIN k b ON a.city = b.city AND a.id = b.id AND a.kind < b.kind GROUP BY 1, 2
+"""
+
+POI_LOAD_HISTORY = f"""
+SELECT city, count(*) AS loads, count(*) FILTER (WHERE reason IS NULL) AS valid_loads,
+  arg_max(load_id, (landed_at, load_id)) FILTER (WHERE reason IS NULL) AS chosen_load_id,
+  CAST(arg_max(json_array_length(body, '$.features'), (landed_at, load_id)) FILTER (WHERE reason IS NULL) AS INTEGER)
+    AS chosen_features
+FROM ({_POI_FILES_CHECKED}) GROUP BY city
+"""
+
+GEOCODE_FIRST_RESULT = """
+WITH r AS (
+  SELECT request_id, load_id, name, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS b
+  FROM geocode_responses
+), s AS (
+  SELECT *, CASE
+      WHEN b IS NULL THEN 'error'
+      WHEN coalesce(json_type(b, '$.results') = 'ARRAY' AND json_array_length(b, '$.results') > 0, false) THEN 'found'
+      WHEN json_exists(b, '$.error') THEN 'error'
+      ELSE 'not_found' END AS status
+  FROM r
+)
+SELECT request_id, load_id, name, status,
+  CASE WHEN status = 'found' THEN CAST(json_extract(b, '$.results[0].id') AS BIGINT) END AS place_id,
+  CASE WHEN status = 'found' THEN json_extract_string(b, '$.results[0].name') END AS result_name,
+  CASE WHEN status = 'found' THEN CAST(json_extract(b, '$.results[0].latitude') AS DOUBLE) END AS latitude,
+  CASE WHEN status = 'found' THEN CAST(json_extract(b, '$.results[0].longitude') AS DOUBLE) END AS longitude,
+  CASE WHEN status = 'found' THEN json_extract_string(b, '$.results[0].country') END AS country,
+  CASE WHEN status = 'found' THEN json_extract_string(b, '$.results[0].country_code') END AS country_code
+FROM s
+"""
+
+CITIES_NULL_COUNTS = """
+SELECT * FROM (
+  SELECT 'city_id' AS column_name, count(*) FILTER (WHERE city_id IS NULL) AS null_count FROM world_cities
+  UNION ALL SELECT 'city', count(*) FILTER (WHERE city IS NULL) FROM world_cities
+  UNION ALL SELECT 'city_ascii', count(*) FILTER (WHERE city_ascii IS NULL) FROM world_cities
+  UNION ALL SELECT 'lat', count(*) FILTER (WHERE lat IS NULL OR isnan(lat)) FROM world_cities
+  UNION ALL SELECT 'lng', count(*) FILTER (WHERE lng IS NULL OR isnan(lng)) FROM world_cities
+  UNION ALL SELECT 'country', count(*) FILTER (WHERE country IS NULL) FROM world_cities
+  UNION ALL SELECT 'iso2', count(*) FILTER (WHERE iso2 IS NULL) FROM world_cities
+  UNION ALL SELECT 'iso3', count(*) FILTER (WHERE iso3 IS NULL) FROM world_cities
+  UNION ALL SELECT 'admin_name', count(*) FILTER (WHERE admin_name IS NULL) FROM world_cities
+  UNION ALL SELECT 'capital', count(*) FILTER (WHERE capital IS NULL) FROM world_cities
+  UNION ALL SELECT 'population', count(*) FILTER (WHERE population IS NULL OR isnan(population)) FROM world_cities
+)
+"""
+
+CITIES_IN_COUNTRY = """
+SELECT * FROM world_cities WHERE country = (
+  SELECT country FROM world_cities ORDER BY population DESC NULLS LAST, city_id LIMIT 1)
+"""
+
+WEATHER_MONTHLY_LOAD_REQUESTS = f"""
+SELECT city_id, city, {slug('city')} AS slug, DATE '2026-12-01' AS start_date, DATE '2026-12-31' AS end_date,
+  '2026-12' AS batch, ['temperature_2m', 'rain', 'uv_index', 'sunshine_duration'] AS variables,
+  'bronze/weather/' || {slug('city')} || '/' || {slug('city')} || '_2026-12.json' AS file_key
+FROM ({_TOP50})
+"""
+
+POI_SEARCH_REQUESTS = f"""
+SELECT city_id, {slug('city')} AS slug, lat, lng AS lon, 10000 AS radius_m, 50 AS max_results, 2 AS min_rate,
+  'en' AS lang, 'bronze/activities/' || {slug('city')} || '/' || {slug('city')} || '_activities.json' AS file_key
+FROM ({_TOP50})
+"""
+
+GEOCODE_DRIFT = f"""
+WITH f AS (SELECT * FROM ({GEOCODE_FIRST_RESULT}) WHERE status = 'found')
+SELECT f.request_id, f.name, f.place_id,
+  min({haversine('f.latitude', 'f.longitude', 'c.lat', 'c.lng')}) AS distance_m,
+  min({haversine('f.latitude', 'f.longitude', 'c.lat', 'c.lng')}) > 50000 AS far
+FROM f JOIN world_cities c ON c.city = f.name GROUP BY 1, 2, 3
+"""
+
+BY_QUERY.update(
+    {
+        "uv_risk_days_monthly": UV_RISK_DAYS_MONTHLY,
+        "diurnal_range_monthly": DIURNAL_RANGE_MONTHLY,
+        "city_month_temperature_anomaly": CITY_MONTH_TEMPERATURE_ANOMALY,
+        "wettest_months_top3": WETTEST_MONTHS_TOP3,
+        "sunniest_cities_by_month": SUNNIEST_CITIES_BY_MONTH,
+        "year_over_year_temperature": YEAR_OVER_YEAR_TEMPERATURE,
+        "monthly_temperature_pivot": MONTHLY_TEMPERATURE_PIVOT,
+        "sunshine_rain_correlation": SUNSHINE_RAIN_CORRELATION,
+        "weather_facts_with_city": WEATHER_FACTS_WITH_CITY,
+        "country_weather_monthly": COUNTRY_WEATHER_MONTHLY,
+        "weather_monthly_mean_extremes": WEATHER_MONTHLY_MEAN_EXTREMES,
+        "weather_time_coverage": WEATHER_TIME_COVERAGE,
+        "hourly_missing_values": HOURLY_MISSING_VALUES,
+        "repeated_hours_per_file": REPEATED_HOURS_PER_FILE,
+        "overlapping_day_audit": OVERLAPPING_DAY_AUDIT,
+        "weather_load_audit": WEATHER_LOAD_AUDIT,
+        "weather_units": WEATHER_UNITS,
+        "kind_value_counts": KIND_VALUE_COUNTS,
+        "category_share_by_city": CATEGORY_SHARE_BY_CITY,
+        "top_rated_attraction_per_city": TOP_RATED_ATTRACTION_PER_CITY,
+        "preview_top_attractions": PREVIEW_TOP_ATTRACTIONS,
+        "attractions_key_uniqueness": ATTRACTIONS_KEY_UNIQUENESS,
+        "attractions_per_country": ATTRACTIONS_PER_COUNTRY,
+        "kind_cooccurrence": KIND_COOCCURRENCE,
+        "poi_load_history": POI_LOAD_HISTORY,
+        "geocode_first_result": GEOCODE_FIRST_RESULT,
+        "cities_null_counts": CITIES_NULL_COUNTS,
+        "cities_in_country": CITIES_IN_COUNTRY,
+        "weather_monthly_load_requests": WEATHER_MONTHLY_LOAD_REQUESTS,
+        "poi_search_requests": POI_SEARCH_REQUESTS,
+        "geocode_drift": GEOCODE_DRIFT,
+    }
+)
