@@ -630,3 +630,129 @@ BY_QUERY.update(
         "geocode_drift": GEOCODE_DRIFT,
     }
 )
+
+
+def _describe(source: str, columns: list[str]) -> str:
+    parts = [
+        f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean,
+  CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS stddev, min({c}) AS min,
+  quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75,
+  max({c}) AS max FROM ({source})"""
+        for c in columns
+    ]
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({p})" for p in parts)
+
+
+_SILVER_NUMERIC = [
+    "CAST(month AS DOUBLE)", "daily_sunshine_seconds", "daily_avg_temperature", "daily_max_temperature",
+    "daily_min_temperature", "daily_rain", "daily_max_uv", "daily_sunshine_hours",
+]
+
+SILVER_WEATHER_DESCRIBE = _describe(
+    f"SELECT CAST(month AS DOUBLE) AS month, * EXCLUDE (month) FROM ({WEATHER_SILVER_DAILY})",
+    ["month", *_SILVER_NUMERIC[1:]],
+)
+
+GOLD_WEATHER_DESCRIBE = _describe(
+    _MONTHLY,
+    ["avg_daily_sunshine_hours", "avg_temperature_celsius", "max_temperature_celsius",
+     "min_temperature_celsius", "avg_daily_rainfall_mm", "avg_peak_uv_index"],
+)
+
+_BATCH = """CASE WHEN starts_with(regexp_extract(file_key, '[^/]*$'), split_part(file_key, '/', 3) || '_')
+       THEN substr(regexp_extract(file_key, '[^/]*$'), length(split_part(file_key, '/', 3)) + 2,
+                   length(regexp_extract(file_key, '[^/]*$')) - length(split_part(file_key, '/', 3)) - 6) END"""
+
+WEATHER_BATCH_CATALOG = f"""
+WITH f AS (
+  SELECT DISTINCT file_key, load_id, landed_at, split_part(file_key, '/', 3) AS city, {_BATCH} AS batch
+  FROM weather_files WHERE suffix(file_key, '.json')
+), k AS (
+  SELECT *, CASE WHEN regexp_full_match(batch, '[0-9]{{4}}-[0-9]{{2}}') THEN 'monthly'
+                 WHEN regexp_full_match(batch, 'backfill_[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}_to_[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN 'backfill'
+                 ELSE 'other' END AS batch_type
+  FROM f
+)
+SELECT file_key, load_id, city, batch, batch_type,
+  CASE batch_type WHEN 'monthly' THEN TRY_CAST(batch || '-01' AS DATE)
+                  WHEN 'backfill' THEN TRY_CAST(substr(batch, 10, 10) AS DATE) END AS start_date,
+  CASE batch_type WHEN 'monthly' THEN last_day(TRY_CAST(batch || '-01' AS DATE))
+                  WHEN 'backfill' THEN TRY_CAST(substr(batch, 24, 10) AS DATE) END AS end_date,
+  landed_at
+FROM k
+"""
+
+LAND_WEATHER_PAYLOADS = f"""
+SELECT DISTINCT file_key, load_id, split_part(file_key, '/', 3) AS city, {_BATCH} AS batch,
+  CAST(length(body) AS BIGINT) AS body_chars
+FROM weather_files WHERE suffix(file_key, '.json')
+"""
+
+LAND_CITIES_BRONZE = "SELECT * FROM world_cities"
+
+WEATHER_BACKFILL_REQUESTS = f"""
+SELECT city_id, city, {slug('city')} AS slug, DATE '2023-06-01' AS start_date, DATE '2026-06-30' AS end_date,
+  'backfill_2023-06-01_to_2026-06-30' AS batch, ['temperature_2m', 'rain', 'uv_index', 'sunshine_duration'] AS variables,
+  'bronze/weather/' || {slug('city')} || '/' || {slug('city')} || '_backfill_2023-06-01_to_2026-06-30.json' AS file_key
+FROM ({_TOP50})
+"""
+
+POI_DOCUMENT_SUMMARY = """
+SELECT DISTINCT file_key, load_id, split_part(file_key, '/', 3) AS city, list_sort(json_keys(b)) AS top_keys,
+  CAST(CASE WHEN json_type(b, '$.features') = 'ARRAY' THEN json_array_length(b, '$.features') END AS INTEGER) AS feature_count
+FROM (SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS b FROM poi_files)
+WHERE b IS NOT NULL
+"""
+
+WEATHER_DOCUMENT_SUMMARY = """
+SELECT DISTINCT file_key, load_id, list_sort(json_keys(b)) AS top_keys,
+  TRY_CAST(json_extract(b, '$.latitude') AS DOUBLE) AS latitude, TRY_CAST(json_extract(b, '$.longitude') AS DOUBLE) AS longitude,
+  CAST(CASE WHEN json_type(b, '$.hourly.time') = 'ARRAY' THEN json_array_length(b, '$.hourly.time') END AS INTEGER) AS hours
+FROM (SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS b FROM weather_files)
+WHERE b IS NOT NULL
+"""
+
+POI_DEDUP_REMOVED = f"""
+WITH s AS (
+  SELECT *, round(CAST(lat AS DECIMAL(18, 9)), 3) AS clat, round(CAST(lon AS DECIMAL(18, 9)), 3) AS clon
+  FROM ({ACTIVITIES_SILVER})
+), c AS (
+  SELECT *, row_number() OVER w AS rn, first(id) OVER w AS win
+  FROM s WINDOW w AS (PARTITION BY city, clat, clon ORDER BY {_RANK_ORDER})
+), n AS (
+  SELECT *, row_number() OVER w AS rn2, first(id) OVER w AS win2
+  FROM c WHERE rn = 1 WINDOW w AS (PARTITION BY city, name ORDER BY {_RANK_ORDER})
+)
+SELECT id, city, name, rate, 'cell' AS pass, win AS kept_id FROM c WHERE rn > 1
+UNION ALL
+SELECT id, city, name, rate, 'name' AS pass, win2 AS kept_id FROM n WHERE rn2 > 1
+"""
+
+WEATHER_SILVER_UPSERT = f"""
+SELECT city, date, CAST(month(date) AS INTEGER) AS month, strftime(date, '%m_%Y') AS month_year,
+  daily_sunshine_seconds, daily_avg_temperature, daily_max_temperature, daily_min_temperature,
+  daily_rain, daily_max_uv, daily_sunshine_seconds / 3600.0 AS daily_sunshine_hours, batch, load_id
+FROM ({_PER_FILE_DAILY})
+QUALIFY row_number() OVER (PARTITION BY city, date ORDER BY batch DESC, load_id DESC) = 1
+"""
+
+INCREMENTAL_WEATHER_REFRESH = WEATHER_SILVER_DAILY
+
+INCREMENTAL_POI_REFRESH = ACTIVITIES_SILVER
+
+BY_QUERY.update(
+    {
+        "silver_weather_describe": SILVER_WEATHER_DESCRIBE,
+        "gold_weather_describe": GOLD_WEATHER_DESCRIBE,
+        "weather_batch_catalog": WEATHER_BATCH_CATALOG,
+        "land_weather_payloads": LAND_WEATHER_PAYLOADS,
+        "land_cities_bronze": LAND_CITIES_BRONZE,
+        "weather_backfill_requests": WEATHER_BACKFILL_REQUESTS,
+        "poi_document_summary": POI_DOCUMENT_SUMMARY,
+        "weather_document_summary": WEATHER_DOCUMENT_SUMMARY,
+        "poi_dedup_removed": POI_DEDUP_REMOVED,
+        "weather_silver_upsert": WEATHER_SILVER_UPSERT,
+        "incremental_weather_refresh": INCREMENTAL_WEATHER_REFRESH,
+        "incremental_poi_refresh": INCREMENTAL_POI_REFRESH,
+    }
+)
