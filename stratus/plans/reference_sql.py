@@ -756,3 +756,44 @@ BY_QUERY.update(
         "incremental_poi_refresh": INCREMENTAL_POI_REFRESH,
     }
 )
+
+CITY_TRAVEL_PROFILE = f"""
+WITH a AS (SELECT city, count(*) AS n FROM ({FACT_CITY_ATTRACTIONS}) GROUP BY city),
+c AS (SELECT city, count(*) AS n FROM ({FACT_ACTIVITY_COUNTS}) GROUP BY city)
+SELECT s.city, s.month, d.country, s.avg_temperature_celsius, s.avg_daily_sunshine_hours, s.avg_daily_rainfall_mm,
+  coalesce(a.n, 0) AS attractions, coalesce(c.n, 0) AS categories
+FROM ({_SEASONAL}) s LEFT JOIN ({_DIM_BY_SLUG}) d ON s.city = d.slug
+LEFT JOIN a ON a.city = s.city LEFT JOIN c ON c.city = s.city
+"""
+
+_CITY_COLUMNS = [
+    ("city_id", "bigint"), ("city", "string"), ("city_ascii", "string"), ("lat", "double"), ("lng", "double"),
+    ("country", "string"), ("iso2", "string"), ("iso3", "string"), ("admin_name", "string"), ("capital", "string"),
+    ("population", "double"),
+]
+
+CITIES_PROFILE_SHAPE = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, '{t}' AS data_type, count({c}) AS non_null_count, "
+    f"count(*) AS row_count, {len(_CITY_COLUMNS)} AS column_count FROM world_cities"
+    for i, (c, t) in enumerate(_CITY_COLUMNS)
+)
+
+PUBLISH_GOLD_TABLES = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_written FROM ({sql})"
+    for name, sql in (
+        ("dim_city", BUILD_DIM_CITY),
+        ("fact_weather_monthly_by_year", FACT_WEATHER_MONTHLY_BY_YEAR),
+        ("fact_weather_l3y_avg", FACT_WEATHER_L3Y_AVG),
+        ("fact_city_attractions", FACT_CITY_ATTRACTIONS),
+        ("fact_city_activities_by_category", FACT_CITY_ACTIVITIES_BY_CATEGORY),
+        ("fact_activity_counts", FACT_ACTIVITY_COUNTS),
+    )
+)
+
+BY_QUERY.update(
+    {
+        "city_travel_profile": CITY_TRAVEL_PROFILE,
+        "cities_profile_shape": CITIES_PROFILE_SHAPE,
+        "publish_gold_tables": PUBLISH_GOLD_TABLES,
+    }
+)
