@@ -27,13 +27,13 @@ def population_order() -> list[Column]:
 
 
 def top_cities(cities: DataFrame, n: int = 50) -> DataFrame:
-    """The n most populous rows, all columns kept (O1). Plans as a top-k, not a sort."""
+    """The n most populous rows, all columns kept. Plans as a top-k, not a sort."""
     return cities.orderBy(*population_order()).limit(n)
 
 
 def project_dim_city(top: DataFrame) -> DataFrame:
     """dim_city: display name, lat, lon (= lng), country, country_code (= iso2),
-    population as BIGINT (P5). The text 'NA' stays a country code."""
+    population as BIGINT. The text 'NA' stays a country code."""
     return top.select(
         "city",
         "lat",
@@ -45,7 +45,7 @@ def project_dim_city(top: DataFrame) -> DataFrame:
 
 
 def dim_city(cities: DataFrame, n: int = 50) -> DataFrame:
-    """The city dimension from the raw cities table (E1)."""
+    """The city dimension from the raw cities table."""
     return project_dim_city(top_cities(cities, n))
 
 
@@ -58,7 +58,7 @@ def dim_by_slug(cities: DataFrame, n: int = 50) -> DataFrame:
 
 
 def filter_by_country(cities: DataFrame, country: str | Column) -> DataFrame:
-    """Rows of one country, exact comparison (P10)."""
+    """Rows of one country, exact comparison."""
     value = country if isinstance(country, Column) else F.lit(country)
     return cities.where(F.col("country") == value)
 

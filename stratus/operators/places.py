@@ -35,7 +35,7 @@ def latest_valid_search(docs: DataFrame) -> DataFrame:
 
 
 def flatten_features(searches: DataFrame) -> DataFrame:
-    """One silver row per GeoJSON feature (P2); an empty list gives no rows.
+    """One silver row per GeoJSON feature; an empty list gives no rows.
 
     id = properties.xid, feature = the feature's type, lat = coordinates[1] and
     lon = coordinates[0]; an empty or absent name becomes NULL; rate is an integer.
@@ -68,7 +68,7 @@ def _first_per(df: DataFrame, keys: list[Column | str]) -> DataFrame:
 
 
 def dedup_by_geo_cell(pois: DataFrame, decimals: int = 3) -> DataFrame:
-    """Keep the first place per (city, rounded lat, rounded lon) (W2).
+    """Keep the first place per (city, rounded lat, rounded lon).
 
     Output keeps the unrounded coordinates. `row_number() = 1` plans a group limit on
     both sides of the shuffle, so a crowded cell ships one candidate per task.
@@ -79,7 +79,7 @@ def dedup_by_geo_cell(pois: DataFrame, decimals: int = 3) -> DataFrame:
 
 
 def dedup_by_name(pois: DataFrame) -> DataFrame:
-    """Keep the first place per (city, name), exact and case-sensitive (W3)."""
+    """Keep the first place per (city, name), exact and case-sensitive."""
     return _first_per(pois, ["city", "name"])
 
 
@@ -112,22 +112,22 @@ def dedup_removed(silver: DataFrame, decimals: int = 3) -> DataFrame:
 
 
 def explode_kinds(pois: DataFrame) -> DataFrame:
-    """One row per comma-separated tag, trimmed; repeats stay repeated (P7)."""
+    """One row per comma-separated tag, trimmed; repeats stay repeated."""
     return pois.withColumn("kind", F.explode(split_tags("kinds")))
 
 
 def tag_top_level(pois: DataFrame, kinds=TOP_LEVEL_KINDS) -> DataFrame:
-    """One row per top-level category tag occurrence (P7 + P8), repeats kept."""
+    """One row per top-level category tag occurrence, repeats kept."""
     return pois.withColumn("kind", F.explode(top_level_tags("kinds", kinds)))
 
 
 def activities_by_category(attr: DataFrame, kinds=TOP_LEVEL_KINDS) -> DataFrame:
-    """fact_city_activities_by_category: one row per kept tag occurrence (P9)."""
+    """fact_city_activities_by_category: one row per kept tag occurrence."""
     return tag_top_level(attr, kinds).select("city", "name", "kind", "rate", "dist", "lat", "lon")
 
 
 def activity_counts(attr: DataFrame, kinds=TOP_LEVEL_KINDS) -> DataFrame:
-    """fact_activity_counts: distinct attraction ids per (city, kind) (A5)."""
+    """fact_activity_counts: distinct attraction ids per (city, kind)."""
     return tag_top_level(attr, kinds).groupBy("city", "kind").agg(
         F.countDistinct("id").alias("attraction_count")
     )

@@ -76,7 +76,7 @@ def keep_one_copy(df: DataFrame, keys=("file_key", "load_id"), instance: str = "
 
 
 def daily_per_file(hourly: DataFrame) -> DataFrame:
-    """Roll each file's hours up to days (A1), before any choice between files.
+    """Roll each file's hours up to days, before any choice between files.
 
     Hours with no time drop out. The document instance stays in the key, so copies of
     one file are never pooled; they yield equal rows that the later choice collapses.
@@ -105,7 +105,7 @@ def daily_per_file(hourly: DataFrame) -> DataFrame:
 
 
 def keep_last_per_day(daily: DataFrame, keys=("city", "date"), order=("batch", "load_id")) -> DataFrame:
-    """One row per (city, date): the row of the greatest (batch, load_id) (W1).
+    """One row per (city, date): the row of the greatest (batch, load_id).
 
     `max_by` is a plain aggregate, so Spark keeps only the current winner per key on
     the map side and shuffles at most one candidate per key and partition. Equal
@@ -131,7 +131,7 @@ def silver_daily(docs: DataFrame, with_source: bool = False) -> DataFrame:
 
 
 def trailing_window(daily: DataFrame, as_of: dt.date | str, years: int = 3) -> DataFrame:
-    """Rows with date >= as_of minus `years` calendar years; no upper bound (P6)."""
+    """Rows with date >= as_of minus `years` calendar years; no upper bound."""
     cutoff = years_before(F.lit(str(as_of)).cast("date"), years)
     return daily.where(F.col("date") >= cutoff)
 
@@ -148,17 +148,17 @@ def _fact_measures() -> list[Column]:
 
 
 def weather_monthly_by_year(daily: DataFrame) -> DataFrame:
-    """Gold fact per (city, month_year): day-weighted means and monthly extremes (A2)."""
+    """Gold fact per (city, month_year): day-weighted means and monthly extremes."""
     return daily.groupBy("city", "month_year").agg(*_fact_measures())
 
 
 def weather_seasonal(daily: DataFrame) -> DataFrame:
-    """Gold fact per (city, calendar month), pooling the years (A3)."""
+    """Gold fact per (city, calendar month), pooling the years."""
     return daily.groupBy("city", "month").agg(*_fact_measures())
 
 
 def weather_monthly_mean_extremes(daily: DataFrame, dim: DataFrame) -> DataFrame:
-    """Monthly means of daily values per city, with the city's country (A4).
+    """Monthly means of daily values per city, with the city's country.
 
     No date filter. `dim` must already hold one row per slug (see `dim_by_slug`).
     """

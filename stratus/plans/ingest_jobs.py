@@ -30,7 +30,7 @@ def _variables() -> Column:
 
 
 def monthly_load_requests(cities: DataFrame, as_of: str, n: int = 50) -> DataFrame:
-    """One request per dimension city for the calendar month before `as_of` (I1)."""
+    """One request per dimension city for the calendar month before `as_of`."""
     first, last = previous_month_bounds(F.lit(as_of).cast("date"))
     batch = F.date_format(first, "yyyy-MM")
     top = top_cities(cities, n)
@@ -48,7 +48,7 @@ def monthly_load_requests(cities: DataFrame, as_of: str, n: int = 50) -> DataFra
 
 
 def backfill_requests(cities: DataFrame, start: str, end: str, n: int = 50) -> DataFrame:
-    """One request per dimension city for an explicit range, batch 'backfill_<start>_to_<end>' (I2)."""
+    """One request per dimension city for an explicit range, batch 'backfill_<start>_to_<end>'."""
     batch = F.lit(f"backfill_{start}_to_{end}")
     slug = city_slug("city")
     return top_cities(cities, n).select(
@@ -64,7 +64,7 @@ def backfill_requests(cities: DataFrame, start: str, end: str, n: int = 50) -> D
 
 
 def poi_requests(cities: DataFrame, radius: int = 10_000, limit: int = 50, rate: int = 2, lang: str = "en", n: int = 50) -> DataFrame:
-    """One radius search per dimension city, centred on the table's own lat and lng (I3)."""
+    """One radius search per dimension city, centred on the table's own lat and lng."""
     slug = city_slug("city")
     return top_cities(cities, n).select(
         "city_id",
@@ -88,7 +88,7 @@ def fetch_responses(
     partitions: int | None = None,
     pause_s: float = 0.0,
 ) -> DataFrame:
-    """Run each request row through `fetcher` inside tasks (I4).
+    """Run each request row through `fetcher` inside tasks.
 
     `fetcher` takes the request as a dict and returns the payload text; an exception
     becomes the row's `error`. `partitions` bounds how many requests run at once

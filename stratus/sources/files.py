@@ -29,7 +29,7 @@ CSV_EXACT = {
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV file or folder with a header row (S1).
+    """Read a CSV file or folder with a header row.
 
     With a schema, columns are matched by header name (Spark would otherwise apply a
     schema by position) and cast; without one, types are inferred.
@@ -42,7 +42,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def scan_json_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Landed JSON objects under `root` as (file_key, load_id, landed_at, body) rows (S2).
+    """Landed JSON objects under `root` as (file_key, load_id, landed_at, body) rows.
 
     Every file below the root is read whole (no listing page limit); the key is the
     path relative to the root's parent, so 'bronze/weather/<city>/<file>' keeps its
@@ -73,7 +73,7 @@ LANDED_SCHEMA = T.StructType(
 
 
 def land_raw_payloads(payloads: DataFrame, root: str) -> DataFrame:
-    """Append raw payloads under city, batch and load run, never overwriting others (S5).
+    """Append raw payloads under city, batch and load run, never overwriting others.
 
     `payloads` holds file_key, load_id, landed_at and body; only '.json' keys land and
     copies of one (file_key, load_id) land once. Bodies are stored unchanged, broken
@@ -108,7 +108,7 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_reference_table(df: DataFrame, dest: str) -> int:
-    """Copy a reference table to bronze as CSV, every row and column unchanged (S6).
+    """Copy a reference table to bronze as CSV, every row and column unchanged.
 
     Replaces an earlier copy; returns the rows written.
     """
@@ -116,7 +116,7 @@ def land_reference_table(df: DataFrame, dest: str) -> int:
 
 
 def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Replace the table at `path` (header row, no index column for CSV) (S7).
+    """Replace the table at `path` (header row, no index column for CSV).
 
     The row count is observed during the write itself, not by a second job.
     """
