@@ -27,11 +27,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster) and registers it as the checkpoint directory.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not conf and context is not None:
+        conf = context.getCheckpointDir()
     if not conf:
         conf = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_stratus_checkpoints"
-        spark.sparkContext.setCheckpointDir(conf)
+        if context is not None:
+            context.setCheckpointDir(conf)
+        else:
+            spark.conf.set("spark.checkpoint.dir", conf)
+    elif context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(conf)
     return conf.rstrip("/")
 
 
@@ -50,7 +59,12 @@ def spread_rows(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+        width = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own layout.
+        return df
+    if width >= target:
         return df
     return df.repartition(target)
