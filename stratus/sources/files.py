@@ -12,9 +12,10 @@ from pyspark.sql import types as T
 from stratus.functions.columns import batch_from_key, city_from_key, is_json_key
 
 # CSV options that round-trip every value exactly: doubled quotes inside quoted
-# fields, embedded newlines, and leading or trailing spaces kept. NULL is written as
-# an empty field and the empty string as "", so the two stay apart; the text 'NA'
-# is never taken for NULL.
+# fields, embedded newlines, and leading or trailing spaces kept. Every value is
+# quoted on write and NULL is the token \N, so NULL and the empty string stay apart;
+# the text 'NA' is never taken for NULL. (The text "\N" itself reads back as NULL,
+# as in the usual Hive and MySQL convention.)
 CSV_EXACT = {
     "header": "true",
     "escape": '"',
@@ -22,8 +23,7 @@ CSV_EXACT = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "encoding": "UTF-8",
 }
 
@@ -124,7 +124,7 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("overwrite")
     if fmt == "csv":
-        writer.options(**CSV_EXACT).csv(path)
+        writer.options(**CSV_EXACT).option("quoteAll", "true").csv(path)
     else:
         writer.format(fmt).save(path)
     return int(obs.get["rows"])
