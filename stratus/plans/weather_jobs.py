@@ -17,7 +17,7 @@ from stratus.operators.cities import dim_by_slug
 from stratus.operators.profile import profile_describe
 from stratus.sources.documents import parse_weather_documents
 from stratus.sources.documents import weather_quarantine as quarantine_of
-from stratus.sources.tables import read_table
+from stratus.sources.tables import drop_copies, read_table
 
 RUN_DATE = "2027-01-05"
 
@@ -40,9 +40,14 @@ def weather_silver_daily(spark: SparkSession, root: str) -> DataFrame:
     return silver(spark, root)
 
 
+def unique_weather_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed weather documents with copies of a landed file removed before parsing."""
+    return parse_weather_documents(drop_copies(read_table(spark, root, "weather_files")))
+
+
 def weather_hourly_silver(spark: SparkSession, root: str) -> DataFrame:
     """Every valid document unnested to one row per array position, copies once."""
-    hourly = W.keep_one_copy(W.unnest_hourly(weather_documents(spark, root)))
+    hourly = W.unnest_hourly(unique_weather_documents(spark, root))
     return hourly.select("file_key", "load_id", "position", "city", "batch", "time", *HOURLY_VARIABLES)
 
 
@@ -196,9 +201,7 @@ def approx_temperature_quantiles(spark: SparkSession, root: str, accuracy: int =
     a large share of the readings never gathers them in one task; with accuracy
     10,000 the rank error is at most 0.01% of the readings.
     """
-    hourly = W.keep_one_copy(
-        W.unnest_hourly(weather_documents(spark, root)).select("file_key", "load_id", "doc_id", "city", "temperature_2m")
-    )
+    hourly = W.unnest_hourly(unique_weather_documents(spark, root)).select("city", "temperature_2m")
     t = hourly.where(F.col("temperature_2m").isNotNull())
     q = F.percentile_approx("temperature_2m", [0.5, 0.9], accuracy)
     return t.groupBy("city").agg(F.count(F.lit(1)).alias("readings"), q.alias("_q")).select(

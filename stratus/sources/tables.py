@@ -68,3 +68,34 @@ def spread_rows(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     if width >= target:
         return df
     return df.repartition(target)
+
+
+def drop_copies(raw: DataFrame, keys=("file_key", "load_id"), broadcast_limit: int = 1_000_000) -> DataFrame:
+    """One row per key of a landed table whose equal-key rows are copies.
+
+    For a table read from files, the copies are found from each row's physical
+    identity (file and row index) in a narrow pass that never touches the bodies, and
+    removed with a broadcast anti-join, so the bodies are not shuffled. The broadcast
+    is used only when the number of extra copies is at most `broadcast_limit`; beyond
+    that, or when the rows carry no file metadata, `dropDuplicates` shuffles once.
+    """
+    from pyspark.errors import AnalysisException
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    try:
+        ident = raw.select(
+            *keys, F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row")
+        )
+        ident.schema
+    except AnalysisException:
+        return raw.dropDuplicates(list(keys))
+    w = Window.partitionBy(*keys).orderBy("_path", "_row")
+    extra = ident.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") > 1).select("_path", "_row")
+    n_extra = extra.count()
+    if n_extra == 0:
+        return raw
+    if n_extra > broadcast_limit:
+        return raw.dropDuplicates(list(keys))
+    tagged = raw.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row"))
+    return tagged.join(F.broadcast(extra), ["_path", "_row"], "left_anti").drop("_path", "_row")
