@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from stratus.operators import places as P
 from stratus.operators import weather as W
-from stratus.operators.cities import dim_city
-from stratus.sources.documents import parse_poi_documents, parse_weather_documents
+from stratus.operators.cities import project_dim_city, top_cities
+from stratus.sources.documents import hourly_units, parse_poi_documents, parse_weather_documents
 from stratus.sources.files import write_snapshot
 from stratus.sources.tables import read_table, scratch_dir
 from stratus.streaming.refresh import refresh_pois, refresh_weather
@@ -33,9 +33,17 @@ def _report(spark: SparkSession, written: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
+def rebuild_cities(spark: SparkSession, cities: DataFrame, dest: str, n: int = 50, fmt: str = "csv") -> dict[str, int]:
+    """Silver top-n cities (all source columns) and dim_city projected from it, under `dest`."""
+    written = {"cities_top50": write_snapshot(top_cities(cities, n), f"{dest}/silver/cities_top50", "parquet")}
+    top = spark.read.parquet(f"{dest}/silver/cities_top50")
+    written["dim_city"] = write_snapshot(project_dim_city(top), f"{dest}/gold/dim_city", fmt)
+    return written
+
+
 def rebuild_weather(spark: SparkSession, landed: DataFrame, dest: str, as_of: str = RUN_DATE, fmt: str = "csv") -> dict[str, int]:
-    """Silver daily weather and both weather facts from landed rows, written under `dest`."""
-    written = {}
+    """Bronze units, silver daily weather and both weather facts from landed rows, under `dest`."""
+    written = {"weather_units": write_snapshot(hourly_units(landed), f"{dest}/bronze/weather_units", fmt)}
     docs = parse_weather_documents(landed)
     written["weather_silver_daily"] = write_snapshot(W.silver_daily(docs), f"{dest}/silver/weather_daily", "parquet")
     daily = spark.read.parquet(f"{dest}/silver/weather_daily")
@@ -71,7 +79,7 @@ def publish_gold_tables(spark: SparkSession, root: str, dest: str | None = None,
     """Write dim_city and the five gold facts (CSV with header), replacing earlier
     versions; returns the rows written to each."""
     target = dest or scratch_dir(spark, "gold")
-    written = {"dim_city": write_snapshot(dim_city(read_table(spark, root, "world_cities")), f"{target}/gold/dim_city", "csv")}
+    written = rebuild_cities(spark, read_table(spark, root, "world_cities"), target)
     written.update(rebuild_weather(spark, read_table(spark, root, "weather_files"), target, as_of))
     written.update(rebuild_attractions(spark, read_table(spark, root, "poi_files"), target))
     return _report(spark, {name: written[name] for name in GOLD_TABLES})
