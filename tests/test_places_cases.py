@@ -80,3 +80,30 @@ def test_slugs(spark):
     names = ["São Paulo", "Xi’an", "New York", " Trailing "]
     got = [r.s for r in spark.createDataFrame([(n,) for n in names], "c string").select(city_slug("c").alias("s")).collect()]
     assert got == ["são_paulo", "xi’an", "new_york", "_trailing_"]
+
+
+def test_incremental_poi_refresh_keeps_latest_load_across_restarts(spark, scratch):
+    import datetime as dt
+
+    from stratus.sources.documents import parse_poi_documents
+    from stratus.streaming.refresh import LANDED_FILE_SCHEMA, refresh_pois
+
+    def search(xid, name):
+        feat = {"type": "Feature", "geometry": {"coordinates": [139.7, 35.6]},
+                "properties": {"xid": xid, "name": name, "dist": 5.0, "rate": 3, "kinds": "sport"}}
+        return json.dumps({"type": "FeatureCollection", "features": [feat]})
+
+    key = "bronze/activities/tokyo/tokyo_activities.json"
+    newer = (key, 7, dt.datetime(2026, 5, 1), search("N2", "New Hall"))
+    older = (key, 9, dt.datetime(2026, 1, 1), search("N1", "Old Hall"))
+    broken = ("bronze/activities/lima/lima_activities.json", 8, dt.datetime(2026, 6, 1), '{"type":"Feat')
+    source, state = f"{scratch}/landing", f"{scratch}/state"
+    spark.createDataFrame([newer, broken], LANDED_FILE_SCHEMA).write.mode("append").parquet(source)
+    first = refresh_pois(spark, source, state)
+    assert [r.id for r in first.collect()] == ["N2"]
+    # The older load lands last, after a restart; it must not replace the newer one.
+    spark.createDataFrame([older], LANDED_FILE_SCHEMA).write.mode("append").parquet(source)
+    second = refresh_pois(spark, source, state)
+    full = P.activities_silver(parse_poi_documents(spark.createDataFrame([newer, broken, older], LANDED_FILE_SCHEMA)))
+    assert sorted(second.collect()) == sorted(full.collect())
+    assert sorted(refresh_pois(spark, source, state).collect()) == sorted(full.collect())
