@@ -114,3 +114,13 @@ def bronze_key(dataset: str, slug: Column | str, batch: Column | str) -> Column:
     """Object key 'bronze/<dataset>/<slug>/<slug>_<batch>.json'."""
     s = _col(slug)
     return F.format_string(f"bronze/{dataset}/%s/%s_%s.json", s, s, _col(batch))
+
+
+def json_payload(c: Column | str, schema) -> Column:
+    """Parse a JSON payload column into a struct of `schema`; malformed text gives NULL fields."""
+    return F.from_json(_col(c), schema, {"mode": "PERMISSIVE"})
+
+
+def to_payload(c: Column | str) -> Column:
+    """Serialise a struct or map column back to JSON text."""
+    return F.to_json(_col(c))

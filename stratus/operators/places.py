@@ -165,3 +165,26 @@ def kind_cooccurrence(attr: DataFrame, kinds=TOP_LEVEL_KINDS) -> DataFrame:
     return exploded.groupBy(F.col("p.kind_a").alias("kind_a"), F.col("p.kind_b").alias("kind_b")).agg(
         F.count_distinct("city", "id").alias("attractions")
     )
+
+
+# Export order of each published table as (column, descending), applied once just
+# before the write.
+EXPORT_ORDER = {
+    "fact_city_attractions": (("city", False), ("rate", True)),
+    "fact_city_activities_by_category": (("city", False), ("name", False), ("kind", False), ("rate", True)),
+    "fact_activity_counts": (("city", False), ("attraction_count", True)),
+}
+
+
+def sort_for_export(df: DataFrame, table: str) -> DataFrame:
+    """Order a POI fact for export by its table's export order (a range-partitioned sort)."""
+    return df.orderBy(*[F.col(c).desc() if desc else F.col(c) for c, desc in EXPORT_ORDER[table]])
+
+
+def preview_rows(df: DataFrame, order: list[Column], n: int = 30) -> DataFrame:
+    """The first n rows in a required total order, with their 1-based rank.
+
+    Plans as a top-k (`TakeOrderedAndProject`); the rank window then sees n rows only.
+    """
+    top = df.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *df.columns)

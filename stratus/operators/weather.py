@@ -186,3 +186,12 @@ def weather_monthly_mean_extremes(daily: DataFrame, dim: DataFrame) -> DataFrame
         "avg_daily_rain",
         "avg_uv_index",
     )
+
+
+
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Append batch results by column name, keeping duplicates."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out

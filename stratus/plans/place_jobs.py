@@ -59,9 +59,7 @@ def uncategorized_kinds(spark: SparkSession, root: str) -> DataFrame:
 def preview_top_attractions(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
     """The first n attractions by city desc, rate desc (NULL last), dist, id."""
     order = [F.col("city").desc_nulls_last(), *P.place_order()]
-    top = fact_city_attractions(spark, root).orderBy(*order).limit(n)
-    w = Window.orderBy(*order)
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), *P.SILVER_ACTIVITY_COLUMNS)
+    return P.preview_rows(fact_city_attractions(spark, root), order, n)
 
 
 def attractions_key_uniqueness(spark: SparkSession, root: str) -> DataFrame:

@@ -63,14 +63,14 @@ def rebuild_attractions(spark: SparkSession, landed: DataFrame, dest: str, fmt:
     )
     silver = spark.read.parquet(f"{dest}/silver/activities")
     written["fact_city_attractions"] = write_snapshot(
-        P.attractions(silver).orderBy(F.col("city"), F.col("rate").desc()), f"{dest}/gold/fact_city_attractions", "parquet"
+        P.sort_for_export(P.attractions(silver), "fact_city_attractions"), f"{dest}/gold/fact_city_attractions", "parquet"
     )
     attr = spark.read.parquet(f"{dest}/gold/fact_city_attractions")
     if fmt != "parquet":
-        write_snapshot(attr.orderBy(F.col("city"), F.col("rate").desc()), f"{dest}/gold/csv/fact_city_attractions", fmt)
-    by_cat = P.activities_by_category(attr).orderBy("city", "name", "kind", F.col("rate").desc())
+        write_snapshot(P.sort_for_export(attr, "fact_city_attractions"), f"{dest}/gold/csv/fact_city_attractions", fmt)
+    by_cat = P.sort_for_export(P.activities_by_category(attr), "fact_city_activities_by_category")
     written["fact_city_activities_by_category"] = write_snapshot(by_cat, f"{dest}/gold/fact_city_activities_by_category", fmt)
-    counts = P.activity_counts(attr).orderBy("city", F.col("attraction_count").desc())
+    counts = P.sort_for_export(P.activity_counts(attr), "fact_activity_counts")
     written["fact_activity_counts"] = write_snapshot(counts, f"{dest}/gold/fact_activity_counts", fmt)
     return written
 
