@@ -3,7 +3,7 @@
 Landed rows are read as a file stream and folded in per micro-batch with
 `foreachBatch`. There is no watermark: a file landed years late must still replace
 or add days. Each micro-batch writes its outputs under its own epoch number and
-derives the new silver version from the previous version and the batch alone, so a
+derives them from the versions committed before that epoch and the batch alone, so a
 replayed epoch rewrites exactly the same files and a restart from the checkpoint
 neither loses nor double-counts rows. The streaming checkpoint records which input
 files have been processed, so a third run over unchanged input changes nothing.
@@ -86,6 +86,25 @@ def _run_stream(
     query.awaitTermination()
 
 
+def _latest_months(spark: SparkSession, folder: str, before_epoch: int | None = None) -> DataFrame | None:
+    """Current silver rows: per month, the version of its highest committed epoch.
+
+    The store holds `month_key=M/epoch=E` folders; a folder only holds data files once
+    its write has committed. The month list is bounded by the calendar span, so the
+    per-month latest epochs are broadcast.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        versions = spark.read.parquet(folder)
+    except AnalysisException:
+        return None
+    if before_epoch is not None:
+        versions = versions.where(F.col("epoch") < before_epoch)
+    latest = versions.groupBy("month_key").agg(F.max("epoch").alias("epoch"))
+    return versions.join(F.broadcast(latest), ["month_key", "epoch"], "left_semi").drop("epoch")
+
+
 def refresh_weather(
     spark: SparkSession,
     source: str,
@@ -96,31 +115,43 @@ def refresh_weather(
     """Fold newly landed weather files into silver; returns the current silver table.
 
     `source` is a folder of Parquet files of landed rows (file_key, load_id,
-    landed_at, body); `pattern` optionally restricts the file names read.
-    Outputs under `state_dir`: quarantine/epoch=N, silver/epoch=N (with batch and
-    load_id of each day's winning file) and the stream checkpoint.
+    landed_at, body); `pattern` optionally restricts the file names read. Outputs
+    under `state_dir`: quarantine/epoch=N, the stream checkpoint, and silver stored as
+    `month_key=M/epoch=N` versions. A micro-batch rewrites only the months its files
+    touch, merging them with the previous version of those months, so its cost
+    follows the batch rather than the whole table.
     """
+    silver_dir = f"{state_dir}/silver"
 
     def fold(batch: DataFrame, epoch: int) -> None:
         docs = parse_weather_documents(batch).persist()
         (
-            docs.where(F.col("reason").isNotNull())
-            .select("file_key", "load_id", "reason")
+            docs.select("file_key", "load_id", "reason")
             .dropDuplicates(["file_key", "load_id"])
+            .where(F.col("reason").isNotNull())
             .write.mode("overwrite")
             .parquet(f"{state_dir}/quarantine/epoch={epoch}")
         )
-        new_days = W.daily_per_file(W.unnest_hourly(docs))
-        previous = _version_before(spark, f"{state_dir}/silver", epoch)
+        new_days = W.daily_per_file(W.unnest_hourly(docs)).withColumn("month_key", F.trunc("date", "MM"))
+        new_days = new_days.persist()
+        touched = new_days.select("month_key").distinct()
+        previous = _latest_months(spark, silver_dir, epoch)
         if previous is None:
-            merged = upsert_daily(spark.createDataFrame([], _silver_schema()), new_days)
-        else:
-            merged = upsert_daily(previous, new_days)
-        merged.write.mode("overwrite").parquet(f"{state_dir}/silver/epoch={epoch}")
+            previous = spark.createDataFrame([], _silver_schema()).withColumn("month_key", F.lit(None).cast("date"))
+        prior = previous.join(F.broadcast(touched), "month_key", "left_semi")
+        merged = upsert_daily(prior, new_days).withColumn("month_key", F.trunc("date", "MM"))
+        (
+            merged.withColumn("epoch", F.lit(epoch))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month_key", "epoch")
+            .parquet(silver_dir)
+        )
+        new_days.unpersist()
         docs.unpersist()
 
     _run_stream(spark, source, state_dir, fold, max_files_per_trigger, pattern)
-    current = _version_before(spark, f"{state_dir}/silver")
+    current = _latest_months(spark, silver_dir)
     if current is None:
         return spark.createDataFrame([], _silver_schema()).select(*W.SILVER_DAILY_COLUMNS)
     return current.select(*W.SILVER_DAILY_COLUMNS)
