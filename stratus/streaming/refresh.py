@@ -48,26 +48,6 @@ def upsert_daily(existing: DataFrame, new_days: DataFrame) -> DataFrame:
     return merged.select(*SILVER_WITH_SOURCE)
 
 
-def _version_before(spark: SparkSession, folder: str, epoch: int | None = None) -> DataFrame | None:
-    """The highest committed `epoch=N` version under `folder` (below `epoch` if given).
-
-    A version folder only holds data files once its write has committed, so an epoch
-    interrupted mid-write is simply not seen.
-    """
-    from pyspark.errors import AnalysisException
-
-    try:
-        versions = spark.read.parquet(folder)
-    except AnalysisException:
-        return None
-    if epoch is not None:
-        versions = versions.where(F.col("epoch") < epoch)
-    latest = versions.agg(F.max("epoch").alias("e")).first()["e"]
-    if latest is None:
-        return None
-    return versions.where(F.col("epoch") == latest).drop("epoch")
-
-
 def _run_stream(
     spark: SparkSession, source: str, state_dir: str, fold, max_files_per_trigger: int | None, pattern: str | None
 ) -> None:
@@ -186,30 +166,60 @@ def _search_schema() -> T.StructType:
     )
 
 
+def _latest_buckets(spark: SparkSession, folder: str, before_epoch: int | None = None) -> DataFrame | None:
+    """Current POI state: per city bucket, the version of its highest committed epoch."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        versions = spark.read.parquet(folder)
+    except AnalysisException:
+        return None
+    if before_epoch is not None:
+        versions = versions.where(F.col("epoch") < before_epoch)
+    latest = versions.groupBy("bucket").agg(F.max("epoch").alias("epoch"))
+    return versions.join(F.broadcast(latest), ["bucket", "epoch"], "left_semi").drop("epoch")
+
+
 def refresh_pois(
     spark: SparkSession,
     source: str,
     state_dir: str,
     max_files_per_trigger: int | None = None,
     pattern: str | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Keep silver activities current as POI searches land; returns the silver table.
 
     The state is one chosen search per city (latest landed_at, then load_id, among
-    valid loads). A batch's candidates are merged with the previous state, so an
-    older load arriving last never displaces a newer one.
+    valid loads), stored as `bucket=B/epoch=N` versions over a hash of the city. A
+    batch's candidates are merged with the previous version of the buckets they fall
+    in, so an older load arriving last never displaces a newer one, and a batch
+    rewrites only those buckets.
     """
+    state_path = f"{state_dir}/searches"
+    bucket_of = F.pmod(F.hash("city"), F.lit(buckets))
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        candidates = P.latest_valid_search(parse_poi_documents(batch))
-        previous = _version_before(spark, f"{state_dir}/searches", epoch)
-        pool = candidates if previous is None else previous.unionByName(candidates)
+        candidates = P.latest_valid_search(parse_poi_documents(batch)).withColumn("bucket", bucket_of).persist()
+        touched = candidates.select("bucket").distinct()
+        previous = _latest_buckets(spark, state_path, epoch)
+        if previous is None:
+            pool = candidates
+        else:
+            pool = previous.join(F.broadcast(touched), "bucket", "left_semi").unionByName(candidates)
         pick = F.max_by(F.struct("file_key", "load_id", "landed_at", "features"), F.struct("landed_at", "load_id"))
-        state = pool.groupBy("city").agg(pick.alias("d")).select("city", "d.*")
-        state.write.mode("overwrite").parquet(f"{state_dir}/searches/epoch={epoch}")
+        state = pool.groupBy("city").agg(pick.alias("d")).select("city", "d.*").withColumn("bucket", bucket_of)
+        (
+            state.withColumn("epoch", F.lit(epoch))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "epoch")
+            .parquet(state_path)
+        )
+        candidates.unpersist()
 
     _run_stream(spark, source, state_dir, fold, max_files_per_trigger, pattern)
-    current = _version_before(spark, f"{state_dir}/searches")
+    current = _latest_buckets(spark, state_path)
     if current is None:
         current = spark.createDataFrame([], _search_schema())
-    return P.flatten_features(current)
+    return P.flatten_features(current.select("city", "file_key", "load_id", "landed_at", "features"))
