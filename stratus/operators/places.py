@@ -49,8 +49,8 @@ def flatten_features(searches: DataFrame) -> DataFrame:
         "city",
         F.when(name != "", name).alias("name"),
         f["type"].alias("feature"),
-        p["dist"].alias("dist"),
-        p["rate"].try_cast("int").alias("rate"),
+        p["dist"].try_cast("double").alias("dist"),
+        p["rate"].try_cast("double").try_cast("int").alias("rate"),
         p["kinds"].alias("kinds"),
         F.get(coords, 1).alias("lat"),
         F.get(coords, 0).alias("lon"),

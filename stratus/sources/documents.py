@@ -53,8 +53,10 @@ POI_FEATURE_SCHEMA = T.StructType(
                 [
                     T.StructField("xid", T.StringType()),
                     T.StructField("name", T.StringType()),
-                    T.StructField("dist", T.DoubleType()),
-                    T.StructField("rate", T.DoubleType()),
+                    # Read as text and cast later, so a number written as a string
+                    # ("3") does not void the whole search document.
+                    T.StructField("dist", T.StringType()),
+                    T.StructField("rate", T.StringType()),
                     T.StructField("osm", T.StringType()),
                     T.StructField("kinds", T.StringType()),
                     T.StructField("wikidata", T.StringType()),

@@ -107,3 +107,17 @@ def test_incremental_poi_refresh_keeps_latest_load_across_restarts(spark, scratc
     full = P.activities_silver(parse_poi_documents(spark.createDataFrame([newer, broken, older], LANDED_FILE_SCHEMA)))
     assert sorted(second.collect()) == sorted(full.collect())
     assert sorted(refresh_pois(spark, source, state).collect()) == sorted(full.collect())
+
+
+def test_numbers_written_as_text_still_parse(spark):
+    import datetime as dt
+
+    from stratus.sources.documents import parse_poi_documents
+    from stratus.streaming.refresh import LANDED_FILE_SCHEMA
+
+    feat = {"type": "Feature", "geometry": {"coordinates": [1.0, 2.0]},
+            "properties": {"xid": "W9", "name": "Quay", "dist": "12.5", "rate": "4", "kinds": "other"}}
+    body = json.dumps({"type": "FeatureCollection", "features": [feat]})
+    rows = [("bronze/activities/oslo/oslo_activities.json", 1, dt.datetime(2026, 1, 1), body)]
+    (row,) = P.activities_silver(parse_poi_documents(spark.createDataFrame(rows, LANDED_FILE_SCHEMA))).collect()
+    assert (row.dist, row.rate, row.lat, row.lon) == (12.5, 4, 2.0, 1.0)
