@@ -100,3 +100,9 @@ def gazetteer_ambiguity(spark: SparkSession, root: str) -> DataFrame:
         )
         .where(F.col("entries") >= 2)
     )
+
+
+def silver_cities_describe(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    """Summary statistics of the numeric columns of the silver top-n cities table."""
+    top = C.top_cities(world_cities(spark, root), n)
+    return Q.profile_describe(top, ["city_id", "lat", "lng", "population"])

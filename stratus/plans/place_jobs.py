@@ -138,3 +138,21 @@ def catalog_category_counts_within_radius(spark: SparkSession, root: str, radius
 def poi_proximity_clusters(spark: SparkSession, root: str, link_m: float = 25.0) -> DataFrame:
     return proximity_clusters(spark, activities_silver(spark, root), link_m)
 
+
+
+def silver_activities_describe(spark: SparkSession, root: str) -> DataFrame:
+    """Summary statistics of distance, rating and coordinates of the silver activities."""
+    from stratus.operators.profile import profile_describe
+
+    return profile_describe(activities_silver(spark, root), ["dist", "rate", "lat", "lon"])
+
+
+def silver_activities_duplicate_names(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the silver activities that repeat a (city, name) already seen: the
+    near-duplicates the name pass removes. A city's NULL names count as one name."""
+    per_key = activities_silver(spark, root).groupBy("city", "name").agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_names"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_count"),
+    )

@@ -797,3 +797,26 @@ BY_QUERY.update(
         "publish_gold_tables": PUBLISH_GOLD_TABLES,
     }
 )
+
+SILVER_CITIES_DESCRIBE = _describe(
+    f"SELECT CAST(city_id AS DOUBLE) AS city_id, lat, lng, population FROM ({_TOP50})",
+    ["city_id", "lat", "lng", "population"],
+)
+
+SILVER_ACTIVITIES_DESCRIBE = _describe(
+    f"SELECT dist, CAST(rate AS DOUBLE) AS rate, lat, lon FROM ({ACTIVITIES_SILVER})", ["dist", "rate", "lat", "lon"]
+)
+
+SILVER_ACTIVITIES_DUPLICATE_NAMES = f"""
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, count(*) AS distinct_names,
+  CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS duplicate_count
+FROM (SELECT city, name, count(*) AS n FROM ({ACTIVITIES_SILVER}) GROUP BY city, name)
+"""
+
+BY_QUERY.update(
+    {
+        "silver_cities_describe": SILVER_CITIES_DESCRIBE,
+        "silver_activities_describe": SILVER_ACTIVITIES_DESCRIBE,
+        "silver_activities_duplicate_names": SILVER_ACTIVITIES_DUPLICATE_NAMES,
+    }
+)

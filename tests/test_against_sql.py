@@ -83,6 +83,9 @@ JOBS = {
     "city_travel_profile": place_jobs.city_travel_profile,
     "cities_profile_shape": city_jobs.cities_profile_shape,
     "publish_gold_tables": runs.publish_gold_tables,
+    "silver_cities_describe": city_jobs.silver_cities_describe,
+    "silver_activities_describe": place_jobs.silver_activities_describe,
+    "silver_activities_duplicate_names": place_jobs.silver_activities_duplicate_names,
 }
 
 
