@@ -9,9 +9,12 @@ from stratus.functions.columns import (
     city_slug,
     geo_cell,
     is_json_key,
+    json_payload,
     previous_month_bounds,
     seconds_to_hours,
     split_tags,
+    to_payload,
+    top_level_tags,
     years_before,
 )
 from stratus.functions.geo import EARTH_RADIUS_M, chord_for_distance, haversine_m, unit_vector
@@ -28,9 +31,12 @@ __all__ = [
     "geo_cell",
     "haversine_m",
     "is_json_key",
+    "json_payload",
     "previous_month_bounds",
     "seconds_to_hours",
     "split_tags",
+    "to_payload",
+    "top_level_tags",
     "unit_vector",
     "years_before",
 ]

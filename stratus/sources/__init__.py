@@ -9,22 +9,26 @@ from stratus.sources.documents import (
 from stratus.sources.files import (
     land_raw_payloads,
     land_reference_table,
+    read_landed,
     scan_csv,
     scan_json_documents,
     write_snapshot,
 )
-from stratus.sources.tables import read_table, scratch_dir
+from stratus.sources.tables import drop_copies, read_table, scratch_dir, spread_rows
 
 __all__ = [
+    "drop_copies",
     "land_raw_payloads",
     "land_reference_table",
     "parse_poi_documents",
     "parse_weather_documents",
     "poi_quarantine",
+    "read_landed",
     "read_table",
     "scan_csv",
     "scan_json_documents",
     "scratch_dir",
+    "spread_rows",
     "weather_quarantine",
     "write_snapshot",
 ]
