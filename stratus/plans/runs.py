@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 from stratus.operators import places as P
 from stratus.operators import weather as W
 from stratus.operators.cities import project_dim_city, top_cities
-from stratus.sources.documents import hourly_units, parse_poi_documents, parse_weather_documents
-from stratus.sources.files import write_snapshot
+from stratus.sources.documents import (
+    hourly_units,
+    parse_poi_documents,
+    parse_weather_documents,
+    poi_quarantine,
+    weather_quarantine,
+)
+from stratus.sources.files import land_reference_table, write_snapshot
 from stratus.sources.tables import read_table, scratch_dir
 from stratus.streaming.refresh import refresh_pois, refresh_weather
 
@@ -34,8 +40,9 @@ def _report(spark: SparkSession, written: dict[str, int]) -> DataFrame:
 
 
 def rebuild_cities(spark: SparkSession, cities: DataFrame, dest: str, n: int = 50, fmt: str = "csv") -> dict[str, int]:
-    """Silver top-n cities (all source columns) and dim_city projected from it, under `dest`."""
-    written = {"cities_top50": write_snapshot(top_cities(cities, n), f"{dest}/silver/cities_top50", "parquet")}
+    """Bronze cities copy, silver top-n cities (all source columns) and dim_city, under `dest`."""
+    written = {"bronze_cities": land_reference_table(cities, f"{dest}/bronze/cities")}
+    written["cities_top50"] = write_snapshot(top_cities(cities, n), f"{dest}/silver/cities_top50", "parquet")
     top = spark.read.parquet(f"{dest}/silver/cities_top50")
     written["dim_city"] = write_snapshot(project_dim_city(top), f"{dest}/gold/dim_city", fmt)
     return written
@@ -44,6 +51,7 @@ def rebuild_cities(spark: SparkSession, cities: DataFrame, dest: str, n: int = 5
 def rebuild_weather(spark: SparkSession, landed: DataFrame, dest: str, as_of: str = RUN_DATE, fmt: str = "csv") -> dict[str, int]:
     """Bronze units, silver daily weather and both weather facts from landed rows, under `dest`."""
     written = {"weather_units": write_snapshot(hourly_units(landed), f"{dest}/bronze/weather_units", fmt)}
+    written["weather_quarantine"] = write_snapshot(weather_quarantine(landed), f"{dest}/silver/weather_quarantine", fmt)
     docs = parse_weather_documents(landed)
     written["weather_silver_daily"] = write_snapshot(W.silver_daily(docs), f"{dest}/silver/weather_daily", "parquet")
     daily = spark.read.parquet(f"{dest}/silver/weather_daily")
@@ -56,8 +64,8 @@ def rebuild_weather(spark: SparkSession, landed: DataFrame, dest: str, as_of: st
 
 
 def rebuild_attractions(spark: SparkSession, landed: DataFrame, dest: str, fmt: str = "csv") -> dict[str, int]:
-    """Silver activities and the three POI facts from landed searches, under `dest`."""
-    written = {}
+    """POI quarantine, silver activities and the three POI facts from landed searches."""
+    written = {"poi_quarantine": write_snapshot(poi_quarantine(landed), f"{dest}/silver/poi_quarantine", fmt)}
     written["activities_silver"] = write_snapshot(
         P.activities_silver(parse_poi_documents(landed)), f"{dest}/silver/activities", "parquet"
     )
