@@ -88,26 +88,43 @@ def attractions(silver: DataFrame, decimals: int = 3) -> DataFrame:
     return dedup_by_name(dedup_by_geo_cell(silver, decimals)).select(*SILVER_ACTIVITY_COLUMNS)
 
 
-def dedup_removed(silver: DataFrame, decimals: int = 3) -> DataFrame:
-    """Audit of the places the two passes remove, with the pass and the winning id."""
-    rlat, rlon = geo_cell("lat", "lon", decimals)
-    order = place_order()
-    w_cell = Window.partitionBy("city", "_clat", "_clon").orderBy(*order)
-    cells = (
-        silver.withColumn("_clat", rlat)
-        .withColumn("_clon", rlon)
-        .withColumn("_rn", F.row_number().over(w_cell))
-        .withColumn("_win", F.first("id").over(w_cell))
+def _order_key() -> Column:
+    """A struct whose ascending order is `place_order`, for min-based winners."""
+    return F.struct(
+        F.col("rate").isNull().alias("_r0"),
+        (-F.col("rate")).alias("_r1"),
+        F.col("dist").isNull().alias("_d0"),
+        F.col("dist").alias("_d1"),
+        F.col("id").isNull().alias("_i0"),
+        F.col("id").alias("_i1"),
     )
-    lost_cell = cells.where(F.col("_rn") > 1).select(
-        "id", "city", "name", "rate", F.lit("cell").alias("pass"), F.col("_win").alias("kept_id")
+
+
+def _losers(df: DataFrame, keys: list[str], pass_name: str) -> tuple[DataFrame, DataFrame]:
+    """Split a dedup pass into (survivors, removed rows with the winning id).
+
+    The winner of each group is a partially aggregated minimum of the order key, so a
+    crowded group (such as a city's unnamed places) is reduced on the map side; rows
+    are then matched to their group's winner by an equi-join on the group keys.
+    """
+    ranked = df.withColumn("_k", _order_key())
+    winners = ranked.groupBy(*keys).agg(F.min(F.struct("_k", "id")).alias("_w")).select(
+        *keys, F.col("_w._k").alias("_wk"), F.col("_w.id").alias("kept_id")
     )
-    survivors = cells.where(F.col("_rn") == 1).drop("_rn", "_win", "_clat", "_clon")
-    w_name = Window.partitionBy("city", "name").orderBy(*order)
-    named = survivors.withColumn("_rn", F.row_number().over(w_name)).withColumn("_win", F.first("id").over(w_name))
-    lost_name = named.where(F.col("_rn") > 1).select(
-        "id", "city", "name", "rate", F.lit("name").alias("pass"), F.col("_win").alias("kept_id")
+    matched = ranked.join(winners, [ranked[k].eqNullSafe(winners[k]) for k in keys]).drop(*[winners[k] for k in keys])
+    survivors = matched.where(F.col("_k") == F.col("_wk")).drop("_k", "_wk", "kept_id")
+    removed = matched.where(F.col("_k") != F.col("_wk")).select(
+        "id", "city", "name", "rate", F.lit(pass_name).alias("pass"), "kept_id"
     )
+    return survivors, removed
+
+
+def dedup_removed(silver: DataFrame, decimals: int = 3) -> DataFrame:
+    """Audit of the places the two passes remove, with the pass and the winning id."""
+    rlat, rlon = geo_cell("lat", "lon", decimals)
+    cells = silver.withColumn("_clat", rlat).withColumn("_clon", rlon)
+    survivors, lost_cell = _losers(cells, ["city", "_clat", "_clon"], "cell")
+    _, lost_name = _losers(survivors.drop("_clat", "_clon"), ["city", "name"], "name")
     return lost_cell.unionByName(lost_name)
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.columns import HOURLY_VARIABLES, calendar_parts, seconds_to_hours, years_before
@@ -67,12 +67,13 @@ def unnest_hourly(docs: DataFrame) -> DataFrame:
 def keep_one_copy(df: DataFrame, keys=("file_key", "load_id"), instance: str = "doc_id") -> DataFrame:
     """Keep the rows of one copy per landed file (the lowest `instance`).
 
-    Copies of a file are equal rows, so which copy survives does not matter. Meant for
-    per-file rows (summaries, days, hours): the window groups at most one file's rows.
+    Copies of a file are equal rows, so which copy survives does not matter. The first
+    instance per file comes from a partially aggregated minimum, and the rows are kept
+    by a semi-join on (file, instance), which hashes a file landed many times over its
+    instances instead of sending all its copies to one task.
     """
-    w = Window.partitionBy(*keys)
-    first = df.withColumn("_first_copy", F.min(instance).over(w))
-    return first.where(F.col(instance) == F.col("_first_copy")).drop("_first_copy")
+    first = df.groupBy(*keys).agg(F.min(instance).alias(instance))
+    return df.join(first, [*keys, instance], "left_semi")
 
 
 def daily_per_file(hourly: DataFrame) -> DataFrame:

@@ -158,7 +158,7 @@ def weather_quarantine(raw: DataFrame) -> DataFrame:
 def parse_poi_documents(raw: DataFrame) -> DataFrame:
     """One row per landed POI search, with its validity.
 
-    Output: file_key, load_id, landed_at, city, doc_id, reason, top_keys, features.
+    Output: file_key, load_id, landed_at, city, doc_id, reason, features.
     `reason` is 'not_json_key', 'unparsable' or 'no_features' (no 'features' array,
     as in an error object); NULL for a valid document. An empty list is valid.
     """

@@ -70,32 +70,39 @@ def spread_rows(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
-def drop_copies(raw: DataFrame, keys=("file_key", "load_id"), broadcast_limit: int = 1_000_000) -> DataFrame:
+def drop_copies(raw: DataFrame, keys=("file_key", "load_id"), broadcast_limit: int = 200_000) -> DataFrame:
     """One row per key of a landed table whose equal-key rows are copies.
 
-    For a table read from files, the copies are found from each row's physical
-    identity (file and row index) in a narrow pass that never touches the bodies, and
-    removed with a broadcast anti-join, so the bodies are not shuffled. The broadcast
-    is used only when the number of extra copies is at most `broadcast_limit`; beyond
-    that, or when the rows carry no file metadata, `dropDuplicates` shuffles once.
+    For a table read from files, each row's physical identity (file and row index) is
+    read in a narrow pass that never touches the bodies; a partially aggregated count
+    and minimum per key name the copy that survives. When the number of keys with
+    copies is at most `broadcast_limit`, those winners are broadcast and the copies are
+    dropped without shuffling the table; beyond that, or when the rows carry no file
+    metadata, `dropDuplicates` shuffles once. A key landed many times never gathers its
+    copies in one task.
     """
     from pyspark.errors import AnalysisException
-    from pyspark.sql import Window
     from pyspark.sql import functions as F
 
+    def with_identity(df: DataFrame) -> DataFrame:
+        return df.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row"))
+
     try:
-        ident = raw.select(
-            *keys, F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row")
-        )
+        ident = raw.select(*keys, F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row"))
         ident.schema
     except AnalysisException:
         return raw.dropDuplicates(list(keys))
-    w = Window.partitionBy(*keys).orderBy("_path", "_row")
-    extra = ident.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") > 1).select("_path", "_row")
-    n_extra = extra.count()
-    if n_extra == 0:
+    dups = (
+        ident.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct("_path", "_row")).alias("_w"))
+        .where(F.col("_n") > 1)
+    )
+    n_keys = dups.count()
+    if n_keys == 0:
         return raw
-    if n_extra > broadcast_limit:
+    if n_keys > broadcast_limit:
         return raw.dropDuplicates(list(keys))
-    tagged = raw.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row"))
-    return tagged.join(F.broadcast(extra), ["_path", "_row"], "left_anti").drop("_path", "_row")
+    winners = dups.select(*keys, F.col("_w._path").alias("_wpath"), F.col("_w._row").alias("_wrow"))
+    tagged = with_identity(raw).join(F.broadcast(winners), list(keys), "left")
+    keep = F.col("_wpath").isNull() | ((F.col("_path") == F.col("_wpath")) & (F.col("_row") == F.col("_wrow")))
+    return tagged.where(keep).drop("_path", "_row", "_wpath", "_wrow")

@@ -82,3 +82,18 @@ def test_landing_is_idempotent_and_keeps_earlier_loads(spark, scratch):
         (key, 1, "rome", "2025-12", "{broken"),
         (key, 2, "rome", "2025-12", weather_doc("2025-12-01", 1.0)),
     }
+
+
+def test_drop_copies_on_every_path(spark, scratch):
+    from stratus.sources.tables import drop_copies
+
+    ts = dt.datetime(2026, 1, 5, 6, 0)
+    rows = [(f"bronze/weather/c{i % 7}/c{i % 7}_2025-12.json", i % 3, ts, f"body{i % 7}-{i % 3}") for i in range(60)]
+    df = spark.createDataFrame(rows, LANDED_FILE_SCHEMA)
+    path = f"{scratch}/landed.parquet"
+    df.repartition(4).write.parquet(path)
+    landed = spark.read.parquet(path)
+    want = sorted(set(rows))
+    assert sorted(map(tuple, drop_copies(landed).collect())) == want
+    assert sorted(map(tuple, drop_copies(landed, broadcast_limit=0).collect())) == want
+    assert sorted(map(tuple, drop_copies(df).collect())) == want
