@@ -18,7 +18,12 @@ from stratus.sources.tables import checkpoint_root
 
 
 def proximity_links(places: DataFrame, link_m: float) -> DataFrame:
-    """Directed links (city, id, nid) between distinct places of a city within link_m."""
+    """Directed links (city, id, nid) between distinct places of a city within link_m.
+
+    Only places of the same city and neighbouring grid cubes meet. A city's silver
+    places all come from one landed search document, so the links a city can produce
+    are bounded by that one document's size.
+    """
     side = chord_for_distance(link_m) * (1 + 1e-9)
     located = places.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     probe = located.select(
