@@ -6,19 +6,14 @@ per-file rollups are not recomputed for each fact.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators import places as P
 from stratus.operators import weather as W
 from stratus.operators.cities import project_dim_city, top_cities
-from stratus.sources.documents import (
-    hourly_units,
-    parse_poi_documents,
-    parse_weather_documents,
-    poi_quarantine,
-    weather_quarantine,
-)
+from stratus.sources.documents import hourly_units, parse_poi_documents, parse_weather_documents, quarantined
 from stratus.sources.files import land_reference_table, write_snapshot
 from stratus.sources.tables import read_table, scratch_dir
 from stratus.streaming.refresh import refresh_pois, refresh_weather
@@ -51,9 +46,11 @@ def rebuild_cities(spark: SparkSession, cities: DataFrame, dest: str, n: int = 5
 def rebuild_weather(spark: SparkSession, landed: DataFrame, dest: str, as_of: str = RUN_DATE, fmt: str = "csv") -> dict[str, int]:
     """Bronze units, silver daily weather and both weather facts from landed rows, under `dest`."""
     written = {"weather_units": write_snapshot(hourly_units(landed), f"{dest}/bronze/weather_units", fmt)}
-    written["weather_quarantine"] = write_snapshot(weather_quarantine(landed), f"{dest}/silver/weather_quarantine", fmt)
-    docs = parse_weather_documents(landed)
+    # Parsed once for both sinks; a lost cached block is rebuilt from its lineage.
+    docs = parse_weather_documents(landed).persist(StorageLevel.MEMORY_AND_DISK)
+    written["weather_quarantine"] = write_snapshot(quarantined(docs), f"{dest}/silver/weather_quarantine", fmt)
     written["weather_silver_daily"] = write_snapshot(W.silver_daily(docs), f"{dest}/silver/weather_daily", "parquet")
+    docs.unpersist()
     daily = spark.read.parquet(f"{dest}/silver/weather_daily")
     window = W.trailing_window(daily, as_of)
     written["fact_weather_monthly_by_year"] = write_snapshot(
@@ -65,10 +62,11 @@ def rebuild_weather(spark: SparkSession, landed: DataFrame, dest: str, as_of: st
 
 def rebuild_attractions(spark: SparkSession, landed: DataFrame, dest: str, fmt: str = "csv") -> dict[str, int]:
     """POI quarantine, silver activities and the three POI facts from landed searches."""
-    written = {"poi_quarantine": write_snapshot(poi_quarantine(landed), f"{dest}/silver/poi_quarantine", fmt)}
-    written["activities_silver"] = write_snapshot(
-        P.activities_silver(parse_poi_documents(landed)), f"{dest}/silver/activities", "parquet"
-    )
+    docs = parse_poi_documents(landed).persist(StorageLevel.MEMORY_AND_DISK)
+    cols = ("file_key", "load_id", "city", "reason")
+    written = {"poi_quarantine": write_snapshot(quarantined(docs, cols), f"{dest}/silver/poi_quarantine", fmt)}
+    written["activities_silver"] = write_snapshot(P.activities_silver(docs), f"{dest}/silver/activities", "parquet")
+    docs.unpersist()
     silver = spark.read.parquet(f"{dest}/silver/activities")
     written["fact_city_attractions"] = write_snapshot(
         P.sort_for_export(P.attractions(silver), "fact_city_attractions"), f"{dest}/gold/fact_city_attractions", "parquet"

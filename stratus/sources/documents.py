@@ -143,16 +143,18 @@ def parse_weather_documents(raw: DataFrame) -> DataFrame:
     )
 
 
+def quarantined(docs: DataFrame, cols=("file_key", "load_id", "reason")) -> DataFrame:
+    """The invalid rows of parsed documents, copies once, with their reason.
+
+    Copies are collapsed first and the predicate applied to the collapsed rows, so
+    Catalyst cannot inline the validity test into a second evaluation below it.
+    """
+    return docs.select(*cols).dropDuplicates(["file_key", "load_id"]).where(F.col("reason").isNotNull())
+
+
 def weather_quarantine(raw: DataFrame) -> DataFrame:
     """Weather files the silver build skips: (file_key, load_id, reason), copies once."""
-    # Copies are collapsed first and the predicate applied to the collapsed rows, so
-    # Catalyst cannot inline the validity test into a second evaluation below it.
-    return (
-        parse_weather_documents(raw)
-        .select("file_key", "load_id", "reason")
-        .dropDuplicates(["file_key", "load_id"])
-        .where(F.col("reason").isNotNull())
-    )
+    return quarantined(parse_weather_documents(raw))
 
 
 def parse_poi_documents(raw: DataFrame) -> DataFrame:
@@ -190,12 +192,7 @@ def parse_poi_documents(raw: DataFrame) -> DataFrame:
 
 def poi_quarantine(raw: DataFrame) -> DataFrame:
     """POI files that cannot be flattened: (file_key, load_id, city, reason), copies once."""
-    return (
-        parse_poi_documents(raw)
-        .select("file_key", "load_id", "city", "reason")
-        .dropDuplicates(["file_key", "load_id"])
-        .where(F.col("reason").isNotNull())
-    )
+    return quarantined(parse_poi_documents(raw), ("file_key", "load_id", "city", "reason"))
 
 
 _UNITS_SCHEMA = T.StructType([T.StructField("hourly_units", T.MapType(T.StringType(), T.StringType()))])
