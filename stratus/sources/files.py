@@ -45,13 +45,13 @@ def scan_json_documents(spark: SparkSession, root: str) -> DataFrame:
     """Landed JSON objects under `root` as (file_key, load_id, landed_at, body) rows.
 
     Every file below the root is read whole (no listing page limit); the key is the
-    path relative to the root's parent, so 'bronze/weather/<city>/<file>' keeps its
-    shape. load_id is taken from a 'load_id=' folder when present. Keys that do not end
+    last four segments of the path, 'bronze/<dataset>/<city>/<file>'. load_id is taken from a 'load_id=' folder when present. Keys that do not end
     in '.json' stay in the result; the parsers quarantine them.
     """
     df = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(root)
     path = F.col("_metadata.file_path")
-    rel = F.regexp_extract(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), r"(bronze/.*)$", 1)
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    rel = F.regexp_extract(decoded, r"(bronze/[^/]+/[^/]+/[^/]+)$", 1)
     return df.select(
         rel.alias("file_key"),
         F.regexp_extract(path, r"load_id=([0-9]+)", 1).try_cast("bigint").alias("load_id"),
