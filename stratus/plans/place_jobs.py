@@ -156,3 +156,42 @@ def silver_activities_duplicate_names(spark: SparkSession, root: str) -> DataFra
         F.count(F.lit(1)).alias("distinct_names"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_count"),
     )
+
+
+def poi_search_catalog_agreement(spark: SparkSession, root: str, radius_m: float = 10_000.0, limit: int = 50) -> DataFrame:
+    """How far each dimension city's landed search agrees with the catalogue.
+
+    Per dimension city: catalog_places = the catalogue's nearest places within the
+    search radius (rate >= 2, at most `limit`), search_places = the silver rows of the
+    city's slug, shared = places in both by id, and jaccard = shared over the union
+    (NULL when both are empty). Searches and catalogue are fetched at different times,
+    so they need not agree.
+    """
+    from stratus.functions.columns import city_slug
+
+    centres = top_cities(read_table(spark, root, "world_cities")).select("city_id", city_slug("city").alias("slug"))
+    near = pois_within_radius(spark, root, radius_m, limit).select("city_id", F.col("xid").alias("id"))
+    silver = activities_silver(spark, root).select(F.col("city").alias("slug"), "id").distinct()
+    cat = centres.join(near, "city_id", "left").groupBy("city_id", "slug").agg(F.count("id").alias("catalog_places"))
+    srch = centres.join(silver, "slug", "left").groupBy("city_id").agg(F.count("id").alias("search_places"))
+    both = (
+        centres.join(near, "city_id")
+        .join(silver, ["slug", "id"])
+        .groupBy("city_id")
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+    out = cat.join(srch, "city_id").join(both, "city_id", "left").fillna(0, ["shared"])
+    union = F.col("catalog_places") + F.col("search_places") - F.col("shared")
+    return out.select(
+        "city_id",
+        "slug",
+        "catalog_places",
+        "search_places",
+        F.col("shared").cast("bigint").alias("shared"),
+        F.when(union > 0, F.col("shared") / union).alias("jaccard"),
+    )
+
+
+def attraction_rating_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Attractions per city and rating (NULL rating as its own value)."""
+    return fact_city_attractions(spark, root).groupBy("city", "rate").agg(F.count(F.lit(1)).alias("attractions"))

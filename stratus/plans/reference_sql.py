@@ -820,3 +820,25 @@ BY_QUERY.update(
         "silver_activities_duplicate_names": SILVER_ACTIVITIES_DUPLICATE_NAMES,
     }
 )
+
+POI_SEARCH_CATALOG_AGREEMENT = f"""
+WITH c AS (SELECT city_id, {slug('city')} AS slug FROM ({_TOP50})),
+near AS (SELECT city_id, xid AS id FROM ({POIS_WITHIN_RADIUS})),
+s AS (SELECT DISTINCT city AS slug, id FROM ({ACTIVITIES_SILVER})),
+cat AS (SELECT c.city_id, c.slug, count(near.id) AS catalog_places FROM c LEFT JOIN near USING (city_id) GROUP BY 1, 2),
+srch AS (SELECT c.city_id, count(s.id) AS search_places FROM c LEFT JOIN s USING (slug) GROUP BY 1),
+both_ AS (SELECT c.city_id, count(*) AS shared FROM c JOIN near USING (city_id) JOIN s ON s.slug = c.slug AND s.id = near.id GROUP BY 1)
+SELECT cat.city_id, cat.slug, cat.catalog_places, srch.search_places, coalesce(both_.shared, 0) AS shared,
+  CASE WHEN cat.catalog_places + srch.search_places - coalesce(both_.shared, 0) > 0
+       THEN coalesce(both_.shared, 0) / (cat.catalog_places + srch.search_places - coalesce(both_.shared, 0)) END AS jaccard
+FROM cat JOIN srch USING (city_id) LEFT JOIN both_ USING (city_id)
+"""
+
+ATTRACTION_RATING_DISTRIBUTION = f"SELECT city, rate, count(*) AS attractions FROM ({FACT_CITY_ATTRACTIONS}) GROUP BY city, rate"
+
+BY_QUERY.update(
+    {
+        "poi_search_catalog_agreement": POI_SEARCH_CATALOG_AGREEMENT,
+        "attraction_rating_distribution": ATTRACTION_RATING_DISTRIBUTION,
+    }
+)

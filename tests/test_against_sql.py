@@ -86,6 +86,8 @@ JOBS = {
     "silver_cities_describe": city_jobs.silver_cities_describe,
     "silver_activities_describe": place_jobs.silver_activities_describe,
     "silver_activities_duplicate_names": place_jobs.silver_activities_duplicate_names,
+    "poi_search_catalog_agreement": place_jobs.poi_search_catalog_agreement,
+    "attraction_rating_distribution": place_jobs.attraction_rating_distribution,
 }
 
 
