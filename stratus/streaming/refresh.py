@@ -66,12 +66,12 @@ def _run_stream(
     query.awaitTermination()
 
 
-def _latest_months(spark: SparkSession, folder: str, before_epoch: int | None = None) -> DataFrame | None:
-    """Current silver rows: per month, the version of its highest committed epoch.
+def _latest_versions(spark: SparkSession, folder: str, part: str, before_epoch: int | None = None) -> DataFrame | None:
+    """Current rows of a versioned store: per `part` value, its highest committed epoch.
 
-    The store holds `month_key=M/epoch=E` folders; a folder only holds data files once
-    its write has committed. The month list is bounded by the calendar span, so the
-    per-month latest epochs are broadcast.
+    The store holds `<part>=P/epoch=E` folders; a folder only holds data files once its
+    write has committed. Partition values are bounded (calendar months or hash
+    buckets), so the per-partition latest epochs are broadcast.
     """
     from pyspark.errors import AnalysisException
 
@@ -81,8 +81,8 @@ def _latest_months(spark: SparkSession, folder: str, before_epoch: int | None =
         return None
     if before_epoch is not None:
         versions = versions.where(F.col("epoch") < before_epoch)
-    latest = versions.groupBy("month_key").agg(F.max("epoch").alias("epoch"))
-    return versions.join(F.broadcast(latest), ["month_key", "epoch"], "left_semi").drop("epoch")
+    latest = versions.groupBy(part).agg(F.max("epoch").alias("epoch"))
+    return versions.join(F.broadcast(latest), [part, "epoch"], "left_semi").drop("epoch")
 
 
 def refresh_weather(
@@ -115,7 +115,7 @@ def refresh_weather(
         new_days = W.daily_per_file(W.unnest_hourly(docs)).withColumn("month_key", F.trunc("date", "MM"))
         new_days = new_days.persist()
         touched = new_days.select("month_key").distinct()
-        previous = _latest_months(spark, silver_dir, epoch)
+        previous = _latest_versions(spark, silver_dir, "month_key", epoch)
         if previous is None:
             previous = spark.createDataFrame([], _silver_schema()).withColumn("month_key", F.lit(None).cast("date"))
         prior = previous.join(F.broadcast(touched), "month_key", "left_semi")
@@ -131,7 +131,7 @@ def refresh_weather(
         docs.unpersist()
 
     _run_stream(spark, source, state_dir, fold, max_files_per_trigger, pattern)
-    current = _latest_months(spark, silver_dir)
+    current = _latest_versions(spark, silver_dir, "month_key")
     if current is None:
         return spark.createDataFrame([], _silver_schema()).select(*W.SILVER_DAILY_COLUMNS)
     return current.select(*W.SILVER_DAILY_COLUMNS)
@@ -166,20 +166,6 @@ def _search_schema() -> T.StructType:
     )
 
 
-def _latest_buckets(spark: SparkSession, folder: str, before_epoch: int | None = None) -> DataFrame | None:
-    """Current POI state: per city bucket, the version of its highest committed epoch."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        versions = spark.read.parquet(folder)
-    except AnalysisException:
-        return None
-    if before_epoch is not None:
-        versions = versions.where(F.col("epoch") < before_epoch)
-    latest = versions.groupBy("bucket").agg(F.max("epoch").alias("epoch"))
-    return versions.join(F.broadcast(latest), ["bucket", "epoch"], "left_semi").drop("epoch")
-
-
 def refresh_pois(
     spark: SparkSession,
     source: str,
@@ -202,7 +188,7 @@ def refresh_pois(
     def fold(batch: DataFrame, epoch: int) -> None:
         candidates = P.latest_valid_search(parse_poi_documents(batch)).withColumn("bucket", bucket_of).persist()
         touched = candidates.select("bucket").distinct()
-        previous = _latest_buckets(spark, state_path, epoch)
+        previous = _latest_versions(spark, state_path, "bucket", epoch)
         if previous is None:
             pool = candidates
         else:
@@ -219,7 +205,7 @@ def refresh_pois(
         candidates.unpersist()
 
     _run_stream(spark, source, state_dir, fold, max_files_per_trigger, pattern)
-    current = _latest_buckets(spark, state_path)
+    current = _latest_versions(spark, state_path, "bucket")
     if current is None:
         current = spark.createDataFrame([], _search_schema())
     return P.flatten_features(current.select("city", "file_key", "load_id", "landed_at", "features"))
