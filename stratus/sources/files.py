@@ -47,6 +47,11 @@ def scan_json_documents(spark: SparkSession, root: str) -> DataFrame:
     Every file below the root is read whole (no listing page limit); the key is the
     last four segments of the path, 'bronze/<dataset>/<city>/<file>'. load_id is taken from a 'load_id=' folder when present. Keys that do not end
     in '.json' stay in the result; the parsers quarantine them.
+
+    Spark's file sources treat names starting with '_' or '.' as hidden, so a city
+    folder whose slug starts with '_' (a display name with a leading space) is not
+    listed. `land_raw_payloads` stores such cities as 'city=_name' partition folders,
+    which are read normally.
     """
     df = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(root)
     path = F.col("_metadata.file_path")
