@@ -14,6 +14,7 @@ from stratus.sources.tables import read_table, scratch_dir
 
 
 def world_cities(spark: SparkSession, root: str) -> DataFrame:
+    """The cities table."""
     return read_table(spark, root, "world_cities")
 
 
@@ -34,34 +35,42 @@ def build_dim_city(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
 
 
 def cities_profile_shape(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, columns, and each column's type and non-null count of the cities table."""
     return Q.profile_shape(world_cities(spark, root))
 
 
 def cities_null_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values (NULL, or NaN in doubles) per column of the cities table."""
     return Q.null_counts(world_cities(spark, root))
 
 
 def duplicate_city_names(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct names and rows that repeat a name in the cities table."""
     return Q.duplicate_count(world_cities(spark, root), "city")
 
 
 def distinct_country_count(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct countries and country codes of the cities table."""
     return Q.distinct_counts(world_cities(spark, root), {"countries": "country", "country_codes": "iso2"})
 
 
 def country_values(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct countries of the cities table with their row counts."""
     return Q.value_counts(world_cities(spark, root), "country", "cities")
 
 
 def cities_in_country(spark: SparkSession, root: str) -> DataFrame:
+    """Every city of the country of the most populous row."""
     return C.cities_in_country(world_cities(spark, root))
 
 
 def dim_city_slug_collisions(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    """Slugs shared by several cities, and how many of them are in the top 50."""
     return C.slug_collisions(world_cities(spark, root), n)
 
 
 def top_cities_per_country(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The three most populous cities of each country."""
     return C.top_cities_per_country(world_cities(spark, root), k)
 
 
@@ -72,18 +81,22 @@ def nearest_top_city(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
 
 
 def geocode_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Each city slug resolved to one gazetteer location."""
     return J.geocode_lookup(world_cities(spark, root), read_table(spark, root, "gazetteer"))
 
 
 def geocode_misses(spark: SparkSession, root: str) -> DataFrame:
+    """City slugs with no gazetteer location, with their row counts."""
     return J.geocode_misses(world_cities(spark, root), read_table(spark, root, "gazetteer"))
 
 
 def geocode_first_result(spark: SparkSession, root: str) -> DataFrame:
+    """The first result of each geocoding response, or why there is none."""
     return J.geocode_first_result(read_table(spark, root, "geocode_responses"))
 
 
 def geocode_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Distance from each geocoded location to the city rows of the same name."""
     first = geocode_first_result(spark, root)
     return J.geocode_drift(first, world_cities(spark, root))
 

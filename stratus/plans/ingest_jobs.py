@@ -113,14 +113,17 @@ def fetch_responses(
 
 
 def weather_monthly_load_requests(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> DataFrame:
+    """Last month's weather request per dimension city."""
     return monthly_load_requests(read_table(spark, root, "world_cities"), as_of)
 
 
 def weather_backfill_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The historical backfill request per dimension city."""
     return backfill_requests(read_table(spark, root, "world_cities"), BACKFILL_START, BACKFILL_END)
 
 
 def poi_search_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The POI radius search per dimension city."""
     return poi_requests(read_table(spark, root, "world_cities"))
 
 

@@ -19,6 +19,7 @@ from stratus.sources.tables import read_table
 
 
 def poi_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed and validated POI searches of the `poi_files` table."""
     return parse_poi_documents(read_table(spark, root, "poi_files"))
 
 
@@ -33,26 +34,32 @@ def fact_city_attractions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_city_activities_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Gold: each surviving attraction once per top-level category tag."""
     return P.activities_by_category(fact_city_attractions(spark, root))
 
 
 def fact_activity_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Gold: distinct attractions per city and top-level category."""
     return P.activity_counts(fact_city_attractions(spark, root))
 
 
 def poi_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Landed POI files that cannot be flattened, with the reason."""
     return quarantine_of(read_table(spark, root, "poi_files"))
 
 
 def poi_dedup_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Places removed by the cell pass or the name pass, with the winning place."""
     return P.dedup_removed(activities_silver(spark, root))
 
 
 def attractions_without_category(spark: SparkSession, root: str) -> DataFrame:
+    """Attractions with none of the twelve top-level categories."""
     return P.without_category(fact_city_attractions(spark, root))
 
 
 def uncategorized_kinds(spark: SparkSession, root: str) -> DataFrame:
+    """Tags outside the category list, with the distinct attractions carrying each."""
     return P.uncategorized_kinds(fact_city_attractions(spark, root))
 
 
@@ -63,38 +70,46 @@ def preview_top_attractions(spark: SparkSession, root: str, n: int = 30) -> Data
 
 
 def attractions_key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
+    """Row count against distinct (city, name) pairs of the attractions fact."""
     return key_uniqueness(fact_city_attractions(spark, root), ["city", "name"])
 
 
 def kind_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per category of the activities-by-category fact, ranked."""
     return ranked_value_counts(fact_city_activities_by_category(spark, root), "kind").select("kind", "rows", "rank")
 
 
 def poi_document_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed POI object: city, sorted top-level keys and feature count."""
     return summary_of(read_table(spark, root, "poi_files"))
 
 
 def poi_load_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per city: loads, usable loads and the load the silver table follows."""
     return audit.poi_load_history(poi_documents(spark, root))
 
 
 def category_share_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's share of a city's category counts."""
     counts = fact_activity_counts(spark, root)
     total = F.sum("attraction_count").over(Window.partitionBy("city"))
     return counts.select("city", "kind", "attraction_count", (F.col("attraction_count") / total).alias("share"))
 
 
 def top_rated_attraction_per_city(spark: SparkSession, root: str) -> DataFrame:
+    """The best attraction of each city by rate, then distance, then id."""
     w = Window.partitionBy("city").orderBy(*P.place_order())
     best = fact_city_attractions(spark, root).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return best.select("city", "id", "name", "rate", "dist", "kinds")
 
 
 def kind_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """How many attractions hold each pair of top-level categories."""
     return P.kind_cooccurrence(fact_city_attractions(spark, root))
 
 
 def attractions_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """Attraction totals per country through the city dimension."""
     dim = dim_by_slug(read_table(spark, root, "world_cities"))
     a = enrich_with_city(fact_city_attractions(spark, root), dim, ["country"])
     return a.groupBy("country").agg(
@@ -105,6 +120,7 @@ def attractions_per_country(spark: SparkSession, root: str) -> DataFrame:
 
 
 def city_travel_profile(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> DataFrame:
+    """Typical weather per city and month with its country and attraction supply."""
     dim = dim_by_slug(read_table(spark, root, "world_cities"))
     attr = fact_city_attractions(spark, root)
     return travel_profile(fact_weather_l3y_avg(spark, root, as_of), attr, P.activity_counts(attr), dim)
@@ -136,6 +152,7 @@ def catalog_category_counts_within_radius(spark: SparkSession, root: str, radius
 
 
 def poi_proximity_clusters(spark: SparkSession, root: str, link_m: float = 25.0) -> DataFrame:
+    """Each silver place's cluster of places linked by chains of 25 m or less."""
     return proximity_clusters(spark, activities_silver(spark, root), link_m)
 
 

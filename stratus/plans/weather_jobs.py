@@ -28,10 +28,12 @@ def weather_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, root: str) -> DataFrame:
+    """Silver daily weather computed from the landed weather files."""
     return W.silver_daily(weather_documents(spark, root))
 
 
 def windowed_silver(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> DataFrame:
+    """Silver daily rows of the trailing three years before `as_of`."""
     return W.trailing_window(silver(spark, root), as_of)
 
 
@@ -91,105 +93,129 @@ def weather_monthly_mean_extremes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_time_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """First and last hour, readings and files per city over all valid files."""
     return audit.time_coverage(weather_documents(spark, root))
 
 
 def hourly_missing_values(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly readings and NULL readings per measure, per city."""
     return audit.hourly_missing_values(weather_documents(spark, root))
 
 
 def repeated_hours_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """Valid files that list some hour more than once, with the extra entries."""
     return audit.repeated_hours_per_file(weather_documents(spark, root))
 
 
 def weather_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per load run: files, valid and quarantined files, cities, first and last landing."""
     return audit.weather_load_audit(weather_documents(spark, root))
 
 
 def weather_batch_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Landed '.json' files with city, batch kind and the date range the label claims."""
     return audit.weather_batch_catalog(read_table(spark, root, "weather_files"))
 
 
 def weather_document_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed weather object: sorted top-level keys, coordinates and hours."""
     from stratus.operators.profile import weather_document_summary as summary
 
     return summary(read_table(spark, root, "weather_files"))
 
 
 def overlapping_day_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Days covered by several files, with the winning file and the temperature spread."""
     per_file = W.daily_per_file(W.unnest_hourly(weather_documents(spark, root)))
     return audit.overlapping_days(per_file)
 
 
 def weather_data_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Days present, days in the month and missing days per city and month."""
     return A.completeness(silver(spark, root))
 
 
 def silver_weather_describe(spark: SparkSession, root: str) -> DataFrame:
+    """Summary statistics of month and the seven daily measures of silver weather."""
     cols = ["month", "daily_sunshine_seconds", "daily_avg_temperature", "daily_max_temperature",
             "daily_min_temperature", "daily_rain", "daily_max_uv", "daily_sunshine_hours"]
     return profile_describe(silver(spark, root), cols)
 
 
 def gold_weather_describe(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> DataFrame:
+    """Summary statistics of the six measures of the monthly weather fact."""
     return profile_describe(fact_weather_monthly_by_year(spark, root, as_of), list(W.FACT_MEASURES))
 
 
 def city_month_temperature_anomaly(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> DataFrame:
+    """Each city-month's mean temperature against its pooled calendar-month normal."""
     daily = windowed_silver(spark, root, as_of)
     return A.temperature_anomaly(W.weather_monthly_by_year(daily), W.weather_seasonal(daily))
 
 
 def wettest_months_top3(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> DataFrame:
+    """Each city's three rainiest months of the trailing three years."""
     return A.wettest_months(fact_weather_monthly_by_year(spark, root, as_of), 3)
 
 
 def sunniest_cities_by_month(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> DataFrame:
+    """Per calendar month, the ten sunniest cities of the trailing three years."""
     return A.sunniest_cities(fact_weather_l3y_avg(spark, root, as_of), 10)
 
 
 def year_over_year_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Mean temperature per city, year and month against the same month a year earlier."""
     return A.year_over_year(silver(spark, root))
 
 
 def heat_days_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Days and hot days (daily max >= 30 °C) per city and month."""
     return A.heat_days(silver(spark, root), 30.0)
 
 
 def longest_dry_spell(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's longest run of consecutive dry days."""
     return A.longest_dry_spell(silver(spark, root))
 
 
 def rolling_7day_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day trailing mean temperature for every city and day."""
     return A.rolling_mean_temperature(silver(spark, root), 7)
 
 
 def uv_risk_days_monthly(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> DataFrame:
+    """Days with a UV peak of 8 or more per city and month, trailing three years."""
     return A.uv_risk_days(windowed_silver(spark, root, as_of), 8.0)
 
 
 def diurnal_range_monthly(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> DataFrame:
+    """Mean gap between daily highs and lows per city and month, trailing three years."""
     return A.diurnal_range(windowed_silver(spark, root, as_of))
 
 
 def monthly_temperature_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """One row per city and year with the twelve monthly mean temperatures."""
     return A.temperature_pivot(silver(spark, root))
 
 
 def sunshine_rain_correlation(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> DataFrame:
+    """Per city, the correlation of daily sunshine and daily rain, trailing three years."""
     return A.sunshine_rain_correlation(windowed_silver(spark, root, as_of))
 
 
 def hottest_day_per_city(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's hottest recorded day."""
     return A.hottest_day(silver(spark, root))
 
 
 def weather_facts_with_city(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> DataFrame:
+    """The monthly weather fact with the matching city dimension attributes."""
     dim = dim_by_slug(read_table(spark, root, "world_cities"))
     return A.facts_with_city(fact_weather_monthly_by_year(spark, root, as_of), dim)
 
 
 def country_weather_monthly(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> DataFrame:
+    """Country-level monthly weather from the facts that match the city dimension."""
     dim = dim_by_slug(read_table(spark, root, "world_cities"))
     return A.country_weather(fact_weather_monthly_by_year(spark, root, as_of), dim)
 
