@@ -127,6 +127,14 @@ def parse_weather_documents(raw: DataFrame) -> DataFrame:
         .when(F.exists(F.array(*[F.size(a) for a in arrays[1:]]), lambda s: s != n), F.lit("unequal_lengths"))
         .when(F.exists(times, lambda t: t.isNull()), F.lit("bad_time"))
     )
+    parsed = F.struct(
+        reason.alias("reason"),
+        F.col("doc.latitude").alias("latitude"),
+        F.col("doc.longitude").alias("longitude"),
+        F.col("doc.hourly_units").alias("hourly_units"),
+        F.when(reason.isNull(), times).alias("times"),
+        *[h[v].alias(v) for v in HOURLY_VARIABLES],
+    )
     return docs.select(
         "file_key",
         "load_id",
@@ -134,15 +142,21 @@ def parse_weather_documents(raw: DataFrame) -> DataFrame:
         city_from_key("file_key").alias("city"),
         batch_from_key("file_key").alias("batch"),
         "doc_id",
-        reason.alias("reason"),
-        F.col("doc.latitude").alias("latitude"),
-        F.col("doc.longitude").alias("longitude"),
-        F.col("doc.hourly_units").alias("hourly_units"),
-        F.when(reason.isNull(), times).alias("times"),
-        *[h[v].alias(v) for v in HOURLY_VARIABLES],
+        _materialized(parsed),
     )
 
 
+def _materialized(parsed: Column) -> Column:
+    """Emit a struct's fields through a one-row generator.
+
+    Catalyst never pushes a filter on a generator's output beneath it, so however a
+    caller filters the parsed columns, each document is parsed and validated exactly
+    once; without this, a pushed-down predicate would inline one JSON parse per field
+    it touches.
+    """
+    return F.inline(F.array(parsed))
+
+
 def quarantined(docs: DataFrame, cols=("file_key", "load_id", "reason")) -> DataFrame:
     """The invalid rows of parsed documents, copies once, with their reason.
 
@@ -185,8 +199,7 @@ def parse_poi_documents(raw: DataFrame) -> DataFrame:
         "landed_at",
         city_from_key("file_key").alias("city"),
         "doc_id",
-        reason.alias("reason"),
-        F.col("doc.features").alias("features"),
+        _materialized(F.struct(reason.alias("reason"), F.col("doc.features").alias("features"))),
     )
 
 
