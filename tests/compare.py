@@ -13,14 +13,38 @@ import duckdb
 TABLES = ("world_cities", "gazetteer", "geocode_responses", "weather_files", "poi_files", "poi_catalog")
 
 
-def duckdb_rows(root: Path, sql: str) -> tuple[list[str], list[tuple]]:
+# DuckDB type names and the Spark type each must match.
+SPARK_TYPE = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+    "BOOLEAN": "boolean",
+    "VARCHAR[]": "array<string>",
+}
+
+
+def duckdb_relation(root: Path, sql: str):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    rel = con.sql(sql)
+    return con, con.sql(sql)
+
+
+def duckdb_rows(root: Path, sql: str) -> tuple[list[str], list[tuple]]:
+    _, rel = duckdb_relation(root, sql)
     return list(rel.columns), rel.fetchall()
 
 
+def assert_same_types(spark_df, root: Path, sql: str) -> None:
+    _, rel = duckdb_relation(root, sql)
+    want = [SPARK_TYPE.get(str(t), str(t)) for t in rel.types]
+    got = [f.dataType.simpleString() for f in spark_df.schema.fields]
+    assert got == want, list(zip(spark_df.columns, got, want))
+
+
 def norm(v, places: int = 6):
     if v is None:
         return None

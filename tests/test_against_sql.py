@@ -4,7 +4,7 @@ import pytest
 
 from stratus.plans import city_jobs, ingest_jobs, place_jobs, runs, weather_jobs
 from stratus.plans.reference_sql import BY_QUERY
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, assert_same_types
 from tests.conftest import data_dir
 
 JOBS = {
@@ -96,3 +96,9 @@ JOBS = {
 def test_job_matches_reference_sql(spark, name, scale):
     root = data_dir() / scale
     assert_same_rows(JOBS[name](spark, str(root)), root, BY_QUERY[name])
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_types_match_reference_sql(spark, name):
+    root = data_dir() / "sf0.01"
+    assert_same_types(JOBS[name](spark, str(root)), root, BY_QUERY[name])
