@@ -46,3 +46,13 @@ def test_weather_scan_reads_only_needed_columns(spark):
 def test_catalogue_rate_filter_reaches_the_scan(spark):
     plan = plan_text(place_jobs.pois_within_radius(spark, str(data_dir() / "sf0.01")))
     assert "PushedFilters: [IsNotNull(rate), GreaterThanOrEqual(rate,2)]" in plan
+
+
+def test_spread_rows_only_widens_narrow_scans(spark):
+    from stratus.sources.tables import spread_rows
+
+    wide = spark.range(0, 1000, numPartitions=16)
+    assert "RoundRobinPartitioning" not in plan_text(spread_rows(wide, parallelism=8))
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread = spread_rows(narrow, parallelism=8)
+    assert "RoundRobinPartitioning(8)" in plan_text(spread) and spread.count() == 1000
