@@ -1,11 +1,7 @@
 """Connected components of places linked by short great-circle distances.
 
 Links come from a grid self-join (a place meets only the places in its 3x3x3 block of
-cubes whose side is the link distance), then components are found by min-label
-propagation: every place repeatedly takes the smallest label among itself and its
-linked neighbours until no label changes. Each round is two joins and an aggregate,
-and rounds grow with a component's diameter, not with its size. The labels are
-checkpointed each round so the plan does not grow with the number of rounds.
+cubes whose side is the link distance); chains of links then join places into clusters.
 """
 
 from __future__ import annotations
@@ -14,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.geo import chord_for_distance, cube_of, haversine_m, neighbour_cubes
-from stratus.sources.tables import checkpoint_root
+from stratus.operators.components import connected_components
 
 
 def proximity_links(places: DataFrame, link_m: float) -> DataFrame:
@@ -41,30 +37,15 @@ def proximity_links(places: DataFrame, link_m: float) -> DataFrame:
     return pairs.where(d <= F.lit(float(link_m))).select("city", "id", "nid")
 
 
-def connected_components(spark: SparkSession, vertices: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(city, id, cluster_id): the smallest id of each vertex's component.
-
-    `vertices` holds (city, id); `links` holds symmetric (city, id, nid) pairs.
-    """
-    checkpoint_root(spark)
-    labels = vertices.select("city", "id", F.col("id").alias("label")).checkpoint(eager=True)
-    links = links.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = links.join(labels.withColumnRenamed("id", "nid"), ["city", "nid"]).select("city", "id", "label")
-        best = labels.unionByName(offers).groupBy("city", "id").agg(F.min("label").alias("label"))
-        best = best.checkpoint(eager=True)
-        changed = best.join(labels.withColumnRenamed("label", "_old"), ["city", "id"]).where(
-            F.col("label") != F.col("_old")
-        )
-        labels = best
-        if changed.isEmpty():
-            break
-    return labels.withColumnRenamed("label", "cluster_id")
-
-
 def proximity_clusters(spark: SparkSession, places: DataFrame, link_m: float = 25.0) -> DataFrame:
     """Each place's cluster (smallest id in its component) and the cluster's size."""
-    vertices = places.select("city", "id").distinct()
-    comps = connected_components(spark, vertices, proximity_links(places, link_m))
+    links = proximity_links(places, link_m).select(F.struct("city", "id").alias("a"), F.struct("city", F.col("nid").alias("id")).alias("b"))
+    linked = connected_components(links).select("node.city", "node.id", F.col("component.id").alias("cluster_id"))
+    comps = (
+        places.select("city", "id")
+        .distinct()
+        .join(linked, ["city", "id"], "left")
+        .withColumn("cluster_id", F.coalesce("cluster_id", "id"))
+    )
     sizes = comps.groupBy("city", "cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, ["city", "cluster_id"]).select("city", "id", "cluster_id", "cluster_size")
