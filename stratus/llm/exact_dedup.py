@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.frames import ascii_lower, each_salt, salt_bits, salt_of
+from stratus.llm.frames import ascii_lower
+from stratus.operators.groups import each_salt, salt_bits, salt_of
 from stratus.sources.tables import read_table
 
 
