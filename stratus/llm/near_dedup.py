@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.frames import stored
-from stratus.llm.shingles import shingle_sets
+from stratus.llm.shingles import in_slices, shingle_sets
 from stratus.operators.components import connected_components
 from stratus.operators.groups import each_salt, salt_bits, salt_of, with_group_values
 from stratus.sources.tables import read_table
@@ -89,7 +89,7 @@ def _similar(common, n_a, n_b, percent: int):
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace text by its set's fingerprint (node), size and registers."""
-    for batch in batches:
+    for batch in in_slices(batches):
         sets = shingle_sets(batch["text"])
         made = {
             "node": pa.array([_fingerprint(s) for s in sets], pa.int64()),
@@ -109,7 +109,7 @@ def _fingerprint(shingles: np.ndarray) -> int | None:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace text by its set, as bytes."""
-    for batch in batches:
+    for batch in in_slices(batches):
         kept = {c: batch[c] for c in batch.schema.names if c != "text"}
         yield pa.RecordBatch.from_pydict(kept | {"shingles": pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())})
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 
@@ -13,6 +16,22 @@ BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 PLACE = np.array([3, 5, 7, 11, 13], dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)
 
 
+# Bytes of text whose hashes are computed at a time: each needs some 80 bytes of memory.
+SLICE_BYTES = 1 << 20
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], text_col: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about SLICE_BYTES of text, or of one longer text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text_col]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     for shift, factor in ((32, 0xD6E8FEB86659FD93), (29, 0xD6E8FEB86659FD93)):
