@@ -94,7 +94,8 @@ def geo_cell(lat: Column | str, lon: Column | str, decimals: int = 3) -> tuple[C
     would not guarantee.
     """
     def r(c: Column) -> Column:
-        return F.round(c.cast("decimal(20,10)"), decimals)
+        # Wide enough for every digit of a coordinate, so it is rounded only once.
+        return F.round(c.cast("decimal(38,30)"), decimals)
 
     return r(_col(lat)), r(_col(lon))
 
@@ -116,6 +117,16 @@ def bronze_key(dataset: str, slug: Column | str, batch: Column | str) -> Column:
     return F.format_string(f"bronze/{dataset}/%s/%s_%s.json", s, s, _col(batch))
 
 
+def one_json_value(body: Column | str) -> Column:
+    """True when the text is one whole JSON value: not cut, and nothing follows it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(body), F.lit("]"))) == 1, F.lit(False))
+
+
+def json_object_fields(body: Column | str) -> Column:
+    """The keys of a text that is one JSON object and nothing else; otherwise NULL."""
+    return F.when(one_json_value(body), F.json_object_keys(_col(body)))
+
+
 def json_payload(c: Column | str, schema) -> Column:
     """Parse a JSON payload column into a struct of `schema`; malformed text gives NULL fields."""
     return F.from_json(_col(c), schema, {"mode": "PERMISSIVE"})

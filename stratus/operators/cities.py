@@ -57,12 +57,6 @@ def dim_by_slug(cities: DataFrame, n: int = 50) -> DataFrame:
     return project_dim_city(first.drop("_rn")).withColumn("slug", city_slug("city"))
 
 
-def filter_by_country(cities: DataFrame, country: str | Column) -> DataFrame:
-    """Rows of one country, exact comparison."""
-    value = country if isinstance(country, Column) else F.lit(country)
-    return cities.where(F.col("country") == value)
-
-
 def most_populous_country(cities: DataFrame) -> DataFrame:
     """One-row frame holding the country of the most populous row (ties by city_id)."""
     return (

@@ -151,8 +151,8 @@ def activity_counts(attr: DataFrame, kinds=TOP_LEVEL_KINDS) -> DataFrame:
 
 
 def without_category(attr: DataFrame, kinds=TOP_LEVEL_KINDS) -> DataFrame:
-    """Attractions with none of the top-level categories among their tags."""
-    return attr.where(F.size(top_level_tags("kinds", kinds)) == 0).select("id", "city", "name", "kinds")
+    """Attractions with none of the top-level categories among their tags, or no tags at all."""
+    return attr.where(F.coalesce(F.size(top_level_tags("kinds", kinds)), F.lit(0)) <= 0).select("id", "city", "name", "kinds")
 
 
 def uncategorized_kinds(attr: DataFrame, kinds=TOP_LEVEL_KINDS) -> DataFrame:

@@ -64,18 +64,6 @@ def unnest_hourly(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_one_copy(df: DataFrame, keys=("file_key", "load_id"), instance: str = "doc_id") -> DataFrame:
-    """Keep the rows of one copy per landed file (the lowest `instance`).
-
-    Copies of a file are equal rows, so which copy survives does not matter. The first
-    instance per file comes from a partially aggregated minimum, and the rows are kept
-    by a semi-join on (file, instance), which hashes a file landed many times over its
-    instances instead of sending all its copies to one task.
-    """
-    first = df.groupBy(*keys).agg(F.min(instance).alias(instance))
-    return df.join(first, [*keys, instance], "left_semi")
-
-
 def daily_per_file(hourly: DataFrame) -> DataFrame:
     """Roll each file's hours up to days, before any choice between files.
 
@@ -187,12 +175,3 @@ def weather_monthly_mean_extremes(daily: DataFrame, dim: DataFrame) -> DataFrame
         "avg_daily_rain",
         "avg_uv_index",
     )
-
-
-
-def union_batches(*dfs: DataFrame) -> DataFrame:
-    """Append batch results by column name, keeping duplicates."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df)
-    return out

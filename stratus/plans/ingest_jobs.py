@@ -12,11 +12,13 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.columns import HOURLY_VARIABLES, bronze_key, city_slug, previous_month_bounds
 from stratus.operators.cities import top_cities
+from stratus.operators.joins import geocode_lookup
+from stratus.plans.weather_jobs import silver
 from stratus.sources.files import land_raw_payloads
 from stratus.sources.tables import read_table, scratch_dir
 
@@ -127,6 +129,41 @@ def poi_search_requests(spark: SparkSession, root: str) -> DataFrame:
     return poi_requests(read_table(spark, root, "world_cities"))
 
 
+def weather_request_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Every planned weather request with the geocoded coordinates it must be sent with.
+
+    A request whose city the gazetteer does not know stays, marked as not located.
+    """
+    cities = read_table(spark, root, "world_cities")
+    requests = weather_monthly_load_requests(spark, root).unionByName(weather_backfill_requests(spark, root))
+    places = geocode_lookup(cities, read_table(spark, root, "gazetteer")).select("slug", "place_id", "latitude", "longitude")
+    return requests.join(places, "slug", "left").select(
+        "city_id", "batch", "city", "slug", "start_date", "end_date", "variables", "file_key",
+        "place_id", "latitude", "longitude", F.col("place_id").isNotNull().alias("located"),
+    )
+
+
+def weather_repair_requests(spark: SparkSession, root: str, start: str = BACKFILL_START, as_of: str = RUN_DATE) -> DataFrame:
+    """A request for every unbroken run of days that a dimension city lacks in silver.
+
+    Covers `start` to the end of the month before `as_of`. The days next to that period
+    count as present, so a gap is simply what lies between two neighbouring present days.
+    """
+    _, end = previous_month_bounds(F.lit(as_of).cast("date"))
+    first = F.lit(start).cast("date")
+    cities = top_cities(read_table(spark, root, "world_cities"), 50).select("city_id", city_slug("city").alias("slug"))
+    days = silver(spark, root).select(F.col("city").alias("slug"), "date").where(F.col("date").between(first, end))
+    edges = cities.withColumn("date", F.explode(F.array(F.date_sub(first, 1), F.date_add(end, 1))))
+    present = edges.unionByName(cities.join(days, "slug").select("city_id", "slug", "date"))
+    before = F.lag("date").over(Window.partitionBy("city_id", "slug").orderBy("date"))
+    gaps = present.withColumn("before", before).where(F.datediff("date", "before") > 1)
+    gaps = gaps.select("city_id", "slug", F.date_add("before", 1).alias("start_date"), F.date_sub("date", 1).alias("end_date"))
+    batch = F.format_string("backfill_%s_to_%s", F.col("start_date").cast("string"), F.col("end_date").cast("string"))
+    return gaps.select(
+        "*", (F.datediff("end_date", "start_date") + 1).alias("days"), batch.alias("batch"), bronze_key("weather", F.col("slug"), batch).alias("file_key")
+    )
+
+
 def land_weather_payloads(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Append the landed weather rows to a bronze store under city, batch and load_id."""
     target = dest or scratch_dir(spark, "bronze-weather")

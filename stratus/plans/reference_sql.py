@@ -320,7 +320,15 @@ SELECT {slug('city')} AS slug, count(*) AS cities, count(DISTINCT country) AS co
 FROM world_cities GROUP BY 1 HAVING count(*) >= 2
 """
 
+WEATHER_DAILY_ALL_LOADS = f"""
+SELECT file_key, load_id, batch, city, date, CAST(month(date) AS INTEGER) AS month, strftime(date, '%m_%Y') AS month_year,
+  daily_sunshine_seconds, daily_avg_temperature, daily_max_temperature, daily_min_temperature,
+  daily_rain, daily_max_uv, daily_sunshine_seconds / 3600.0 AS daily_sunshine_hours
+FROM ({_PER_FILE_DAILY})
+"""
+
 BY_QUERY = {
+    "weather_daily_all_loads": WEATHER_DAILY_ALL_LOADS,
     "weather_quarantine": WEATHER_QUARANTINE,
     "weather_hourly_silver": WEATHER_HOURLY_SILVER,
     "weather_silver_daily": WEATHER_SILVER_DAILY,
@@ -842,3 +850,31 @@ BY_QUERY.update(
         "attraction_rating_distribution": ATTRACTION_RATING_DISTRIBUTION,
     }
 )
+
+WEATHER_REQUEST_LOCATIONS = f"""
+SELECT city_id, batch, city, r.slug, start_date, end_date, variables, file_key, place_id, latitude, longitude,
+  place_id IS NOT NULL AS located
+FROM (({WEATHER_MONTHLY_LOAD_REQUESTS}) UNION ALL ({WEATHER_BACKFILL_REQUESTS})) r
+LEFT JOIN ({GEOCODE_LOOKUP}) g ON r.slug = g.slug
+"""
+
+WEATHER_REPAIR_REQUESTS = f"""
+WITH lacking AS (
+  SELECT city_id, slug, d::DATE AS date
+  FROM (SELECT city_id, {slug('city')} AS slug FROM ({_TOP50})), generate_series(DATE '2023-06-01', DATE '2026-12-31', INTERVAL 1 DAY) t(d)
+  WHERE (slug, d::DATE) NOT IN (SELECT (city, date) FROM ({WEATHER_SILVER_DAILY}))
+), runs AS (
+  SELECT *, date - CAST(row_number() OVER (PARTITION BY city_id ORDER BY date) AS INTEGER) AS run FROM lacking
+), gaps AS (
+  SELECT city_id, slug, min(date) AS start_date, max(date) AS end_date, CAST(count(*) AS INTEGER) AS days
+  FROM runs GROUP BY city_id, slug, run
+)
+SELECT *, 'backfill_' || start_date || '_to_' || end_date AS batch,
+  'bronze/weather/' || slug || '/' || slug || '_backfill_' || start_date || '_to_' || end_date || '.json' AS file_key
+FROM gaps
+"""
+
+BY_QUERY |= {
+    "weather_request_locations": WEATHER_REQUEST_LOCATIONS,
+    "weather_repair_requests": WEATHER_REPAIR_REQUESTS,
+}

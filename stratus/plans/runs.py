@@ -15,7 +15,7 @@ from stratus.operators import weather as W
 from stratus.operators.cities import project_dim_city, top_cities
 from stratus.sources.documents import hourly_units, parse_poi_documents, parse_weather_documents, quarantined
 from stratus.sources.files import land_reference_table, write_snapshot
-from stratus.sources.tables import read_table, scratch_dir
+from stratus.sources.tables import read_table, scratch_dir, stored, table_path
 from stratus.streaming.refresh import refresh_pois, refresh_weather
 
 RUN_DATE = "2027-01-05"
@@ -94,13 +94,13 @@ def publish_gold_tables(spark: SparkSession, root: str, dest: str | None = None,
 def incremental_weather_refresh(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Silver daily weather kept current by streaming the landed weather rows."""
     state = state_dir or scratch_dir(spark, "weather-refresh")
-    return refresh_weather(spark, root, state, pattern="weather_files.parquet")
+    return refresh_weather(spark, table_path(root, "weather_files"), state)
 
 
 def incremental_poi_refresh(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Silver activities kept current by streaming the landed POI searches."""
     state = state_dir or scratch_dir(spark, "poi-refresh")
-    return refresh_pois(spark, root, state, pattern="poi_files.parquet")
+    return refresh_pois(spark, table_path(root, "poi_files"), state)
 
 
 def _new_landings(responses: DataFrame, load_id: int, landed_at: str) -> DataFrame:
@@ -136,6 +136,8 @@ def monthly_weather_run(
     """
     from stratus.sources.files import land_raw_payloads
 
+    # Written once: landing the payloads and counting the errors must not fetch again.
+    responses = stored(responses, "responses")
     landed = land_raw_payloads(_new_landings(responses, load_id, landed_at), bronze_root)
     rows = landed.select("file_key", "load_id", "landed_at", "body")
     return _with_failures(spark, rebuild_weather(spark, rows, dest, as_of), responses)
@@ -148,6 +150,8 @@ def attractions_run(
     then rebuild silver activities and the three POI facts. Returns rows written."""
     from stratus.sources.files import land_raw_payloads
 
+    # Written once: landing the payloads and counting the errors must not fetch again.
+    responses = stored(responses, "responses")
     landed = land_raw_payloads(_new_landings(responses, load_id, landed_at), bronze_root)
     rows = landed.select("file_key", "load_id", "landed_at", "body")
     return _with_failures(spark, rebuild_attractions(spark, rows, dest), responses)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.columns import HOURLY_VARIABLES
+from stratus.functions.columns import HOURLY_VARIABLES, seconds_to_hours
 from stratus.operators import analytics as A
 from stratus.operators import audit
 from stratus.operators import weather as W
@@ -53,6 +53,16 @@ def weather_hourly_silver(spark: SparkSession, root: str) -> DataFrame:
     return hourly.select("file_key", "load_id", "position", "city", "batch", "time", *HOURLY_VARIABLES)
 
 
+def weather_daily_all_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid file's own daily weather: a history that keeps all versions of a day.
+
+    Keeping the row of the greatest (batch, load_id) per city and date gives silver.
+    """
+    daily = W.daily_per_file(W.unnest_hourly(unique_weather_documents(spark, root)))
+    hours = seconds_to_hours("daily_sunshine_seconds").alias("daily_sunshine_hours")
+    return daily.select("file_key", "load_id", "batch", *W.SILVER_DAILY_COLUMNS[:-1], hours)
+
+
 def weather_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Landed weather files the silver build skips, with the reason."""
     return quarantine_of(read_table(spark, root, "weather_files"))

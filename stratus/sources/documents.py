@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.functions.columns import HOURLY_VARIABLES, batch_from_key, city_from_key, is_json_key
+from stratus.functions.columns import HOURLY_VARIABLES, batch_from_key, city_from_key, is_json_key, one_json_value
 from stratus.sources.tables import spread_rows
 
 _ARR_D = T.ArrayType(T.DoubleType())
@@ -82,12 +82,12 @@ _TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
 def _is_json_object(body: Column, parsed: Column) -> Column:
     """True when the body is a JSON object.
 
-    A clean parse proves it cheaply; only bodies that failed the schema are scanned a
-    second time, to tell a type mismatch inside an object from text that is no object.
+    The parser stops at the end of the first value, so the text is also tested for being
+    one value. After a clean parse that settles it; other bodies are scanned for keys, to
+    tell a type mismatch inside an object from text that is no object.
     """
-    return F.when(parsed.isNotNull() & parsed["_corrupt_record"].isNull(), F.lit(True)).otherwise(
-        F.json_object_keys(body).isNotNull()
-    )
+    clean = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    return one_json_value(body) & (clean | F.json_object_keys(body).isNotNull())
 
 
 def parse_time(t: Column) -> Column:
@@ -108,12 +108,13 @@ def parse_weather_documents(raw: DataFrame) -> DataFrame:
     Keys not ending in '.json' are never parsed.
     """
     key_ok = is_json_key("file_key")
-    docs = spread_rows(raw).select(
+    # Numbered before rows are dealt anew, so that a repeated task finds the same numbers.
+    docs = spread_rows(raw.withColumn("doc_id", F.monotonically_increasing_id())).select(
         "file_key",
         "load_id",
         "landed_at",
         "body",
-        F.monotonically_increasing_id().alias("doc_id"),
+        "doc_id",
         F.when(key_ok, F.from_json("body", WEATHER_DOCUMENT_SCHEMA, _JSON_OPTS)).alias("doc"),
     )
     h = F.col("doc.hourly")
@@ -179,12 +180,13 @@ def parse_poi_documents(raw: DataFrame) -> DataFrame:
     as in an error object); NULL for a valid document. An empty list is valid.
     """
     key_ok = is_json_key("file_key")
-    docs = spread_rows(raw).select(
+    # Numbered before rows are dealt anew, so that a repeated task finds the same numbers.
+    docs = spread_rows(raw.withColumn("doc_id", F.monotonically_increasing_id())).select(
         "file_key",
         "load_id",
         "landed_at",
         "body",
-        F.monotonically_increasing_id().alias("doc_id"),
+        "doc_id",
         F.when(key_ok, F.from_json("body", POI_DOCUMENT_SCHEMA, _JSON_OPTS)).alias("doc"),
     )
     is_object = _is_json_object(F.col("body"), F.col("doc"))
@@ -217,7 +219,7 @@ def hourly_units(raw: DataFrame) -> DataFrame:
     Only that object is extracted, so the rest of each document is skipped unparsed.
     Units are kept exactly as written; the empty string stays empty.
     """
-    units = F.when(is_json_key("file_key"), F.from_json("body", _UNITS_SCHEMA, {"mode": "PERMISSIVE"}))
+    units = F.when(is_json_key("file_key") & one_json_value("body"), F.from_json("body", _UNITS_SCHEMA, {"mode": "PERMISSIVE"}))
     return (
         spread_rows(raw)
         .select(F.explode(units["hourly_units"]).alias("field", "unit"))

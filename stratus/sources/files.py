@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.functions.columns import batch_from_key, city_from_key, is_json_key
+from stratus.sources.tables import folders_like, path_exists
 
 # CSV options that round-trip every value exactly: doubled quotes inside quoted
 # fields, embedded newlines, and leading or trailing spaces kept. Every value is
@@ -45,14 +46,17 @@ def scan_json_documents(spark: SparkSession, root: str) -> DataFrame:
     """Landed JSON objects under `root` as (file_key, load_id, landed_at, body) rows.
 
     Every file below the root is read whole (no listing page limit); the key is the
-    last four segments of the path, 'bronze/<dataset>/<city>/<file>'. load_id is taken from a 'load_id=' folder when present. Keys that do not end
-    in '.json' stay in the result; the parsers quarantine them.
+    last four segments of the path, 'bronze/<dataset>/<city>/<file>'. load_id is taken from
+    a 'load_id=' folder when present. Keys that do not end in '.json' stay in the result;
+    the parsers quarantine them.
 
-    Spark's file sources treat names starting with '_' or '.' as hidden, so a city
-    folder whose slug starts with '_' (a display name with a leading space) is not
-    listed. `land_raw_payloads` stores such cities as 'city=_name' partition folders,
-    which are read normally.
+    Spark's file sources skip names that start with '_'. A city folder with such a name (of
+    a display name with a leading space) therefore raises instead of going missing.
+    `land_raw_payloads` stores these cities as 'city=_name' folders, which are read.
     """
+    skipped = [p for depth in ("", "*/", "*/*/") for p in folders_like(spark, f"{root.rstrip('/')}/{depth}_*") if "=" not in p]
+    if skipped:
+        raise ValueError(f"Spark skips folders whose names start with '_': {sorted(skipped)[:5]}")
     df = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(root)
     path = F.col("_metadata.file_path")
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
@@ -82,10 +86,13 @@ def land_raw_payloads(payloads: DataFrame, root: str) -> DataFrame:
 
     `payloads` holds file_key, load_id, landed_at and body; only '.json' keys land and
     copies of one (file_key, load_id) land once. Bodies are stored unchanged, broken
-    JSON included. The write replaces only the (city, batch, load_id) partitions it
-    touches, so rerunning a load adds nothing and earlier loads stay readable.
+    JSON included. What has landed before is skipped and the rest appended, so rerunning a
+    load adds nothing, and a load may land in several calls.
     Returns the landed store read back.
     """
+    if path_exists(payloads.sparkSession, root):
+        landed = read_landed(payloads.sparkSession, root).select("file_key", "load_id")
+        payloads = payloads.join(landed, ["file_key", "load_id"], "left_anti")
     rows = (
         payloads.where(is_json_key("file_key"))
         .dropDuplicates(["file_key", "load_id"])
@@ -98,12 +105,7 @@ def land_raw_payloads(payloads: DataFrame, root: str) -> DataFrame:
             "load_id",
         )
     )
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("city", "batch", "load_id")
-        .parquet(root)
-    )
+    rows.write.mode("append").partitionBy("city", "batch", "load_id").parquet(root)
     return read_landed(payloads.sparkSession, root)
 
 

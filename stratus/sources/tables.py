@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Columns of the raw landing tables, in table order.
 LANDED_FILE_COLUMNS = ("file_key", "load_id", "landed_at", "body")
@@ -19,12 +20,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Is there a file or folder at this Hadoop-compatible URI?"""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(hadoop_path)
+
+
+def folders_like(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a path pattern, hidden names included."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(hadoop_path)
+    return [status.getPath().toString() for status in found or [] if status.isDirectory()]
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the session's `spark.checkpoint.dir` when the cluster names one. Otherwise
-    falls back to a folder under the SQL warehouse directory (shared storage on a
-    cluster) and registers it as the checkpoint directory.
+    Uses the session's `spark.checkpoint.dir`. Where it is not set, a local session falls
+    back to a folder under its SQL warehouse directory; a cluster, whose executors may not
+    share that folder, raises an error.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -33,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         context = None
     if not conf and context is not None:
         conf = context.getCheckpointDir()
+    if not conf and not spark.conf.get("spark.master", "local").startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not conf:
         conf = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_stratus_checkpoints"
         if context is not None:
@@ -70,39 +86,27 @@ def spread_rows(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
-def drop_copies(raw: DataFrame, keys=("file_key", "load_id"), broadcast_limit: int = 200_000) -> DataFrame:
-    """One row per key of a landed table whose equal-key rows are copies.
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate result to the cluster's shared checkpoint folder and read it back.
 
-    For a table read from files, each row's physical identity (file and row index) is
-    read in a narrow pass that never touches the bodies; a partially aggregated count
-    and minimum per key name the copy that survives. When the number of keys with
-    copies is at most `broadcast_limit`, those winners are broadcast and the copies are
-    dropped without shuffling the table; beyond that, or when the rows carry no file
-    metadata, `dropDuplicates` shuffles once. A key landed many times never gathers its
-    copies in one task.
+    Later steps then start from files that any executor can read, not from a lineage that
+    a lost executor would make them repeat; their size is also known to the planner.
     """
-    from pyspark.errors import AnalysisException
-    from pyspark.sql import functions as F
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    def with_identity(df: DataFrame) -> DataFrame:
-        return df.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row"))
 
-    try:
-        ident = raw.select(*keys, F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row"))
-        ident.schema
-    except AnalysisException:
-        return raw.dropDuplicates(list(keys))
-    dups = (
-        ident.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct("_path", "_row")).alias("_w"))
-        .where(F.col("_n") > 1)
-    )
-    n_keys = dups.count()
-    if n_keys == 0:
-        return raw
-    if n_keys > broadcast_limit:
-        return raw.dropDuplicates(list(keys))
-    winners = dups.select(*keys, F.col("_w._path").alias("_wpath"), F.col("_w._row").alias("_wrow"))
-    tagged = with_identity(raw).join(F.broadcast(winners), list(keys), "left")
-    keep = F.col("_wpath").isNull() | ((F.col("_path") == F.col("_wpath")) & (F.col("_row") == F.col("_wrow")))
-    return tagged.where(keep).drop("_path", "_row", "_wpath", "_wrow")
+def drop_copies(raw: DataFrame, keys=("file_key", "load_id")) -> DataFrame:
+    """One row per key of a landed table read from files, whose equal-key rows are copies.
+
+    Each row's file and place in it are read in a narrow pass that never touches the
+    bodies; a partially aggregated minimum per key names the copy that stays. Only keys
+    with copies are stored and joined back, so Spark knows how few they are and need not
+    shuffle the table for them. A key landed many times never gathers in one task.
+    """
+    place = F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("row"))
+    first = raw.select(*keys, place.alias("place")).groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"), F.min("place").alias("first"))
+    repeated = stored(first.where("copies > 1").select(*keys, "first"), "copies")
+    placed = raw.select("*", place.alias("place")).join(repeated, list(keys), "left")
+    return placed.where(F.col("first").isNull() | (F.col("place") == F.col("first"))).drop("place", "first")

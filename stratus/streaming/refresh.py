@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from stratus.operators import places as P
 from stratus.operators import weather as W
 from stratus.sources.documents import parse_poi_documents, parse_weather_documents
+from stratus.sources.tables import path_exists
 
 LANDED_FILE_SCHEMA = T.StructType(
     [
@@ -48,16 +49,16 @@ def upsert_daily(existing: DataFrame, new_days: DataFrame) -> DataFrame:
     return merged.select(*SILVER_WITH_SOURCE)
 
 
-def _run_stream(
-    spark: SparkSession, source: str, state_dir: str, fold, max_files_per_trigger: int | None, pattern: str | None
-) -> None:
+def _run_stream(spark: SparkSession, source: str, state_dir: str, fold, max_files_per_trigger: int | None) -> None:
+    source = source.rstrip("/")
+    if not spark.read.schema(LANDED_FILE_SCHEMA).parquet(source).inputFiles():
+        raise FileNotFoundError(f"no landed files under {source}")
     reader = spark.readStream.schema(LANDED_FILE_SCHEMA)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
-        reader.parquet(source)
+        # As a pattern, the path may name a folder of files or a single file.
+        reader.parquet(f"{source[:-1]}[{source[-1]}]")
         .writeStream.foreachBatch(fold)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
@@ -73,12 +74,9 @@ def _latest_versions(spark: SparkSession, folder: str, part: str, before_epoch:
     write has committed. Partition values are bounded (calendar months or hash
     buckets), so the per-partition latest epochs are broadcast.
     """
-    from pyspark.errors import AnalysisException
-
-    try:
-        versions = spark.read.parquet(folder)
-    except AnalysisException:
+    if not path_exists(spark, folder):
         return None
+    versions = spark.read.parquet(folder)
     if before_epoch is not None:
         versions = versions.where(F.col("epoch") < before_epoch)
     latest = versions.groupBy(part).agg(F.max("epoch").alias("epoch"))
@@ -90,12 +88,11 @@ def refresh_weather(
     source: str,
     state_dir: str,
     max_files_per_trigger: int | None = None,
-    pattern: str | None = None,
 ) -> DataFrame:
     """Fold newly landed weather files into silver; returns the current silver table.
 
-    `source` is a folder of Parquet files of landed rows (file_key, load_id,
-    landed_at, body); `pattern` optionally restricts the file names read. Outputs
+    `source` is a Parquet table of landed rows (file_key, load_id, landed_at, body), one
+    file or a folder of them; a source without files raises. Outputs
     under `state_dir`: quarantine/epoch=N, the stream checkpoint, and silver stored as
     `month_key=M/epoch=N` versions. A micro-batch rewrites only the months its files
     touch, merging them with the previous version of those months, so its cost
@@ -130,7 +127,7 @@ def refresh_weather(
         new_days.unpersist()
         docs.unpersist()
 
-    _run_stream(spark, source, state_dir, fold, max_files_per_trigger, pattern)
+    _run_stream(spark, source, state_dir, fold, max_files_per_trigger)
     current = _latest_versions(spark, silver_dir, "month_key")
     if current is None:
         return spark.createDataFrame([], _silver_schema()).select(*W.SILVER_DAILY_COLUMNS)
@@ -171,7 +168,6 @@ def refresh_pois(
     source: str,
     state_dir: str,
     max_files_per_trigger: int | None = None,
-    pattern: str | None = None,
     buckets: int = 64,
 ) -> DataFrame:
     """Keep silver activities current as POI searches land; returns the silver table.
@@ -204,7 +200,7 @@ def refresh_pois(
         )
         candidates.unpersist()
 
-    _run_stream(spark, source, state_dir, fold, max_files_per_trigger, pattern)
+    _run_stream(spark, source, state_dir, fold, max_files_per_trigger)
     current = _latest_versions(spark, state_path, "bucket")
     if current is None:
         current = spark.createDataFrame([], _search_schema())

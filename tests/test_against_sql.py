@@ -87,6 +87,9 @@ JOBS = {
     "silver_activities_describe": place_jobs.silver_activities_describe,
     "silver_activities_duplicate_names": place_jobs.silver_activities_duplicate_names,
     "poi_search_catalog_agreement": place_jobs.poi_search_catalog_agreement,
+    "weather_daily_all_loads": weather_jobs.weather_daily_all_loads,
+    "weather_request_locations": ingest_jobs.weather_request_locations,
+    "weather_repair_requests": ingest_jobs.weather_repair_requests,
     "attraction_rating_distribution": place_jobs.attraction_rating_distribution,
 }
 

@@ -46,10 +46,3 @@ def test_grains_are_unique(spark):
         | (F.col("avg_temperature_celsius") > F.col("max_temperature_celsius"))
     )
     assert bad.count() == 0
-
-
-def test_keep_one_copy_keeps_one_instance_per_file(spark):
-    rows = [("k1", 1, 10, "a"), ("k1", 1, 10, "b"), ("k1", 1, 11, "a"), ("k1", 1, 11, "b"), ("k2", 1, 12, "a")]
-    df = spark.createDataFrame(rows, "file_key string, load_id long, doc_id long, v string")
-    got = sorted(tuple(r) for r in W.keep_one_copy(df).collect())
-    assert got == [("k1", 1, 10, "a"), ("k1", 1, 10, "b"), ("k2", 1, 12, "a")]

@@ -44,10 +44,10 @@ def test_nearest_neighbours_equals_brute_force(spark):
 
 
 def test_clusters_are_transitive_components(spark):
-    # A chain of places 20 m apart forms one cluster; a place 40 m away stands alone.
+    # A long chain of places 20 m apart forms one cluster; a place 40 m away stands alone.
     step = 20.0 / 111_195.0
-    rows = [("x", f"p{i}", 10.0 + i * step, 20.0) for i in range(4)] + [("x", "q", 10.0 + 5 * step + 0.0002, 20.0)]
+    rows = [("x", f"p{i}", 10.0 + i * step, 20.0) for i in range(100, 170)] + [("x", "q", 10.0 + 171 * step + 0.0002, 20.0)]
     df = spark.createDataFrame(rows, "city string, id string, lat double, lon double")
     got = {r.id: (r.cluster_id, r.cluster_size) for r in proximity_clusters(spark, df, 25.0).collect()}
-    assert {got[f"p{i}"] for i in range(4)} == {("p0", 4)}
+    assert {got[f"p{i}"] for i in range(100, 170)} == {("p100", 70)}
     assert got["q"] == ("q", 1)

@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from stratus.functions.columns import geo_cell
 from stratus.operators import places as P
 
 ROWS = [
@@ -121,3 +122,17 @@ def test_numbers_written_as_text_still_parse(spark):
     rows = [("bronze/activities/oslo/oslo_activities.json", 1, dt.datetime(2026, 1, 1), body)]
     (row,) = P.activities_silver(parse_poi_documents(spark.createDataFrame(rows, LANDED_FILE_SCHEMA))).collect()
     assert (row.dist, row.rate, row.lat, row.lon) == (12.5, 4, 2.0, 1.0)
+
+
+def test_attraction_without_tags_has_no_category(spark):
+    rows = [("a", "rome", "A", None), ("b", "rome", "B", ""), ("c", "rome", "C", "sport"), ("d", "rome", "D", "parks")]
+    got = P.without_category(spark.createDataFrame(rows, "id string, city string, name string, kinds string"))
+    assert sorted(r.id for r in got.collect()) == ["a", "b", "d"]
+
+
+def test_map_cell_is_rounded_once(spark):
+    """2.00349999999 would round up if it were first rounded to fewer digits."""
+    values = [2.00349999999, 2.0035, -2.0035, 179.9995, 1e-20]
+    cell = geo_cell("x", "x")[0].cast("double")
+    got = spark.createDataFrame([(v,) for v in values], "x double").select(cell.alias("c")).collect()
+    assert [r.c for r in got] == [2.003, 2.004, -2.004, 180.0, 0.0]

@@ -1,9 +1,14 @@
 """The publishing run writes every table, and reports from its silver equal the raw jobs."""
 
+import os
+import uuid
+
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stratus.operators import analytics, weather
-from stratus.plans import runs, weather_jobs
+from stratus.plans import ingest_jobs, place_jobs, runs, weather_jobs
 from stratus.sources.files import scan_csv
 from stratus.sources.tables import read_table
 from tests.conftest import data_dir
@@ -26,3 +31,45 @@ def test_publish_then_report_from_silver(spark, scratch):
     assert dim.count() == 50
     # The text 'NA' survives the CSV round trip as a country code.
     assert dim.where(F.col("country_code") == "NA").count() == top.where(F.col("iso2") == "NA").count()
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_refresh_reads_a_table_of_one_file_or_of_several(spark, scratch, parts):
+    """Both refreshes equal the batch jobs however the landed tables are stored."""
+    given = str(data_dir() / "sf0.001")
+    for name in ("weather_files", "poi_files"):
+        table = read_table(spark, given, name)
+        if parts > 1:
+            table.repartition(parts).write.parquet(f"{scratch}/{name}.parquet")
+        else:
+            os.symlink(f"{given}/{name}.parquet", f"{scratch}/{name}.parquet")
+    for refresh, batch in (
+        (runs.incremental_weather_refresh, weather_jobs.weather_silver_daily),
+        (runs.incremental_poi_refresh, place_jobs.activities_silver),
+    ):
+        got, want = refresh(spark, scratch), batch(spark, scratch)
+        assert got.count() > 0 and sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_refresh_without_input_raises(spark, scratch):
+    with pytest.raises(AnalysisException):
+        runs.incremental_weather_refresh(spark, f"{scratch}/nothing")
+
+
+def test_each_request_is_fetched_once(spark, scratch):
+    """Made-up service that notes each call as a file; every third city fails."""
+    calls = f"{scratch}/calls"
+    os.makedirs(calls)
+
+    def fetch(request):
+        open(f"{calls}/{uuid.uuid4().hex}", "w").close()
+        if request["city_id"] % 3 == 0:
+            raise TimeoutError("service did not answer")
+        return "{}"
+
+    requests = ingest_jobs.monthly_load_requests(read_table(spark, str(data_dir() / "sf0.001"), "world_cities"), "2027-01-05")
+    responses = ingest_jobs.fetch_responses(requests, fetch, partitions=2)
+    report = runs.monthly_weather_run(spark, responses, f"{scratch}/bronze", f"{scratch}/out", 1, "2027-01-05 06:00:00")
+    written = {r.table_name: r.rows_written for r in report.collect()}
+    assert len(os.listdir(calls)) == 50
+    assert written["failed_requests"] == requests.where("city_id % 3 = 0").count()

@@ -4,10 +4,13 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from stratus.operators import weather as W
-from stratus.sources.documents import parse_weather_documents
+from stratus.operators.joins import geocode_first_result
+from stratus.operators.profile import poi_document_summary, weather_document_summary
+from stratus.sources.documents import hourly_units, parse_poi_documents, parse_weather_documents
 from stratus.sources.files import land_raw_payloads, read_landed, scan_csv, scan_json_documents, write_snapshot
 from stratus.streaming.refresh import LANDED_FILE_SCHEMA
 
@@ -84,16 +87,56 @@ def test_landing_is_idempotent_and_keeps_earlier_loads(spark, scratch):
     }
 
 
-def test_drop_copies_on_every_path(spark, scratch):
+def test_drop_copies_keeps_one_row_per_file(spark, scratch):
     from stratus.sources.tables import drop_copies
 
     ts = dt.datetime(2026, 1, 5, 6, 0)
     rows = [(f"bronze/weather/c{i % 7}/c{i % 7}_2025-12.json", i % 3, ts, f"body{i % 7}-{i % 3}") for i in range(60)]
-    df = spark.createDataFrame(rows, LANDED_FILE_SCHEMA)
+    rows += [(f"bronze/weather/one/one_{i}.json", 1, ts, "only") for i in range(5)]
     path = f"{scratch}/landed.parquet"
-    df.repartition(4).write.parquet(path)
-    landed = spark.read.parquet(path)
-    want = sorted(set(rows))
-    assert sorted(map(tuple, drop_copies(landed).collect())) == want
-    assert sorted(map(tuple, drop_copies(landed, broadcast_limit=0).collect())) == want
-    assert sorted(map(tuple, drop_copies(df).collect())) == want
+    spark.createDataFrame(rows, LANDED_FILE_SCHEMA).repartition(4).write.parquet(path)
+    assert sorted(map(tuple, drop_copies(spark.read.parquet(path)).collect())) == sorted(set(rows))
+
+
+def test_one_load_may_land_in_several_calls(spark, scratch):
+    ts = dt.datetime(2026, 1, 5, 6, 0)
+    # Keys without a batch label share a folder.
+    keys = [f"bronze/weather/rome/{name}.json" for name in ("first", "second")]
+    for key in keys:
+        land_raw_payloads(spark.createDataFrame([(key, 1, ts, "{}")], LANDED_FILE_SCHEMA), f"{scratch}/landed")
+    assert sorted(r.file_key for r in read_landed(spark, f"{scratch}/landed").collect()) == keys
+
+
+def test_folders_that_spark_would_skip_raise(spark, scratch):
+    os.makedirs(f"{scratch}/bronze/weather/_rome")
+    with open(f"{scratch}/bronze/weather/_rome/_rome_2024-01.json", "w") as fh:
+        fh.write("{}")
+    with pytest.raises(ValueError, match="_rome"):
+        scan_json_documents(spark, f"{scratch}/bronze/weather")
+
+
+# Made-up damaged bodies: text after the object, two joined objects, cut text, no object.
+NOT_ONE_OBJECT = ("{} trailing", "{}{}", "{},{}", "{", "[{}]", "1", "")
+
+
+def test_only_one_whole_object_is_a_document(spark):
+    ts = dt.datetime(2026, 1, 5, 6, 0)
+    good = weather_doc("2024-01-05", 3.0)
+    bodies = [good, f" {good}\n", *(b.replace("{}", good) for b in NOT_ONE_OBJECT)]
+    raw = spark.createDataFrame([(f"bronze/weather/c/c_{i}.json", 1, ts, b) for i, b in enumerate(bodies)], LANDED_FILE_SCHEMA)
+    for parse in (parse_weather_documents, parse_poi_documents):
+        reasons = [r.reason for r in parse(raw).orderBy("file_key").collect()]
+        assert [r == "unparsable" for r in reasons] == [False, False] + [True] * len(NOT_ONE_OBJECT)
+    for summary in (weather_document_summary, poi_document_summary):
+        assert {r.file_key[-6] for r in summary(raw).collect()} == {"0", "1"}
+    units = [(f"bronze/weather/c/c_{i}.json", 1, ts, b.replace("{}", '{"hourly_units":{"rain":"mm%d"}}' % i)) for i, b in enumerate(["{}", *NOT_ONE_OBJECT])]
+    assert [r.unit for r in hourly_units(spark.createDataFrame(units, LANDED_FILE_SCHEMA)).collect()] == ["mm0"]
+
+
+def test_first_geocode_result_by_hand(spark):
+    hit = '{"results":[{"id":7,"name":"Rome"}]}'
+    cases = {hit: "found", hit + " x": "error", hit + hit: "error", '{"results":[]}': "not_found", '{"a":1}': "not_found",
+             '{"results":"none"}': "error", '{"error":true}': "error", '{"resu': "error"}
+    rows = [(i, 1, "Rome", body) for i, body in enumerate(cases)]
+    got = geocode_first_result(spark.createDataFrame(rows, "request_id long, load_id long, name string, body string"))
+    assert [r.status for r in got.orderBy("request_id").collect()] == list(cases.values())
