@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratus.llm.bpe import RANK_FILE, encode_documents
 from stratus.llm.exact_dedup import drop_exact_copies
-from stratus.llm.frames import stored
 from stratus.llm.mixing import mix_documents
 from stratus.llm.near_dedup import drop_near_copies
 from stratus.llm.quality_rules import drop_low_quality
-from stratus.sources.tables import read_table
+from stratus.sources.tables import read_table, stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -1,17 +1,14 @@
-"""Helpers shared by the corpus operators: words and stored intermediates."""
+"""Helpers shared by the corpus operators: texts, lower case and words."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stratus.sources.tables import scratch_dir
-
 # Words are runs of anything but ASCII white space: space and \t \n \v \f \r.
 BLANKS = " \t\n\x0b\x0c\r"
 BLANK_RUN = r"[ \t-\r]+"
 
-
 # Any character that lower() changes, other than A-Z.
 OTHER_UPPER = r"[[\p{IsUppercase}\p{Lt}]&&[^A-Z]]"
 
@@ -31,14 +28,3 @@ def words_of(text: Column) -> Column:
     """The words of a text in order; a NULL or blank text has none."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, BLANK_RUN))
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write an intermediate result to the cluster's shared checkpoint folder and read it back.
-
-    Later steps then start from files that any executor can read, not from a lineage that
-    a lost executor would make them repeat; their size is also known to the planner.
-    """
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,8 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.frames import BLANKS, stored
-from stratus.sources.tables import read_table
+from stratus.llm.frames import BLANKS
+from stratus.sources.tables import read_table, stored
 
 # Each source is cut into this many blocks; a pass over a source is a permutation of them.
 BLOCKS = 64

@@ -18,11 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.frames import stored
 from stratus.llm.shingles import in_slices, shingle_sets
 from stratus.operators.components import connected_components
 from stratus.operators.groups import each_salt, salt_bits, salt_of, with_group_values
-from stratus.sources.tables import read_table
+from stratus.sources.tables import read_table, stored
 
 # With 48 bands of 6 registers, a pair at similarity 0.8 shares no band in 5 of ten million
 # cases, one at 0.5 shares one in half of them.

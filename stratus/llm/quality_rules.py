@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.frames import BLANKS, stored, words_of
-from stratus.sources.tables import read_table
+from stratus.llm.frames import BLANKS, words_of
+from stratus.sources.tables import read_table, stored
 
 SYMBOLS = "[#*$%&|<>]"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -10,8 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.frames import stored
-from stratus.sources.tables import read_table
+from stratus.sources.tables import read_table, stored
 
 NUMBERED = "id long, size long, text_crc32 long, key binary, part int, nth long, before long"
 

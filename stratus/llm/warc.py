@@ -18,9 +18,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.frames import stored
 from stratus.operators.groups import with_group_values
-from stratus.sources.tables import read_table, scratch_dir
+from stratus.sources.tables import read_table, scratch_dir, stored
 
 CHUNK = 1 << 20
 # Archives of about this size suit one task each; a larger partition starts another file.
