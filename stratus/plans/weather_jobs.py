@@ -17,7 +17,7 @@ from stratus.operators.cities import dim_by_slug
 from stratus.operators.profile import profile_describe
 from stratus.sources.documents import parse_weather_documents
 from stratus.sources.documents import weather_quarantine as quarantine_of
-from stratus.sources.tables import drop_copies, read_table
+from stratus.sources.tables import drop_copies, read_table, stored
 
 RUN_DATE = "2027-01-05"
 
@@ -159,7 +159,8 @@ def gold_weather_describe(spark: SparkSession, root: str, as_of: str = RUN_DATE)
 
 def city_month_temperature_anomaly(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> DataFrame:
     """Each city-month's mean temperature against its pooled calendar-month normal."""
-    daily = windowed_silver(spark, root, as_of)
+    # Both sides of the comparison read the stored days; documents are parsed once.
+    daily = stored(windowed_silver(spark, root, as_of), "silver")
     return A.temperature_anomaly(W.weather_monthly_by_year(daily), W.weather_seasonal(daily))
 
 
@@ -175,7 +176,7 @@ def sunniest_cities_by_month(spark: SparkSession, root: str, as_of: str = RUN_DA
 
 def year_over_year_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Mean temperature per city, year and month against the same month a year earlier."""
-    return A.year_over_year(silver(spark, root))
+    return A.year_over_year(stored(silver(spark, root), "silver"))
 
 
 def heat_days_monthly(spark: SparkSession, root: str) -> DataFrame:

@@ -129,3 +129,22 @@ def test_upsert_is_idempotent(spark):
     twice = upsert_daily(once, new_days)
     assert sorted(once.collect()) == sorted(twice.collect())
     assert sorted(once.drop("batch", "load_id").collect()) == sorted(W.silver_daily(docs).collect())
+
+
+def test_exact_quartiles_by_rank(spark):
+    """Against sorted values, for column sizes on both sides of the approximation's reach."""
+    import random
+
+    from stratus.operators.profile import exact_quartiles
+
+    draw = random.Random(4)
+    columns = {f"c{n}": [float(draw.choice((draw.randrange(5), draw.randrange(10**6)))) for _ in range(n)] for n in (1, 2, 3, 4, 7, 50, 1001, 30_000)}
+    rows = [(c, v) for c, values in columns.items() for v in values] + [("c1", None), ("none", None)]
+    got = {r.column_name: r.q for r in exact_quartiles(spark.createDataFrame(rows, "column_name string, value double")).collect()}
+    assert set(got) == set(columns)
+    for c, values in columns.items():
+        values.sort()
+        for p, q in zip((0.25, 0.5, 0.75), got[c]):
+            at = p * (len(values) - 1)
+            low, high = values[int(at)], values[-int(-at // 1)]
+            assert abs(q - (low + (high - low) * (at % 1))) < 1e-6, (c, p)
