@@ -34,9 +34,10 @@ def latest_valid_search(docs: DataFrame) -> DataFrame:
     return valid.groupBy("city").agg(pick.alias("d")).select("city", "d.*")
 
 
-def flatten_features(searches: DataFrame) -> DataFrame:
+def flatten_features(searches: DataFrame, *carry: str) -> DataFrame:
     """One silver row per GeoJSON feature; an empty list gives no rows.
 
+    `carry` names columns to keep in front; `position` is the feature's place in its list.
     id = properties.xid, feature = the feature's type, lat = coordinates[1] and
     lon = coordinates[0]; an empty or absent name becomes NULL; rate is an integer.
     """
@@ -44,7 +45,9 @@ def flatten_features(searches: DataFrame) -> DataFrame:
     p = f["properties"]
     coords = f["geometry"]["coordinates"]
     name = p["name"]
-    return searches.select("city", F.explode("features").alias("f")).select(
+    kept = [c for c in carry if c != "position"]
+    return searches.select(*kept, "city", F.posexplode("features").alias("position", "f")).select(
+        *carry,
         p["xid"].alias("id"),
         "city",
         F.when(name != "", name).alias("name"),
@@ -57,6 +60,36 @@ def flatten_features(searches: DataFrame) -> DataFrame:
     )
 
 
+def load_changes(searches: DataFrame) -> DataFrame:
+    """Places that differ between each search of a file and the one before it.
+
+    `searches` are valid ones, each landed row once. A place is 'added', 'removed' or
+    'changed' (name, rate, kinds or coordinates; distance is ignored). Every place is sent
+    to its own search and to the next one, where a single aggregation lays both side by side.
+    """
+    in_order = Window.partitionBy("file_key").orderBy("landed_at", "load_id")
+    loads = searches.select("file_key", "load_id", "landed_at").select(
+        "file_key", "load_id", F.lag("load_id").over(in_order).alias("previous_load_id"), F.lead("load_id").over(in_order).alias("next_load_id")
+    )
+    compared = F.struct("name", "rate", "kinds", "lat", "lon")
+    places = flatten_features(searches, "file_key", "load_id", "position").where(F.col("id").isNotNull())
+    places = places.groupBy("file_key", "load_id", "id").agg(F.min_by(F.struct("city", compared.alias("v")), "position").alias("p"))
+    known = places.join(loads, ["file_key", "load_id"])
+    later = known.where(F.col("previous_load_id").isNotNull()).select(
+        "file_key", "load_id", "id", "previous_load_id", F.col("p").alias("new"), F.lit(None).cast(known.schema["p"].dataType).alias("old")
+    )
+    earlier = known.where(F.col("next_load_id").isNotNull()).select(
+        "file_key", F.col("next_load_id").alias("load_id"), "id", F.col("load_id").alias("previous_load_id"),
+        F.lit(None).cast(known.schema["p"].dataType).alias("new"), F.col("p").alias("old"),
+    )
+    both = later.unionByName(earlier).groupBy("file_key", "load_id", "id", "previous_load_id").agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~F.col("new.v").eqNullSafe(F.col("old.v")), "changed")
+    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "file_key", "load_id", "id", "previous_load_id", F.coalesce("new.city", "old.city").alias("city"), "change",
+        F.col("old.v.rate").alias("old_rate"), F.col("new.v.rate").alias("new_rate"),
+    )
+
+
 def activities_silver(docs: DataFrame) -> DataFrame:
     """Silver activities from parsed POI documents: each city's latest valid search."""
     return flatten_features(latest_valid_search(docs))

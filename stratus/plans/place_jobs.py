@@ -15,7 +15,7 @@ from stratus.operators.joins import enrich_with_city, places_within, pois_within
 from stratus.operators.profile import key_uniqueness, poi_document_summary as summary_of, ranked_value_counts
 from stratus.plans.weather_jobs import RUN_DATE, fact_weather_l3y_avg
 from stratus.sources.documents import parse_poi_documents, poi_quarantine as quarantine_of
-from stratus.sources.tables import read_table
+from stratus.sources.tables import drop_copies, read_table
 
 
 def poi_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -89,6 +89,12 @@ def poi_load_history(spark: SparkSession, root: str) -> DataFrame:
     return audit.poi_load_history(poi_documents(spark, root))
 
 
+def poi_load_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Places that appeared, vanished or changed between successive searches of a city."""
+    docs = parse_poi_documents(drop_copies(read_table(spark, root, "poi_files")))
+    return P.load_changes(docs.where(F.col("reason").isNull()))
+
+
 def category_share_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Each category's share of a city's category counts."""
     counts = fact_activity_counts(spark, root)

@@ -874,7 +874,58 @@ SELECT *, 'backfill_' || start_date || '_to_' || end_date AS batch,
 FROM gaps
 """
 
+POI_LOAD_CHANGES = f"""
+WITH loads AS (
+  SELECT file_key, load_id, city, body, lag(load_id) OVER w AS previous_load_id
+  FROM ({_POI_FILES_CHECKED}) WHERE reason IS NULL WINDOW w AS (PARTITION BY file_key ORDER BY landed_at, load_id)
+), feats AS (
+  SELECT file_key, load_id, unnest(CAST(json_extract(body, '$.features') AS JSON[])) AS f,
+    generate_subscripts(CAST(json_extract(body, '$.features') AS JSON[]), 1) AS k
+  FROM loads
+), places AS (
+  SELECT file_key, load_id, json_extract_string(f, '$.properties.xid') AS id,
+    TRY_CAST(json_extract_string(f, '$.properties.rate') AS INTEGER) AS rate,
+    [nullif(json_extract_string(f, '$.properties.name'), ''), json_extract_string(f, '$.properties.rate'),
+     json_extract_string(f, '$.properties.kinds'), json_extract_string(f, '$.geometry.coordinates')] AS v
+  FROM feats WHERE json_extract_string(f, '$.properties.xid') IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY file_key, load_id, json_extract_string(f, '$.properties.xid') ORDER BY k) = 1
+), pairs AS (
+  SELECT file_key, load_id, previous_load_id, city FROM loads WHERE previous_load_id IS NOT NULL
+), later AS (SELECT p.*, id, rate, v FROM pairs p JOIN places USING (file_key, load_id)
+), earlier AS (SELECT p.*, id, rate, v FROM pairs p JOIN places o ON o.file_key = p.file_key AND o.load_id = p.previous_load_id)
+SELECT file_key, load_id, id, previous_load_id, coalesce(n.city, o.city) AS city,
+  CASE WHEN o.v IS NULL THEN 'added' WHEN n.v IS NULL THEN 'removed' ELSE 'changed' END AS change, o.rate AS old_rate, n.rate AS new_rate
+FROM later n FULL JOIN earlier o USING (file_key, load_id, id, previous_load_id)
+WHERE n.v IS DISTINCT FROM o.v
+"""
+
+
+def _gold_check(name: str, table: str, key: str) -> str:
+    return f"""
+SELECT '{name}' AS table_name, count(*) AS row_count,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT {key} FROM ({table}))) AS duplicate_rows,
+  count(*) FILTER (WHERE city IS NULL OR city NOT IN (SELECT {slug('city')} FROM ({_TOP50}))) AS orphan_rows,
+  (SELECT count(DISTINCT {slug('city')}) FROM ({_TOP50})) - count(DISTINCT city)
+    FILTER (WHERE city IN (SELECT {slug('city')} FROM ({_TOP50}))) AS missing_cities
+FROM ({table})
+"""
+
+
+GOLD_STAR_SCHEMA_CHECK = " UNION ALL ".join(
+    _gold_check(name, table, key)
+    for name, table, key in (
+        ("dim_city", f"SELECT {slug('city')} AS city FROM ({_TOP50})", "city"),
+        ("fact_weather_monthly_by_year", FACT_WEATHER_MONTHLY_BY_YEAR, "city, month_year"),
+        ("fact_weather_l3y_avg", FACT_WEATHER_L3Y_AVG, "city, month"),
+        ("fact_city_attractions", FACT_CITY_ATTRACTIONS, "city, name"),
+        ("fact_city_activities_by_category", FACT_CITY_ACTIVITIES_BY_CATEGORY, "city, name, kind"),
+        ("fact_activity_counts", FACT_ACTIVITY_COUNTS, "city, kind"),
+    )
+)
+
 BY_QUERY |= {
+    "poi_load_changes": POI_LOAD_CHANGES,
+    "gold_star_schema_check": GOLD_STAR_SCHEMA_CHECK,
     "weather_request_locations": WEATHER_REQUEST_LOCATIONS,
     "weather_repair_requests": WEATHER_REPAIR_REQUESTS,
 }

@@ -6,10 +6,13 @@ per-file rollups are not recomputed for each fact.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.functions.columns import city_slug
 from stratus.operators import places as P
 from stratus.operators import weather as W
 from stratus.operators.cities import project_dim_city, top_cities
@@ -91,6 +94,48 @@ def publish_gold_tables(spark: SparkSession, root: str, dest: str | None = None,
     return _report(spark, {name: written[name] for name in GOLD_TABLES})
 
 
+GOLD_KEYS = {
+    "dim_city": ("slug",),
+    "fact_weather_monthly_by_year": ("city", "month_year"),
+    "fact_weather_l3y_avg": ("city", "month"),
+    "fact_city_attractions": ("city", "name"),
+    "fact_city_activities_by_category": ("city", "name", "kind"),
+    "fact_activity_counts": ("city", "kind"),
+}
+
+
+def gold_star_schema_check(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> DataFrame:
+    """Per gold table: rows, rows that repeat a key, rows of unknown cities, cities without rows."""
+    dim = project_dim_city(top_cities(read_table(spark, root, "world_cities"), 50)).withColumn("slug", city_slug("city"))
+    slugs = stored(dim.select("slug"), "slugs")
+    window = stored(W.trailing_window(W.silver_daily(parse_weather_documents(read_table(spark, root, "weather_files"))), as_of), "silver")
+    places = stored(P.attractions(P.activities_silver(parse_poi_documents(read_table(spark, root, "poi_files")))), "attractions")
+    tables = {
+        "dim_city": slugs.withColumn("city", F.col("slug")),
+        "fact_weather_monthly_by_year": W.weather_monthly_by_year(window),
+        "fact_weather_l3y_avg": W.weather_seasonal(window),
+        "fact_city_attractions": places,
+        "fact_city_activities_by_category": P.activities_by_category(places),
+        "fact_activity_counts": P.activity_counts(places),
+    }
+    cities = slugs.distinct().select(F.col("slug").alias("known"))
+    n_cities = cities.count()
+
+    def check(name: str) -> DataFrame:
+        keys = tables[name].groupBy(*sorted({"city", *GOLD_KEYS[name]})).agg(F.count(F.lit(1)).alias("rows"))
+        # The dimension holds 50 cities at most.
+        known = keys.join(F.broadcast(cities), F.col("city") == F.col("known"), "left")
+        rows = F.coalesce(F.sum("rows"), F.lit(0))
+        return known.agg(
+            rows.alias("row_count"),
+            (rows - F.count(F.lit(1))).alias("duplicate_rows"),
+            F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("rows"))), F.lit(0)).alias("orphan_rows"),
+            (F.lit(n_cities) - F.count_distinct("known")).cast("bigint").alias("missing_cities"),
+        ).select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(lambda a, b: a.unionByName(b), map(check, GOLD_KEYS))
+
+
 def incremental_weather_refresh(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Silver daily weather kept current by streaming the landed weather rows."""
     state = state_dir or scratch_dir(spark, "weather-refresh")

@@ -90,6 +90,8 @@ JOBS = {
     "weather_daily_all_loads": weather_jobs.weather_daily_all_loads,
     "weather_request_locations": ingest_jobs.weather_request_locations,
     "weather_repair_requests": ingest_jobs.weather_repair_requests,
+    "poi_load_changes": place_jobs.poi_load_changes,
+    "gold_star_schema_check": runs.gold_star_schema_check,
     "attraction_rating_distribution": place_jobs.attraction_rating_distribution,
 }
 
