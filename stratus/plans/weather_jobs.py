@@ -17,6 +17,7 @@ from stratus.operators.cities import dim_by_slug
 from stratus.operators.profile import profile_describe
 from stratus.sources.documents import parse_weather_documents
 from stratus.sources.documents import weather_quarantine as quarantine_of
+from stratus.sources.files import scan_json_documents
 from stratus.sources.tables import drop_copies, read_table, stored
 
 RUN_DATE = "2027-01-05"
@@ -63,6 +64,18 @@ def weather_daily_all_loads(spark: SparkSession, root: str) -> DataFrame:
     return daily.select("file_key", "load_id", "batch", *W.SILVER_DAILY_COLUMNS[:-1], hours)
 
 
+def silver_from_objects(spark: SparkSession, objects_root: str) -> DataFrame:
+    """Silver daily weather from raw JSON objects, whose city and batch are in their paths.
+
+    Objects that cannot be used are skipped whole. Of several objects with the same day, the
+    greatest batch counts, then the greatest path. `weather_quarantine` of
+    `scan_json_documents` names the skipped ones and why.
+    """
+    docs = parse_weather_documents(scan_json_documents(spark, objects_root))
+    days = W.keep_last_per_day(W.daily_per_file(W.unnest_hourly(docs)), order=("batch", "file_key"))
+    return days.select(*W.SILVER_DAILY_COLUMNS[:-1], seconds_to_hours("daily_sunshine_seconds").alias("daily_sunshine_hours"))
+
+
 def weather_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Landed weather files the silver build skips, with the reason."""
     return quarantine_of(read_table(spark, root, "weather_files"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.functions.columns import batch_from_key, city_from_key, is_json_key
-from stratus.sources.tables import folders_like, path_exists
+from stratus.sources.objects import scan_objects
+from stratus.sources.tables import path_exists
 
 # CSV options that round-trip every value exactly: doubled quotes inside quoted
 # fields, embedded newlines, and leading or trailing spaces kept. Every value is
@@ -45,27 +46,16 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 def scan_json_documents(spark: SparkSession, root: str) -> DataFrame:
     """Landed JSON objects under `root` as (file_key, load_id, landed_at, body) rows.
 
-    Every file below the root is read whole (no listing page limit); the key is the
-    last four segments of the path, 'bronze/<dataset>/<city>/<file>'. load_id is taken from
-    a 'load_id=' folder when present. Keys that do not end in '.json' stay in the result;
-    the parsers quarantine them.
-
-    Spark's file sources skip names that start with '_'. A city folder with such a name (of
-    a display name with a leading space) therefore raises instead of going missing.
-    `land_raw_payloads` stores these cities as 'city=_name' folders, which are read.
+    Every object below the root is read whole, whatever its name; the key is the last four
+    segments of the path, 'bronze/<dataset>/<city>/<file>'. load_id is taken from a
+    'load_id=' folder when present. Keys that do not end in '.json' stay in the result; the
+    parsers quarantine them.
     """
-    skipped = [p for depth in ("", "*/", "*/*/") for p in folders_like(spark, f"{root.rstrip('/')}/{depth}_*") if "=" not in p]
-    if skipped:
-        raise ValueError(f"Spark skips folders whose names start with '_': {sorted(skipped)[:5]}")
-    df = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(root)
-    path = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    rel = F.regexp_extract(decoded, r"(bronze/[^/]+/[^/]+/[^/]+)$", 1)
-    return df.select(
-        rel.alias("file_key"),
-        F.regexp_extract(path, r"load_id=([0-9]+)", 1).try_cast("bigint").alias("load_id"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.col("value").alias("body"),
+    return scan_objects(spark, root).select(
+        F.regexp_extract("path", r"(bronze/[^/]+/[^/]+/[^/]+)$", 1).alias("file_key"),
+        F.regexp_extract("path", r"load_id=([0-9]+)", 1).try_cast("bigint").alias("load_id"),
+        F.col("modified").alias("landed_at"),
+        "body",
     )
 
 

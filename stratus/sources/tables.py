@@ -26,13 +26,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(hadoop_path)
 
 
-def folders_like(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders that match a path pattern, hidden names included."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(hadoop_path)
-    return [status.getPath().toString() for status in found or [] if status.isDirectory()]
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

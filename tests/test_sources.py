@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from stratus.operators import weather as W
 from stratus.operators.joins import geocode_first_result
 from stratus.operators.profile import poi_document_summary, weather_document_summary
+from stratus.plans.weather_jobs import silver_from_objects
 from stratus.sources.documents import hourly_units, parse_poi_documents, parse_weather_documents
 from stratus.sources.files import land_raw_payloads, read_landed, scan_csv, scan_json_documents, write_snapshot
 from stratus.streaming.refresh import LANDED_FILE_SCHEMA
@@ -107,12 +108,16 @@ def test_one_load_may_land_in_several_calls(spark, scratch):
     assert sorted(r.file_key for r in read_landed(spark, f"{scratch}/landed").collect()) == keys
 
 
-def test_folders_that_spark_would_skip_raise(spark, scratch):
-    os.makedirs(f"{scratch}/bronze/weather/_rome")
-    with open(f"{scratch}/bronze/weather/_rome/_rome_2024-01.json", "w") as fh:
-        fh.write("{}")
-    with pytest.raises(ValueError, match="_rome"):
-        scan_json_documents(spark, f"{scratch}/bronze/weather")
+def test_objects_of_any_name_are_read(spark, scratch):
+    """Made-up city folders with names that file listings tend to hide or decode."""
+    names = ["_rome", ".bari", "a b", "100%25", "x+y", "o'neill, \"town\"", "são_paulo"]
+    for name in names:
+        os.makedirs(f"{scratch}/bronze/weather/{name}")
+        with open(f"{scratch}/bronze/weather/{name}/{name}_2024-01.json", "w") as fh:
+            fh.write(weather_doc("2024-01-05", 3.0))
+    assert sorted(r.city for r in silver_from_objects(spark, f"{scratch}/bronze/weather").collect()) == sorted(names)
+    with pytest.raises(FileNotFoundError):
+        scan_json_documents(spark, f"{scratch}/nothing")
 
 
 # Made-up damaged bodies: text after the object, two joined objects, cut text, no object.
