@@ -11,14 +11,14 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote
 
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators.groups import with_group_values
+from stratus.sources.objects import file_system
 from stratus.sources.tables import read_table, scratch_dir, stored
 
 CHUNK = 1 << 20
@@ -31,13 +31,6 @@ RECORDS = (
 )
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    parts = urlsplit(uri)
-    if parts.scheme in ("", "file"):
-        return fs.LocalFileSystem(), unquote(parts.path) if parts.scheme else uri
-    return fs.FileSystem.from_uri(uri)
-
-
 def _sha1(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -75,7 +68,7 @@ def write_warc(pages: DataFrame, path: str) -> DataFrame:
             for row in batch.itertuples(index=False):
                 if out is None:
                     name = f"{path}/{uuid.uuid4().hex}.warc.gz"
-                    system, local = _file_system(name)
+                    system, local = file_system(name)
                     system.create_dir(local.rpartition("/")[0], recursive=True)
                     out, written = system.open_output_stream(local, compression=None), 0
                 written += out.write(_record(row.record_id, row.url, row.payload, row.refers_to))
@@ -189,7 +182,7 @@ def read_warc(archives: DataFrame, keep_payload: bool = True, batch_bytes: int =
         names = [c.split()[0] for c in RECORDS.split(", ")]
         for batch in batches:
             for archive in batch["archive"]:
-                system, local = _file_system(archive)
+                system, local = file_system(archive)
                 with system.open_input_stream(local, compression=None) as stream:
                     rows, held = [], 0
                     for record in read_records(stream, keep_payload):
