@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.functions.columns import split_tags
 from stratus.functions.geo import chord_for_distance, cube_of, haversine_m, neighbour_cubes
 from stratus.operators.components import connected_components
 
@@ -49,3 +50,24 @@ def proximity_clusters(spark: SparkSession, places: DataFrame, link_m: float = 2
     )
     sizes = comps.groupBy("city", "cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, ["city", "cluster_id"]).select("city", "id", "cluster_id", "cluster_size")
+
+
+def landmarks(catalog: DataFrame, link_m: float = 111.0) -> DataFrame:
+    """One record per real landmark, of which the catalogue may hold several map objects.
+
+    Places of the same name (outer spaces and case aside) within `link_m` belong together,
+    over chains of any length; a place without a name stands alone. The record is named by
+    its smallest xid, takes its details from the best rated member, then the smallest xid,
+    and keeps the tags of all.
+    """
+    name = F.lower(F.trim("name"))
+    named = catalog.where(name != "").select(name.alias("city"), F.col("xid").alias("id"), "lat", "lon")
+    linked = connected_components(proximity_links(named, link_m).where("id < nid"), "id", "nid")
+    placed = catalog.join(linked.withColumnRenamed("node", "xid"), "xid", "left").withColumn("landmark_id", F.coalesce("component", "xid"))
+    best = F.min_by(F.struct("name", "lat", "lon", "rate"), F.struct(F.isnull("rate"), -F.col("rate"), "xid"))
+    tags = F.array_distinct(F.flatten(F.collect_list(F.coalesce(split_tags("kinds"), F.array().cast("array<string>")))))
+    return (
+        placed.groupBy("landmark_id")
+        .agg(F.array_sort(F.collect_list("xid")).alias("members"), best.alias("best"), tags.alias("tags"))
+        .select("landmark_id", "members", "best.*", F.array_sort(F.filter("tags", lambda t: t != "")).alias("kinds"))
+    )

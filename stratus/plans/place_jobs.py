@@ -10,7 +10,7 @@ from stratus.operators import audit
 from stratus.operators import places as P
 from stratus.operators.analytics import travel_profile
 from stratus.operators.cities import dim_by_slug, top_cities
-from stratus.operators.clusters import proximity_clusters
+from stratus.operators.clusters import landmarks, proximity_clusters
 from stratus.operators.joins import enrich_with_city, places_within, pois_within_radius as radius_search
 from stratus.operators.profile import key_uniqueness, poi_document_summary as summary_of, ranked_value_counts
 from stratus.plans.weather_jobs import RUN_DATE, fact_weather_l3y_avg
@@ -89,6 +89,11 @@ def poi_load_history(spark: SparkSession, root: str) -> DataFrame:
     return audit.poi_load_history(poi_documents(spark, root))
 
 
+def catalog_landmarks(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue with the separate map objects of one landmark merged into one record."""
+    return landmarks(read_table(spark, root, "poi_catalog"))
+
+
 def poi_load_changes(spark: SparkSession, root: str) -> DataFrame:
     """Places that appeared, vanished or changed between successive searches of a city."""
     docs = parse_poi_documents(drop_copies(read_table(spark, root, "poi_files")))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratus.functions.columns import TOP_LEVEL_KINDS
+from stratus.operators.clusters import landmarks
 from stratus.plans import place_jobs, weather_jobs
 from tests.conftest import data_dir
 from tests.test_joins_props import hav
@@ -72,3 +73,36 @@ def test_clusters_match_union_find(spark):
         for m in members:
             want[m] = (smallest, len(members))
     assert got == want
+
+
+def test_landmarks_match_union_find(spark):
+    """All pairs of one name, checked one by one."""
+    root = str(data_dir() / "odd")
+    places = spark.read.parquet(f"{root}/poi_catalog.parquet").dropDuplicates(["xid"]).orderBy("xid").limit(4000)
+    rows = places.collect()
+    parent, by_name = {r.xid: r.xid for r in rows}, {}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for r in rows:
+        if r.name and r.name.strip(" "):
+            by_name.setdefault(r.name.strip(" ").lower(), []).append(r)
+    for same in by_name.values():
+        for k, a in enumerate(same):
+            for b in same[:k]:
+                h = math.sin(math.radians(a.lat - b.lat) / 2) ** 2 + math.cos(math.radians(a.lat)) * math.cos(math.radians(b.lat)) * math.sin(math.radians(a.lon - b.lon) / 2) ** 2
+                if 2 * 6_371_008.8 * math.asin(math.sqrt(h)) <= 111:
+                    low, high = sorted((find(a.xid), find(b.xid)))
+                    parent[high] = low
+    want = {}
+    for r in rows:
+        want.setdefault(find(r.xid), []).append(r)
+    got = {r.landmark_id: r for r in landmarks(places).collect()}
+    assert set(got) == set(want) and any(len(m) > 1 for m in want.values())
+    for key, members in want.items():
+        best = min(members, key=lambda r: (r.rate is None, -(r.rate or 0), r.xid))
+        tags = {t.strip(" ") for r in members for t in (r.kinds or "").split(",")} - {""}
+        assert (got[key].members, got[key].name, got[key].rate, got[key].kinds) == (sorted(r.xid for r in members), best.name, best.rate, sorted(tags))
