@@ -82,7 +82,8 @@ def load_changes(searches: DataFrame) -> DataFrame:
         "file_key", F.col("next_load_id").alias("load_id"), "id", F.col("load_id").alias("previous_load_id"),
         F.lit(None).cast(known.schema["p"].dataType).alias("new"), F.col("p").alias("old"),
     )
-    both = later.unionByName(earlier).groupBy("file_key", "load_id", "id", "previous_load_id").agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    sides = later.unionByName(earlier).groupBy("file_key", "load_id", "id", "previous_load_id")
+    both = sides.agg(F.max("new").alias("new"), F.max("old").alias("old"))
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~F.col("new.v").eqNullSafe(F.col("old.v")), "changed")
     return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
         "file_key", "load_id", "id", "previous_load_id", F.coalesce("new.city", "old.city").alias("city"), "change",

@@ -160,7 +160,10 @@ def weather_repair_requests(spark: SparkSession, root: str, start: str = BACKFIL
     gaps = gaps.select("city_id", "slug", F.date_add("before", 1).alias("start_date"), F.date_sub("date", 1).alias("end_date"))
     batch = F.format_string("backfill_%s_to_%s", F.col("start_date").cast("string"), F.col("end_date").cast("string"))
     return gaps.select(
-        "*", (F.datediff("end_date", "start_date") + 1).alias("days"), batch.alias("batch"), bronze_key("weather", F.col("slug"), batch).alias("file_key")
+        "*",
+        (F.datediff("end_date", "start_date") + 1).alias("days"),
+        batch.alias("batch"),
+        bronze_key("weather", F.col("slug"), batch).alias("file_key"),
     )
 
 

@@ -71,4 +71,5 @@ def scan_objects(spark: SparkSession, root: str) -> DataFrame:
     width = spark.sparkContext.defaultParallelism
     listed = spark.createDataFrame(entries, "path string, is_folder boolean").repartition(width)
     paths = listed.mapInPandas(find, "path string, modified timestamp_ntz")
-    return paths.repartition(max(width, int(spark.conf.get("spark.sql.shuffle.partitions")))).mapInPandas(read, "path string, modified timestamp_ntz, body string")
+    spread = paths.repartition(max(width, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return spread.mapInPandas(read, "path string, modified timestamp_ntz, body string")
