@@ -83,7 +83,11 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
             segment(F.lit(template.turn_end), F.lit(False)),
         )
 
-    made = grouped.select("conv_id", _order_is_valid(F.col("turns"), template).alias("valid_order"), F.flatten(F.transform("turns", parts)).alias("segments"))
+    made = grouped.select(
+        "conv_id",
+        _order_is_valid(F.col("turns"), template).alias("valid_order"),
+        F.flatten(F.transform("turns", parts)).alias("segments"),
+    )
     return made.withColumn("formatted", F.array_join(F.transform("segments", lambda s: s["text"]), ""))
 
 
@@ -92,7 +96,10 @@ def read_turns(formatted: Column, template: ChatTemplate | None = None) -> Colum
     template = template or ChatTemplate()
     start, middle, end = map(re.escape, template.markers)
     pattern = F.lit(f"(?s){start}(.*?){middle}(.*?){end}")
-    pairs = F.arrays_zip(F.regexp_extract_all(formatted, pattern, F.lit(1)).alias("role"), F.regexp_extract_all(formatted, pattern, F.lit(2)).alias("text"))
+    pairs = F.arrays_zip(
+        F.regexp_extract_all(formatted, pattern, F.lit(1)).alias("role"),
+        F.regexp_extract_all(formatted, pattern, F.lit(2)).alias("text"),
+    )
     return F.transform(pairs, lambda t: F.struct(unescape(t["role"], template).alias("role"), unescape(t["text"], template).alias("text")))
 
 
@@ -109,7 +116,13 @@ def conversation_digests(turns: DataFrame, template: ChatTemplate | None = None)
     loss_chars and loss_sha256 (the text under the loss), formatted_chars, valid_order.
     """
     made = format_conversations(turns, template)
-    read = made.select("conv_id", "valid_order", F.length("formatted").cast("long").alias("formatted_chars"), read_turns(F.col("formatted"), template).alias("turns"), loss_text(F.col("segments"), template).alias("loss"))
+    read = made.select(
+        "conv_id",
+        "valid_order",
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        read_turns(F.col("formatted"), template).alias("turns"),
+        loss_text(F.col("segments"), template).alias("loss"),
+    )
     return read.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

@@ -32,7 +32,14 @@ class WindowNetwork:
     digit follows from hidden, the second from hidden and the first digit.
     """
 
-    SHAPES = {"words": (CLASSES + 1, WIDTH), "gates": (2 * WINDOW, WIDTH), "first": (WIDTH, DIGITS), "second": (WIDTH, DIGITS), "base": (1, DIGITS), "after": (DIGITS, DIGITS)}
+    SHAPES = {
+        "words": (CLASSES + 1, WIDTH),
+        "gates": (2 * WINDOW, WIDTH),
+        "first": (WIDTH, DIGITS),
+        "second": (WIDTH, DIGITS),
+        "base": (1, DIGITS),
+        "after": (DIGITS, DIGITS),
+    }
 
     def __init__(self, flat: np.ndarray):
         self.flat, at = flat, 0

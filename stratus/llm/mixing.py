@@ -32,7 +32,9 @@ def solve_exponent(sources: DataFrame, target_entropy: float | None = None, max_
     """
     if (target_entropy is None) == (max_repetition is None):
         raise ValueError("give either target_entropy or max_repetition")
-    size = sources.agg(F.sum("tokens").alias("all"), F.min("tokens").alias("least"), F.max("tokens").alias("most"), F.count(F.lit(1)).alias("n")).first()
+    size = sources.agg(
+        F.sum("tokens").alias("all"), F.min("tokens").alias("least"), F.max("tokens").alias("most"), F.count(F.lit(1)).alias("n")
+    ).first()
     if not size.n or size.least == size.most:
         return 1.0
     share = F.col("tokens") / F.lit(size["all"])

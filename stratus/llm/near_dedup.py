@@ -210,7 +210,8 @@ def similar_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     # Two members have been compared already. More are settled once they are in one group.
     grouped = shared.where("members > 2").join(connected_components(near_centre), "node", "left")
     grouped = stored(grouped.select("bucket", "node", F.coalesce("component", "node").alias("group")), "grouped")
-    unsettled = with_group_values(grouped, ["bucket"], "node", F.col("low") != F.col("high"), low=F.min("group"), high=F.max("group"), members=F.count(F.lit(1)))
+    ends = {"low": F.min("group"), "high": F.max("group"), "members": F.count(F.lit(1))}
+    unsettled = with_group_values(grouped, ["bucket"], "node", F.col("low") != F.col("high"), **ends)
     blocks = F.ceil(F.col("members") / BLOCK)
     mine = F.pmod(F.xxhash64("node"), blocks)
     meetings = unsettled.select("bucket", "node", "group", mine.alias("mine"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))

@@ -110,8 +110,9 @@ def apply_host_rules(judged: DataFrame, host_col: str = "host", max_failure_rate
 def judge_documents(docs: DataFrame, host_col: str = "source", *carry: str) -> DataFrame:
     """Rule counts, base_failed and kept for every document, with the columns `carry`."""
     counted = rule_counts(docs).withColumn("base_failed", fails_base_rules())
-    judged = stored(counted.select(*[F.col(f"row.`{c}`").alias(c) for c in carry], *COUNTS, "base_failed", F.col(f"row.`{host_col}`").alias("host")), "judged")
-    return apply_host_rules(judged)
+    from_row = {**{c: c for c in carry}, "host": host_col}
+    columns = [F.col(f"row.`{c}`").alias(name) for name, c in from_row.items()]
+    return apply_host_rules(stored(counted.select(*columns, *COUNTS, "base_failed"), "judged"))
 
 
 def drop_low_quality(docs: DataFrame, host_col: str = "source") -> DataFrame:

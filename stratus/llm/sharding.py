@@ -51,7 +51,12 @@ def ordered_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         row_no, start = row_no + part["rows"], start + part["bytes"]
     by_part = docs.sparkSession.createDataFrame(offsets, "part int, rows_before long, bytes_before long")
     return numbered.join(F.broadcast(by_part), "part").select(
-        "id", "size", "text_crc32", "key", (F.col("rows_before") + F.col("nth")).alias("row_no"), (F.col("bytes_before") + F.col("before")).alias("start")
+        "id",
+        "size",
+        "text_crc32",
+        "key",
+        (F.col("rows_before") + F.col("nth")).alias("row_no"),
+        (F.col("bytes_before") + F.col("before")).alias("start"),
     )
 
 
@@ -75,7 +80,8 @@ class Boundaries:
             inside = F.col("start").between(first, last)
             cell = F.when(inside, F.lit(k * self.fan_out) + F.floor((F.col("start") - first) / width)).otherwise(cell)
         cells = self.starts.select("start", cell.alias("cell")).where("cell IS NOT NULL").groupBy("cell")
-        return [(r.first, r.last, r.n) for r in cells.agg(F.min("start").alias("first"), F.max("start").alias("last"), F.count(F.lit(1)).alias("n")).collect()]
+        runs = cells.agg(F.min("start").alias("first"), F.max("start").alias("last"), F.count(F.lit(1)).alias("n"))
+        return [(r["first"], r["last"], r["n"]) for r in runs.collect()]
 
     def at_most(self, x: int) -> int:
         """The largest boundary that is no greater than x (0 <= x)."""
