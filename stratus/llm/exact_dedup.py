@@ -11,7 +11,7 @@ from stratus.sources.tables import read_table
 
 
 def _group_table(rows: DataFrame) -> DataFrame:
-    """Per (digest, salt): the largest id and the size of the text's whole group.
+    """Per text: its digest, largest id, group size and the salts of its rows.
 
     `rows` has id, text, digest and salt. Equal texts are combined three times: within
     each task before the shuffle, within a salted share of their digest, and across the
@@ -19,10 +19,11 @@ def _group_table(rows: DataFrame) -> DataFrame:
     and no task receives more than one row per share or map task for one text.
     """
     shares = rows.groupBy("digest", "salt", "text").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    groups = shares.groupBy("digest", "text").agg(
-        F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"), salt_bits("salt").alias("salts")
+    return (
+        shares.groupBy("digest", "text")
+        .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"), salt_bits("salt").alias("salts"))
+        .drop("text")
     )
-    return groups.select("digest", "keep_id", "group_size", each_salt("salts").alias("salt"))
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str, normalize, *carry: Column) -> DataFrame:
@@ -40,7 +41,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Rows that repeat an id and its text get the same answer. An empty table gives no rows.
     """
     keyed = _keyed(docs, id_col, text_col, normalize)
-    found = keyed.select("id", "digest", "salt").join(_group_table(keyed), ["digest", "salt"])
+    groups = _group_table(keyed).select("digest", "keep_id", "group_size", each_salt("salts").alias("salt"))
+    found = keyed.select("id", "digest", "salt").join(groups, ["digest", "salt"])
     return found.select(
         F.col("id").alias(id_col),
         "keep_id",
@@ -56,15 +58,12 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     The row with the largest id stays. Where several rows carry that id, or no row has
     one, a single row of them stays. Extra columns may have any name.
     """
-    keyed = _keyed(docs, id_col, text_col, normalize, F.struct("*").alias("row"))
-    winners = (
-        keyed.select("id", "digest", "salt", "row")
-        .join(_group_table(_keyed(docs, id_col, text_col, normalize)), ["digest", "salt"])
-        .where(F.col("id").eqNullSafe(F.col("keep_id")))
-    )
-    # Winners of one text share an id and so a salt: this window needs no further shuffle.
-    first = F.row_number().over(Window.partitionBy("digest", "salt").orderBy(F.xxhash64("row")))
-    return winners.withColumn("nth", first).where("nth = 1").select("row.*")
+    hashed = lambda name: F.xxhash64(name).alias("id_hash")
+    winners = _group_table(_keyed(docs, id_col, text_col, normalize)).select("digest", hashed("keep_id"))
+    rows = _keyed(docs, id_col, text_col, normalize, F.struct("*").alias("row")).select("digest", hashed("id"), "row")
+    # Rows of one text and id lie together after the join, so this needs no further shuffle.
+    first = F.row_number().over(Window.partitionBy("digest", "id_hash").orderBy(F.xxhash64("row")))
+    return rows.join(winners, ["digest", "id_hash"]).withColumn("nth", first).where("nth = 1").select("row.*")
 
 
 def corpus_exact_copies(spark: SparkSession, root: str) -> DataFrame:
