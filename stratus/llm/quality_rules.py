@@ -53,14 +53,16 @@ def rule_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     # Only a text with equal windows pays for sorting them.
     has_repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     placed = hashed.withColumn("placed", F.when(has_repeats, F.expr(PLACED_WINDOWS)))
-    return placed.select(
-        "row",
+    counts = F.struct(
         "n_words",
         "word_chars",
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.expr(COVERED_WORDS), F.lit(0)).cast("long").alias("n_repeat_words"),
     )
+    # As a generator's output, the counts are final: a later filter on them is not moved
+    # below, where it would split the text again for every word.
+    return placed.select("row", F.inline(F.array(counts)))
 
 
 def fails_base_rules(min_words: int = 50, max_repeat_percent: int = 50) -> Column:
@@ -93,16 +95,18 @@ def host_failure_rates(judged: DataFrame, host_col: str = "host") -> DataFrame:
     return hosts.withColumn("failure_rate", shrunk)
 
 
-def apply_host_rules(judged: DataFrame, host_col: str = "host", max_failure_rate: float = 0.5) -> DataFrame:
+def rejected_hosts(judged: DataFrame, host_col: str = "host", max_failure_rate: float = 0.5) -> DataFrame:
+    """The hosts that are mostly junk, as a stored table."""
+    rates = host_failure_rates(judged, host_col).where(F.col("failure_rate") > max_failure_rate)
+    return stored(rates.select(host_col, F.lit(True).alias("host_rejected")), "rejected-hosts")
+
+
+def apply_host_rules(judged: DataFrame, rejected: DataFrame, host_col: str = "host") -> DataFrame:
     """Add `kept`: the text passes the base rules and its host is not mostly junk.
 
     Only rejected hosts are joined back. They come from a stored table, so Spark knows
     their size: it broadcasts a small list and otherwise shuffles, splitting hot hosts.
     """
-    rejected = stored(
-        host_failure_rates(judged, host_col).where(F.col("failure_rate") > max_failure_rate).select(host_col, F.lit(True).alias("host_rejected")),
-        "rejected-hosts",
-    )
     joined = judged.join(rejected, host_col, "left")
     return joined.withColumn("kept", ~F.col("base_failed") & F.col("host_rejected").isNull()).drop("host_rejected")
 
@@ -112,13 +116,18 @@ def judge_documents(docs: DataFrame, host_col: str = "source", *carry: str) -> D
     counted = rule_counts(docs).withColumn("base_failed", fails_base_rules())
     from_row = {**{c: c for c in carry}, "host": host_col}
     columns = [F.col(f"row.`{c}`").alias(name) for name, c in from_row.items()]
-    return apply_host_rules(stored(counted.select(*columns, *COUNTS, "base_failed"), "judged"))
+    judged = stored(counted.select(*columns, *COUNTS, "base_failed"), "judged")
+    return apply_host_rules(judged, rejected_hosts(judged))
 
 
 def drop_low_quality(docs: DataFrame, host_col: str = "source") -> DataFrame:
-    """The documents that pass the base rules and come from no rejected host, columns unchanged."""
+    """The documents that pass the base rules and come from no rejected host, columns unchanged.
+
+    Texts are counted twice, once for the hosts and once for themselves, which is cheaper
+    than to store the whole corpus in between.
+    """
     counted = rule_counts(docs).select("row", fails_base_rules().alias("base_failed"), F.col(f"row.`{host_col}`").alias("host"))
-    return apply_host_rules(stored(counted, "judged")).where("kept").select("row.*")
+    return apply_host_rules(counted, rejected_hosts(counted)).where("kept").select("row.*")
 
 
 def corpus_quality(spark: SparkSession, root: str) -> DataFrame:
