@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.models import train_by_partition, with_scores
-from stratus.llm.shingles import word_hashes
-from stratus.sources.tables import read_table
+from stratus.llm.models import mean_model, weighted, with_scores
+from stratus.llm.shingles import in_slices, word_hashes
+from stratus.sources.tables import read_table, stored
 
 # Words hash into DIGITS * DIGITS classes. A class is predicted digit by digit, which takes
-# two small softmaxes in place of one over all classes.
+# two small softmaxes in place of one over all classes. The word within its class follows from
+# the counts of all words.
 DIGITS = 64
 CLASSES = DIGITS * DIGITS
+# A word's class is what its 64-bit hash has above these bits.
+CLASS_SHIFT = 52
+# Words counted at a time in a task.
+COUNTED = 1 << 22
+# At most so many of the most frequent words are looked up in memory; all others are joined.
+FREQUENT = 1 << 18
+# The lookup starts from the bits of a hash above these.
+SLOT_SHIFT = 44
 # Words seen on each side, and the size of a word's vector.
 WINDOW = 3
 WIDTH = 16
@@ -54,26 +65,29 @@ class WindowNetwork:
         return flat
 
     @staticmethod
-    def _log_softmax(x: np.ndarray) -> np.ndarray:
+    def _softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log-probability of each row's chosen column; all columns' shares, and their sum by row."""
         x -= x.max(axis=1, keepdims=True)
-        return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+        picked = x[np.arange(len(x)), chosen]
+        shares = np.exp(x, out=x)
+        total = shares @ np.ones(x.shape[1], x.dtype)
+        return picked - np.log(total), shares, total[:, None]
 
     def predict(self, ids: np.ndarray, real: np.ndarray):
-        """Log-probabilities of the words at `real`; `ids` has WINDOW more on either side."""
+        """Log-probabilities of the classes at `real`; `ids` has WINDOW more on either side."""
         vectors, n = self.words[ids], len(ids) - 2 * WINDOW
         places = [k for k in range(2 * WINDOW + 1) if k != WINDOW]
         hidden = np.tanh(sum(vectors[k : k + n] * gate for k, gate in zip(places, self.gates)))[real]
         high, low = np.divmod(ids[WINDOW : WINDOW + n][real], DIGITS)
-        first = self._log_softmax(hidden @ self.first + self.base)
-        second = self._log_softmax(hidden @ self.second + self.after[high])
-        at = np.arange(len(high))
-        return first[at, high] + second[at, low], (vectors, places, hidden, high, low, first, second)
+        log_first, *first = self._softmax(hidden @ self.first + self.base, high)
+        log_second, *second = self._softmax(hidden @ self.second + self.after[high], low)
+        return log_first + log_second, (vectors, places, hidden, high, low, first, second)
 
     def gradient(self, ids: np.ndarray, real: np.ndarray) -> np.ndarray:
         """Mean gradient of the negative log-probability, laid out like `flat`."""
         _, (vectors, places, hidden, high, low, first, second) = self.predict(ids, real)
         made, at, n = WindowNetwork(np.zeros_like(self.flat)), np.arange(len(high)), len(ids) - 2 * WINDOW
-        d_first, d_second = np.exp(first), np.exp(second)
+        d_first, d_second = np.divide(*first), np.divide(*second)
         d_first[at, high] -= 1
         d_second[at, low] -= 1
         made.first[:], made.second[:], made.base[:] = hidden.T @ d_first, hidden.T @ d_second, d_first.sum(axis=0)
@@ -91,16 +105,53 @@ class WindowNetwork:
         return made.flat / max(len(at), 1)
 
 
-def _windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+class LanguageModel(NamedTuple):
+    """The network's parameters, and how often the corpus has each word (word, n)."""
+
+    parameters: np.ndarray
+    words: DataFrame
+
+
+class WordLookup:
+    """Log-counts of the most frequent words, and the log-size of every class."""
+
+    def __init__(self, words: DataFrame):
+        # Counts in steps of an eighth of a power of two: few groups, however large the corpus.
+        step = F.floor(8 * F.log2("n"))
+        steps = words.groupBy(step.alias("step")).count().toPandas().sort_values("step", ascending=False)
+        fitting = steps["step"][steps["count"].cumsum() <= FREQUENT]
+        frequent = words.where(step >= F.lit(float(fitting.min()) if len(fitting) else math.inf)).toArrow()
+        hashes = frequent["word"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        # The last entry ends every search.
+        self.hashes = np.append(hashes[order], np.uint64(2**64 - 1))
+        self.log_counts = np.append(np.log(frequent["n"].to_numpy()[order]), 0.0)
+        slots = np.arange(1 << (64 - SLOT_SHIFT), dtype=np.uint64) << np.uint64(SLOT_SHIFT)
+        self.starts = np.searchsorted(self.hashes, slots)
+        sizes = words.groupBy(F.shiftrightunsigned("word", CLASS_SHIFT).alias("class")).agg(F.sum("n").alias("n")).toPandas()
+        # One more than was counted: the share of words that the corpus lacks.
+        self.log_sizes = np.zeros(CLASSES)
+        self.log_sizes[sizes["class"].to_numpy(np.int64)] = np.log(sizes["n"].to_numpy(np.float64) + 1)
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probability of each word within its class, less the log-count of those that are not here; which are."""
+        at = self.starts[words >> np.uint64(SLOT_SHIFT)]
+        while len(before := np.flatnonzero(self.hashes[at] < words)):
+            at[before] += 1
+        found = (self.hashes[at] == words) & (at < len(self.hashes) - 1)
+        return np.where(found, self.log_counts[at], 0.0) - self.log_sizes[words >> np.uint64(CLASS_SHIFT)], found
+
+
+def _windows(words: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Slices of all texts' word classes with their neighbours, and which text each word is of.
 
-    Texts are kept apart by WINDOW blanks, a class of their own that is never predicted.
+    Takes what `word_hashes` returns. Texts are kept apart by WINDOW blanks, a class of their
+    own that is never predicted.
     """
-    words, begins = word_hashes(texts)
-    text = np.repeat(np.arange(len(texts)), np.diff(begins))
-    ids = np.full(len(words) + WINDOW * (len(texts) + 1), CLASSES)
+    text = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+    ids = np.full(len(words) + WINDOW * len(begins), CLASSES)
     places = np.arange(len(words)) + WINDOW * (text + 1)
-    ids[places] = (words >> np.uint64(52)).astype(np.int64)
+    ids[places] = (words >> np.uint64(CLASS_SHIFT)).astype(np.int64)
     owner = np.full(len(ids), -1)
     owner[places] = text
     for start in range(WINDOW, len(ids) - WINDOW, STEP):
@@ -110,42 +161,81 @@ def _windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
             yield ids[start - WINDOW : stop + WINDOW], real, owner[start:stop][real]
 
 
-def _fit(flat: np.ndarray, batches: Iterator[pa.RecordBatch]) -> int:
-    network, squares, seen = WindowNetwork(flat), np.full_like(flat, 1e-8), 0
-    for batch in batches:
-        for ids, real, _ in _windows(batch["text"]):
-            gradient = network.gradient(ids, real)
-            squares += gradient**2
-            flat -= LEARNING_RATE * gradient / np.sqrt(squares)
-            seen += len(real)
-    return seen
+def _counts(held: list[np.ndarray]) -> pa.RecordBatch:
+    words, n = np.unique(np.concatenate(held), return_counts=True)
+    none = {"weight": pa.nulls(len(n), pa.float64()), "model": pa.nulls(len(n), pa.list_(pa.float32()))}
+    return pa.RecordBatch.from_pydict({"word": pa.array(words.view(np.int64)), "n": pa.array(n.astype(np.int64))} | none)
 
 
-def train_network(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Parameters trained on every word of every document, averaged over the partitions."""
-    return train_by_partition(docs.select(F.col(text_col).cast("string").alias("text")), WindowNetwork.initial(), _fit)
+def train_network(docs: DataFrame, text_col: str = "text") -> LanguageModel:
+    """Train on every word of every document and average over the partitions; count all words.
 
-
-def score_documents(docs: DataFrame, parameters: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    Words are told apart by 64-bit hashes. Their counts stay in a stored table, which grows
+    with the vocabulary.
+    """
+    start = WindowNetwork.initial()
+    shared = docs.sparkSession.sparkContext.broadcast(start)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flat, held, n_held, seen = shared.value.copy(), [], 0, 0
+        network, squares = WindowNetwork(flat), np.full_like(flat, 1e-8)
+        for batch in in_slices(batches):
+            words, begins = word_hashes(batch["text"])
+            for ids, real, _ in _windows(words, begins):
+                gradient = network.gradient(ids, real)
+                squares += gradient**2
+                flat -= LEARNING_RATE * gradient / np.sqrt(squares)
+            seen += len(words)
+            held.append(words)
+            n_held += len(words)
+            if n_held >= COUNTED:
+                yield _counts(held)
+                held, n_held = [], 0
+        if n_held:
+            yield _counts(held)
+        if seen:
+            none = pa.nulls(1, pa.int64())
+            yield pa.RecordBatch.from_pydict({"word": none, "n": none} | weighted(flat, seen))
+
+    texts = docs.select(F.col(text_col).cast("string").alias("text"))
+    learned = stored(texts.mapInArrow(learn, "word long, n long, weight double, model array<float>"), "learned")
+    words = learned.where("word IS NOT NULL").groupBy("word").agg(F.sum("n").alias("n"))
+    return LanguageModel(mean_model(learned.where("weight IS NOT NULL"), start), stored(words, "word-counts"))
+
+
+def score_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: n_words, log_likelihood (summed over its words) and its mean.
 
-    The sum is the text's pseudo-likelihood: each word is predicted with itself masked. A
-    text without words, or a NULL one, has a sum of 0 and a NULL mean. Repeated rows score
-    alike.
+    The sum is the text's pseudo-likelihood: each word is predicted with itself masked, as
+    P(class | neighbours) * P(word | class). The latter is the word's share of its class in the
+    corpus; words that the corpus lacks count as one that it has once. A text without words, or
+    a NULL one, has a sum of 0 and a NULL mean. Repeated rows score alike.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(parameters)
+    context = docs.sparkSession.sparkContext
+    shared, lookup = context.broadcast(model.parameters), context.broadcast(WordLookup(model.words))
 
     def score(texts: pa.Array) -> dict[str, pa.Array]:
         network = WindowNetwork(shared.value)
-        total, words = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        for ids, real, owner in _windows(texts):
+        words, begins = word_hashes(texts)
+        text = np.repeat(np.arange(len(texts)), np.diff(begins))
+        within, found = lookup.value.find(words)
+        total = np.bincount(text, within, len(texts))
+        for ids, real, owner in _windows(words, begins):
             total += np.bincount(owner, network.predict(ids, real)[0], len(texts))
-            words += np.bincount(owner, minlength=len(texts))
-        return {"n_words": pa.array(words), "log_likelihood": pa.array(total)}
+        ends = np.cumsum(np.bincount(text[~found], minlength=len(texts)))
+        rare = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(words[~found].view(np.int64)))
+        return {"n_words": pa.array(np.diff(begins)), "log_likelihood": pa.array(total), "rare": rare}
 
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
-    scored = with_scores(rows, "n_words long, log_likelihood double", score)
-    return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
+    scored = with_scores(rows, "n_words long, log_likelihood double, rare array<long>", score)
+    partial = stored(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+    # Words found once, or never, would add log(1). The frequent ones are in the sum already,
+    # so no word of the corpus has many rows here.
+    rare = partial.select("row", F.explode("rare").alias("word")).join(model.words.where("n > 1"), "word")
+    missing = rare.groupBy("row").agg(F.sum(F.log("n")).alias("missing"))
+    total = F.col("log_likelihood") + F.coalesce("missing", F.lit(0.0))
+    whole = partial.join(missing, "row", "left").select(id_col, "n_words", total.alias("log_likelihood"))
+    return whole.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
 
 
 def corpus_likelihood(spark: SparkSession, root: str) -> DataFrame:

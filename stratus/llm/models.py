@@ -26,11 +26,21 @@ def train_by_partition(rows: DataFrame, start: np.ndarray, fit: Callable[[np.nda
         model = shared.value.copy()
         weight = fit(model, in_slices(batches))
         if weight:
-            model *= np.float32(weight)
-            yield pa.RecordBatch.from_pydict({"weight": pa.array([float(weight)]), "model": pa.array([model], pa.list_(pa.float32()))})
+            yield pa.RecordBatch.from_pydict(weighted(model, weight))
 
-    models = rows.mapInArrow(train, "weight double, model array<float>").select("weight", F.posexplode("model").alias("at", "value"))
-    mean = models.groupBy("at").agg((F.sum("value") / F.sum("weight")).alias("value")).toPandas()
+    return mean_model(rows.mapInArrow(train, "weight double, model array<float>"), start)
+
+
+def weighted(model: np.ndarray, weight: int) -> dict[str, pa.Array]:
+    """A trained copy as the row that `mean_model` takes; changes `model`."""
+    model *= np.float32(weight)
+    return {"weight": pa.array([float(weight)]), "model": pa.array([model], pa.list_(pa.float32()))}
+
+
+def mean_model(copies: DataFrame, start: np.ndarray) -> np.ndarray:
+    """The weighted mean of all copies, or `start` if there are none."""
+    values = copies.select("weight", F.posexplode("model").alias("at", "value"))
+    mean = values.groupBy("at").agg((F.sum("value") / F.sum("weight")).alias("value")).toPandas()
     result = start.astype(np.float32)
     result[mean["at"].to_numpy()] = mean["value"].to_numpy()
     return result

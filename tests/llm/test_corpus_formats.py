@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from conftest import data_dir
@@ -206,6 +207,24 @@ def test_likelihood_prefers_text_in_its_order(spark):
     assert got[999].log_likelihood == 0 and got[999].mean_log_likelihood is None and got[998].n_words == 0
 
 
+@pytest.mark.parametrize("frequent", [0, 2, lm_scoring.FREQUENT])
+def test_words_of_one_class_score_by_their_counts(spark, monkeypatch, frequent):
+    """Looked up or joined, a rare word does not get the probability of a frequent one."""
+    monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
+    names = [f"w{i}" for i in range(40_000)]
+    classes = lm_scoring.word_hashes(pa.array([" ".join(names)]))[0] >> np.uint64(lm_scoring.CLASS_SHIFT)
+    common, seldom, unseen = [name for name, c in zip(names, classes) if c == classes[0]][:3]
+    texts = [f"a b {common} c d"] * 90 + [f"a b {seldom} c {seldom}"] * 3
+    model = lm_scoring.train_network(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+    assert sorted(r.n for r in model.words.collect()) == [6, 90, 90, 93, 93, 93]
+    rows = [(i, f"a b {word} c d") for i, word in enumerate((common, seldom, unseen))] + [(0, f"a b {common} c d")]
+    scored = lm_scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    got = {r.doc_id: r.log_likelihood for r in scored}
+    assert len(scored) == 4 and all(r.n_words == 5 for r in scored)
+    assert got[0] - got[1] == pytest.approx(np.log(90 / 6), abs=1e-4)
+    assert got[1] - got[2] == pytest.approx(np.log(6), abs=1e-4)
+
+
 def test_classifier_agrees_with_held_out_labels(spark):
     """The hand labels play no part in training."""
     root = str(data_dir() / "sf0.1")
