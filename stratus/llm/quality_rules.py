@@ -101,14 +101,15 @@ def rejected_hosts(judged: DataFrame, host_col: str = "host", max_failure_rate:
     return stored(rates.select(host_col, F.lit(True).alias("host_rejected")), "rejected-hosts")
 
 
-def apply_host_rules(judged: DataFrame, rejected: DataFrame, host_col: str = "host") -> DataFrame:
+def apply_host_rules(judged: DataFrame, rejected: DataFrame, host_col: str = "host", spared: str = "false") -> DataFrame:
     """Add `kept`: the text passes the base rules and its host is not mostly junk.
 
+    Texts for which the SQL condition `spared` holds need not care about their host.
     Only rejected hosts are joined back. They come from a stored table, so Spark knows
     their size: it broadcasts a small list and otherwise shuffles, splitting hot hosts.
     """
     joined = judged.join(rejected, host_col, "left")
-    return joined.withColumn("kept", ~F.col("base_failed") & F.col("host_rejected").isNull()).drop("host_rejected")
+    return joined.withColumn("kept", ~F.col("base_failed") & (F.col("host_rejected").isNull() | F.expr(spared))).drop("host_rejected")
 
 
 def judge_documents(docs: DataFrame, host_col: str = "source", *carry: str) -> DataFrame:
@@ -121,13 +122,19 @@ def judge_documents(docs: DataFrame, host_col: str = "source", *carry: str) -> D
 
 
 def drop_low_quality(docs: DataFrame, host_col: str = "source") -> DataFrame:
-    """The documents that pass the base rules and come from no rejected host, columns unchanged.
+    """The documents that pass the base rules, columns unchanged.
+
+    Those of a rejected host must pass tighter ones: 75 words in place of 50, and at most a
+    quarter of them in repeated windows in place of half. So a clearly clean text stays,
+    whatever else its host holds.
 
     Texts are counted twice, once for the hosts and once for themselves, which is cheaper
     than to store the whole corpus in between.
     """
-    counted = rule_counts(docs).select("row", fails_base_rules().alias("base_failed"), F.col(f"row.`{host_col}`").alias("host"))
-    return apply_host_rules(counted, rejected_hosts(counted)).where("kept").select("row.*")
+    clean = ~fails_base_rules(min_words=75, max_repeat_percent=25)
+    host = F.col(f"row.`{host_col}`").alias("host")
+    counted = rule_counts(docs).select("row", fails_base_rules().alias("base_failed"), clean.alias("clean"), host)
+    return apply_host_rules(counted, rejected_hosts(counted), spared="clean").where("kept").select("row.*")
 
 
 def corpus_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -91,6 +91,16 @@ def test_host_verdicts(spark):
     assert sum(left[f"h{k}"] for k in range(7)) == 630
 
 
+def test_clean_texts_of_a_poor_host_stay(spark):
+    """A made-up host with a third of all texts, more than half of them too short."""
+    rows = [(i, "too short" if i % 20 < 11 else sentence(i, 90), "hot") for i in range(400)]
+    rows += [(1000 + i, sentence(i, 60), f"h{i % 8}") for i in range(800)]
+    docs = table(spark, rows)
+    assert not any(r.kept for r in quality_rules.judge_documents(docs, "source", "doc_id").where("doc_id < 1000").collect())
+    left = Counter(r.source == "hot" for r in quality_rules.drop_low_quality(docs).collect())
+    assert left == {True: 180, False: 800}
+
+
 def test_filters_on_empty_tables(spark):
     empty = table(spark, [])
     for keep in (quality_rules.drop_low_quality, exact_dedup.drop_exact_copies, near_dedup.drop_near_copies):
