@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 BLANKS = " \t\n\x0b\x0c\r"
 BLANK_RUN = r"[ \t-\r]+"
 
-# Any character that lower() changes, other than A-Z.
-OTHER_UPPER = r"[[\p{IsUppercase}\p{Lt}]&&[^A-Z]]"
+# Anything but ASCII and characters that have no other lower case. What lower() does to newer
+# letters depends on its Unicode version, so only these are left to it.
+MAY_CHANGE = r"[^\x00-\x7F\u00A0-\u00BF\u00D7\u00DF-\u00FF\u2010-\u206F]"
 
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else.
 
-    `translate` looks up every character, so it only serves texts where `lower` would
+    `translate` looks up every character, so it only serves texts where `lower` might
     change more than A-Z.
     """
-    plain = (F.octet_length(text) == F.length(text)) | ~F.rlike(text, F.lit(OTHER_UPPER))
+    plain = (F.octet_length(text) == F.length(text)) | ~F.rlike(text, F.lit(MAY_CHANGE))
     by_character = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     return F.when(plain, F.lower(text)).otherwise(by_character)
 

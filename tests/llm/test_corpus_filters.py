@@ -8,8 +8,10 @@ from collections import Counter
 import duckdb
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from stratus.llm import exact_dedup, near_dedup, quality_rules
+from stratus.llm.frames import ascii_lower
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Extra columns are named like columns that the operators make.
@@ -46,6 +48,16 @@ def test_exact_copies_equal_sql(spark):
         assert Counter(map(tuple, exact_dedup.corpus_exact_copies(spark, root).collect())) == want
 
 
+def test_only_a_to_z_are_lowered(spark):
+    """Every code point, alone and after an ASCII capital."""
+    points = spark.range(1, 0x110000).where("id NOT BETWEEN 55296 AND 57343")
+    texts = points.select("id", F.decode(F.unhex(F.lpad(F.hex("id"), 8, "0")), "UTF-32").alias("c")).select("id", F.concat(F.lit("Z"), "c").alias("text"))
+    changed = F.when(F.col("id").between(65, 90), F.col("id") + 32).otherwise(F.col("id"))
+    want = F.concat(F.lit("z"), F.decode(F.unhex(F.lpad(F.hex(changed), 8, "0")), "UTF-32"))
+    assert texts.where(ascii_lower(F.col("text")) != want).count() == 0
+    assert texts.where(F.length("text") == 2).count() > 1_100_000
+
+
 def test_exact_copies_of_odd_rows(spark, odd_rows):
     docs = table(spark, odd_rows)
     got = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_copies(docs).collect()}
