@@ -14,15 +14,15 @@ BLANK_RUN = r"[ \t-\r]+"
 MAY_CHANGE = r"[^\x00-\x7F\u00A0-\u00BF\u00D7\u00DF-\u00FF\u2010-\u206F]"
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A-Z and nothing else.
+def lower_each(text: Column) -> Column:
+    """Lower-case A-Z and nothing else, by looking up every character."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
 
-    `translate` looks up every character, so it only serves texts where `lower` might
-    change more than A-Z.
-    """
+def ascii_lower(text: Column) -> Column:
+    """The same, faster for long texts: only where `lower` might change more is each character looked up."""
     plain = (F.octet_length(text) == F.length(text)) | ~F.rlike(text, F.lit(MAY_CHANGE))
-    by_character = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.when(plain, F.lower(text)).otherwise(by_character)
+    return F.when(plain, F.lower(text)).otherwise(lower_each(text))
 
 
 def words_of(text: Column) -> Column:
