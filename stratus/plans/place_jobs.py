@@ -10,12 +10,12 @@ from stratus.operators import audit
 from stratus.operators import places as P
 from stratus.operators.analytics import travel_profile
 from stratus.operators.cities import dim_by_slug, top_cities
-from stratus.operators.clusters import landmarks, proximity_clusters
+from stratus.operators.clusters import landmarks, proximity_clusters, resolved_attractions
 from stratus.operators.joins import enrich_with_city, places_within, pois_within_radius as radius_search
 from stratus.operators.profile import key_uniqueness, poi_document_summary as summary_of, ranked_value_counts
 from stratus.plans.weather_jobs import RUN_DATE, fact_weather_l3y_avg
 from stratus.sources.documents import parse_poi_documents, poi_quarantine as quarantine_of
-from stratus.sources.tables import drop_copies, read_table
+from stratus.sources.tables import drop_copies, read_table, stored
 
 
 def poi_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -89,6 +89,14 @@ def poi_load_history(spark: SparkSession, root: str) -> DataFrame:
     return audit.poi_load_history(poi_documents(spark, root))
 
 
+def resolve_city_attractions(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's near-duplicate places merged into one landmark, where neither map cell nor name is equal."""
+    places = P.flatten_features(P.latest_valid_search(poi_documents(spark, root)), "position").where("id IS NOT NULL")
+    first = F.min_by(F.struct("name", "rate", "dist", "kinds", "lat", "lon"), "position")
+    # Landmarks need the places several times.
+    return resolved_attractions(stored(places.groupBy("city", "id").agg(first.alias("p")).select("city", "id", "p.*"), "places"))
+
+
 def catalog_landmarks(spark: SparkSession, root: str) -> DataFrame:
     """The catalogue with the separate map objects of one landmark merged into one record."""
     return landmarks(read_table(spark, root, "poi_catalog"))

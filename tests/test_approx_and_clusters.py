@@ -1,11 +1,13 @@
 """Approximate reports against exact answers, and clusters against a union-find."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from stratus.functions.columns import TOP_LEVEL_KINDS
+from stratus.operators import clusters
 from stratus.operators.clusters import landmarks
 from stratus.plans import place_jobs, weather_jobs
 from tests.conftest import data_dir
@@ -106,3 +108,57 @@ def test_landmarks_match_union_find(spark):
         best = min(members, key=lambda r: (r.rate is None, -(r.rate or 0), r.xid))
         tags = {t.strip(" ") for r in members for t in (r.kinds or "").split(",")} - {""}
         assert (got[key].members, got[key].name, got[key].rate, got[key].kinds) == (sorted(r.xid for r in members), best.name, best.rate, sorted(tags))
+
+
+def clusters_of(spark, points, link_m):
+    places = spark.createDataFrame([("x", i, *p) for i, p in points.items()], "city string, id string, lat double, lon double")
+    return {r.id: r.cluster_id for r in clusters.proximity_clusters(spark, places, link_m).collect()}
+
+
+def test_crowded_cubes_are_cut_until_a_close_pair_is_found(spark, monkeypatch):
+    """Clouds of places at gaps just below and above the link distance, over few pairs per comparison."""
+    monkeypatch.setattr(clusters, "PAIRS_COMPARED", 4)
+    draw, metre, points = random.Random(7), 1 / 111_195, {}
+    for cloud, east in enumerate((0, 139, 281, 300, 700)):
+        for k in range(60):
+            points[f"{cloud}-{k:02}"] = (48 + draw.uniform(0, 40) * metre, (east + draw.uniform(0, 40)) * metre / math.cos(math.radians(48)))
+    points |= {"pole-a": (89.99999, 10.0), "pole-b": (89.99999, -170.0), "date-a": (0.0, 180.0), "date-b": (0.0, -179.9999)}
+    parent = {i: i for i in points}
+
+    def find(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for a in points:
+        for b in points:
+            if a < b and hav(points[a], points[b]) <= 100:
+                low, high = sorted((find(a), find(b)))
+                parent[high] = low
+    want = {i: find(i) for i in points}
+    assert len(set(want.values())) > 3
+    assert clusters_of(spark, points, 100.0) == want
+
+
+def test_many_places_of_one_name_in_one_spot(spark):
+    """100,000 places within a few metres give one link each, not billions of pairs."""
+    columns = ["concat('p', id) AS xid", "'Kiosk' AS name", "50 + (id % 317) * 1e-7 AS lat", "8 + (id % 331) * 1e-7 AS lon", "1 AS rate", "'a,b' AS kinds"]
+    found = clusters.landmarks(spark.range(100_000).selectExpr(*columns)).collect()
+    assert len(found) == 1 and len(found[0].members) == 100_000 and found[0].kinds == ["a", "b"]
+
+
+def test_place_without_id_keeps_its_row(spark):
+    places = spark.createDataFrame([("x", None, 1.0, 1.0), ("x", None, 1.0, 1.0), ("x", "a", 1.0, 1.0), ("x", "b", None, 1.0)], "city string, id string, lat double, lon double")
+    got = sorted(map(tuple, clusters.proximity_clusters(spark, places).collect()), key=str)
+    assert got == [("x", "a", "a", 1), ("x", "b", "b", 1), ("x", None, None, 1), ("x", None, None, 1)]
+
+
+def test_castle_and_gate_are_one_landmark(spark):
+    rows = [
+        ("a", "Old Castle", 7, 50.0, 48.0, 8.0, "historic, ,x"), ("b", "castle", 3, 9.0, 48.0005, 8.0, "y"), ("c", "Castle Gate", None, 1.0, 48.001, 8.0, None),
+        ("d", "Gate", 7, None, 48.0, 8.0, "x"), ("e", " ", 7, 1.0, 48.0, 8.0, "x"), ("f", None, 1, 1.0, 48.0, 8.0, "z,z"), ("g", "CASTLE old", 7, 40.0, 48.0, 8.0, "w"),
+    ]
+    places = spark.createDataFrame([("x", *r) for r in rows], "city string, id string, name string, rate int, dist double, lat double, lon double, kinds string")
+    got = {r.landmark_id: (r.members, r.name, r.dist, r.kinds) for r in clusters.resolved_attractions(places).collect()}
+    assert got["a"] == (["a", "b", "c", "g"], "CASTLE old", 40.0, ["historic", "w", "x", "y"])
+    assert set(got) == {"a", "d", "e", "f"} and got["f"][3] == ["z"]
