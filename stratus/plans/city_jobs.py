@@ -9,6 +9,7 @@ from stratus.functions.columns import city_slug
 from stratus.operators import cities as C
 from stratus.operators import joins as J
 from stratus.operators import profile as Q
+from stratus.operators.locations import location_history, suggest_places
 from stratus.sources.files import land_reference_table, scan_csv
 from stratus.sources.tables import read_table, scratch_dir
 
@@ -101,6 +102,16 @@ def geocode_drift(spark: SparkSession, root: str) -> DataFrame:
     return J.geocode_drift(first, world_cities(spark, root))
 
 
+def city_location_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each city's geocoded location, with the time it was valid."""
+    return location_history(read_table(spark, root, "geocode_responses"))
+
+
+def geocode_miss_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """For each city that geocoding by name misses, the gazetteer places with the most similar names."""
+    return suggest_places(world_cities(spark, root), read_table(spark, root, "gazetteer"))
+
+
 def gazetteer_ambiguity(spark: SparkSession, root: str) -> DataFrame:
     """Gazetteer slugs held by several entries: where geocoding by name is ambiguous."""
     g = read_table(spark, root, "gazetteer")

@@ -19,6 +19,7 @@ from stratus.operators.cities import project_dim_city, top_cities
 from stratus.sources.documents import hourly_units, parse_poi_documents, parse_weather_documents, quarantined
 from stratus.sources.files import land_reference_table, write_snapshot
 from stratus.sources.tables import read_table, scratch_dir, stored, table_path
+from stratus.streaming.percentiles import refresh_percentiles
 from stratus.streaming.refresh import refresh_pois, refresh_weather
 
 RUN_DATE = "2027-01-05"
@@ -142,6 +143,12 @@ def incremental_weather_refresh(spark: SparkSession, root: str, state_dir: str |
     return refresh_weather(spark, table_path(root, "weather_files"), state)
 
 
+def weather_percentile_store(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Typical ranges per city, month and measure, from summaries kept of every landed file."""
+    state = state_dir or scratch_dir(spark, "percentiles")
+    return refresh_percentiles(spark, table_path(root, "weather_files"), state)
+
+
 def incremental_poi_refresh(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Silver activities kept current by streaming the landed POI searches."""
     state = state_dir or scratch_dir(spark, "poi-refresh")

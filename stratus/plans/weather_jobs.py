@@ -14,6 +14,7 @@ from stratus.operators import analytics as A
 from stratus.operators import audit
 from stratus.operators import weather as W
 from stratus.operators.cities import dim_by_slug
+from stratus.operators.locations import check_locations, location_history
 from stratus.operators.profile import profile_describe
 from stratus.sources.documents import parse_weather_documents
 from stratus.sources.documents import weather_quarantine as quarantine_of
@@ -120,6 +121,12 @@ def weather_time_coverage(spark: SparkSession, root: str) -> DataFrame:
     return audit.time_coverage(weather_documents(spark, root))
 
 
+def weather_location_check(spark: SparkSession, root: str) -> DataFrame:
+    """Landed weather files against their city's location at that time, to find those of another place."""
+    history = location_history(read_table(spark, root, "geocode_responses"))
+    return check_locations(weather_documents(spark, root), history)
+
+
 def hourly_missing_values(spark: SparkSession, root: str) -> DataFrame:
     """Hourly readings and NULL readings per measure, per city."""
     return audit.hourly_missing_values(weather_documents(spark, root))

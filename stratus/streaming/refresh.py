@@ -49,7 +49,8 @@ def upsert_daily(existing: DataFrame, new_days: DataFrame) -> DataFrame:
     return merged.select(*SILVER_WITH_SOURCE)
 
 
-def _run_stream(spark: SparkSession, source: str, state_dir: str, fold, max_files_per_trigger: int | None) -> None:
+def run_stream(spark: SparkSession, source: str, state_dir: str, fold, max_files_per_trigger: int | None) -> None:
+    """Fold landed rows that no earlier run has seen into the state, a micro-batch at a time."""
     source = source.rstrip("/")
     if not spark.read.schema(LANDED_FILE_SCHEMA).parquet(source).inputFiles():
         raise FileNotFoundError(f"no landed files under {source}")
@@ -127,7 +128,7 @@ def refresh_weather(
         new_days.unpersist()
         docs.unpersist()
 
-    _run_stream(spark, source, state_dir, fold, max_files_per_trigger)
+    run_stream(spark, source, state_dir, fold, max_files_per_trigger)
     current = _latest_versions(spark, silver_dir, "month_key")
     if current is None:
         return spark.createDataFrame([], _silver_schema()).select(*W.SILVER_DAILY_COLUMNS)
@@ -200,7 +201,7 @@ def refresh_pois(
         )
         candidates.unpersist()
 
-    _run_stream(spark, source, state_dir, fold, max_files_per_trigger)
+    run_stream(spark, source, state_dir, fold, max_files_per_trigger)
     current = _latest_versions(spark, state_path, "bucket")
     if current is None:
         current = spark.createDataFrame([], _search_schema())

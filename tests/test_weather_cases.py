@@ -134,13 +134,15 @@ def test_upsert_is_idempotent(spark):
 def test_exact_quartiles_by_rank(spark):
     """Against sorted values, for column sizes on both sides of the approximation's reach."""
     import random
+    from itertools import zip_longest
 
-    from stratus.operators.profile import exact_quartiles
+    from stratus.operators.profile import profile_describe
 
     draw = random.Random(4)
     columns = {f"c{n}": [float(draw.choice((draw.randrange(5), draw.randrange(10**6)))) for _ in range(n)] for n in (1, 2, 3, 4, 7, 50, 1001, 30_000)}
-    rows = [(c, v) for c, values in columns.items() for v in values] + [("c1", None), ("none", None)]
-    got = {r.column_name: r.q for r in exact_quartiles(spark.createDataFrame(rows, "column_name string, value double")).collect()}
+    rows = zip_longest(*columns.values())
+    table = spark.createDataFrame(list(rows), ", ".join(f"{c} double" for c in columns))
+    got = {r.column_name: (r.p25, r.p50, r.p75) for r in profile_describe(table).collect()}
     assert set(got) == set(columns)
     for c, values in columns.items():
         values.sort()
