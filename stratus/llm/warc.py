@@ -22,6 +22,8 @@ from stratus.sources.objects import file_system
 from stratus.sources.tables import read_table, scratch_dir, stored
 
 CHUNK = 1 << 20
+# How a gzip member starts, and packed bytes that are enough to tell what is in it.
+GZIP_HEAD, HEAD_BYTES = b"\x1f\x8b\x08", 4096
 # Archives of about this size suit one task each; a larger partition starts another file.
 ARCHIVE_BYTES = 1 << 30
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -58,6 +60,8 @@ def _record(record_id: str, url: str | None, payload: bytes, refers_to: str | No
 def write_warc(pages: DataFrame, path: str) -> DataFrame:
     """Write `pages` (record_id, url, payload, refers_to) as archives under `path`.
 
+    A NULL payload is written as an empty one; without pages there are no archives.
+
     Returns the stored list of finished archives. A repeated task writes under a new name,
     and its earlier file is not on the list, so read exactly the listed files.
     """
@@ -80,36 +84,68 @@ def write_warc(pages: DataFrame, path: str) -> DataFrame:
             out.close()
             yield pd.DataFrame({"archive": [name], "bytes": [written]})
 
-    columns = pages.select("record_id", "url", "payload", "refers_to")
+    columns = pages.select("record_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload"), "refers_to")
     return stored(columns.mapInPandas(write, "archive string, bytes long"), "archives")
 
 
 class _Members:
-    """The gzip members of a stream, inflated a chunk at a time."""
+    """The gzip members of a stream, inflated a chunk at a time. A damaged one ends where it breaks."""
 
     def __init__(self, stream):
-        self.stream, self.packed, self.plain, self.member = stream, b"", bytearray(), None
+        self.stream, self.packed, self.plain, self.member, self.damaged = stream, b"", bytearray(), None, False
 
     def next_member(self) -> bool:
-        """Skip what is left of this member; is there another?"""
-        while self.member is not None and self._inflate():
-            self.plain.clear()
+        """Go to the next member, after `finish`; is there one?"""
         self.packed = self.packed or self.stream.read(CHUNK)
-        self.plain.clear()
-        self.member = zlib.decompressobj(wbits=31)
+        self.member, self.damaged = zlib.decompressobj(wbits=31), False
         return bool(self.packed)
 
+    def finish(self) -> None:
+        """Skip what is left of this member, which also checks its end."""
+        self.plain.clear()
+        while self._inflate():
+            self.plain.clear()
+
     def _inflate(self) -> bool:
         """Add at most a chunk of plain bytes; False at the end of the member or the file."""
-        if self.member.eof:
+        if self.damaged or self.member.eof:
             return False
         self.packed = self.packed or self.stream.read(CHUNK)
         if not self.packed:
+            self.damaged = True
+            return False
+        try:
+            self.plain += self.member.decompress(self.packed, CHUNK)
+        except zlib.error:
+            self.damaged = True
+            self._find_head()
             return False
-        self.plain += self.member.decompress(self.packed, CHUNK)
         self.packed = self.member.unused_data if self.member.eof else self.member.unconsumed_tail
         return True
 
+    def _find_head(self) -> None:
+        """Drop packed bytes up to the next member that holds a record."""
+        self.packed = self.packed[1:]
+        while True:
+            at = self.packed.find(GZIP_HEAD)
+            # A member's first bytes lie within so many packed ones.
+            if at < 0 or len(self.packed) - at < HEAD_BYTES:
+                more = self.stream.read(CHUNK)
+                self.packed = self.packed[at if at >= 0 else -len(GZIP_HEAD) :] + more
+                if more:
+                    continue
+                at = self.packed.find(GZIP_HEAD)
+            if at < 0:
+                self.packed = b""
+                return
+            self.packed = self.packed[at:]
+            try:
+                if zlib.decompressobj(wbits=31).decompress(self.packed[:HEAD_BYTES], 5) == b"WARC/":
+                    return
+            except zlib.error:
+                pass
+            self.packed = self.packed[1:]
+
     def until(self, mark: bytes) -> bytes:
         """The bytes up to and including `mark`, or all that is left without it."""
         while (at := self.plain.find(mark)) < 0 and self._inflate():
@@ -134,13 +170,16 @@ def read_records(stream, keep_payload: bool = True) -> Iterator[dict]:
 
     The block is framed by Content-Length. The payload is what follows the HTTP head. A
     response's payload and a record's block are checked against their digests; a record
-    that is cut short or altered has digest_ok false. A revisit has no payload of its own.
+    that is cut short or altered has digest_ok false, and what can't be read of it is NULL or
+    missing. Reading goes on with the next record. A revisit has no payload of its own.
     """
     members = _Members(stream)
     while members.next_member():
         head = members.until(b"\r\n\r\n").decode("utf-8", "replace").split("\r\n")
         fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head[1:])}
-        length, seen, http, kept = int(fields.get("content-length", 0)), 0, bytearray(), []
+        stated_length = fields.get("content-length", "")
+        length = int(stated_length) if stated_length.isdecimal() else 0
+        seen, http, kept = 0, bytearray(), []
         block, payload, in_payload, size = hashlib.sha1(), hashlib.sha1(), "application/http" not in fields.get("content-type", ""), 0
         for piece in members.exactly(length):
             block.update(piece)
@@ -154,6 +193,7 @@ def read_records(stream, keep_payload: bool = True) -> Iterator[dict]:
             size += len(piece)
             if keep_payload:
                 kept.append(piece)
+        members.finish()
         revisit = fields.get("warc-type") == "revisit"
         stated = fields.get("warc-payload-digest", "").removeprefix("sha1:")
         found = {"warc-block-digest": base64.b32encode(block.digest()).decode()}
@@ -166,7 +206,7 @@ def read_records(stream, keep_payload: bool = True) -> Iterator[dict]:
             "refers_to": fields.get("warc-refers-to", "").strip("<>") or None,
             "payload_bytes": None if revisit else size,
             "payload_digest": stated or found.get("warc-payload-digest"),
-            "digest_ok": seen == length and all(fields.get(k, f"sha1:{v}") == f"sha1:{v}" for k, v in found.items()),
+            "digest_ok": not members.damaged and stated_length.isdecimal() and seen == length and all(fields.get(k, f"sha1:{v}") == f"sha1:{v}" for k, v in found.items()),
             "payload": b"".join(kept) if keep_payload and not revisit else None,
         }
 

@@ -48,6 +48,36 @@ def test_damaged_archives_are_reported():
     assert list(warc.read_records(io.BytesIO(b""))) == []
 
 
+def test_reading_goes_on_after_any_damaged_byte(monkeypatch):
+    """Each byte of the middle record is altered in turn; small chunks, so that members span several."""
+    first, middle, last = (warc._record(f"urn:{k}", "u", str(k).encode() * 40 + bytes(range(256)), None) for k in range(3))
+    whole = list(warc.read_records(io.BytesIO(first + middle + last)))
+    for chunk in (64, 1 << 20):
+        monkeypatch.setattr(warc, "CHUNK", chunk)
+        for at in range(len(middle)):
+            altered = bytes([*middle[:at], middle[at] ^ 0x55, *middle[at + 1 :]])
+            got = list(warc.read_records(io.BytesIO(first + altered + last)))
+            assert (got[0], got[-1], len(got)) == (whole[0], whole[2], 3)
+            # Only time stamp, system and the like can change unseen.
+            assert not got[1]["digest_ok"] or (got[1] == whole[1] and at in range(3, 10))
+
+
+def test_content_length_that_is_no_number():
+    record = gzip.decompress(warc._record("urn:1", "u", b"x", None))
+    altered = gzip.compress(record.replace(b"Content-Length: ", b"Content-Length: a"))
+    got = list(warc.read_records(io.BytesIO(altered + gzip.compress(record))))
+    assert [(r["record_id"], r["digest_ok"]) for r in got] == [("urn:1", False), ("urn:1", True)]
+
+
+def test_archive_of_no_pages(spark, scratch):
+    """The pages have extra columns with names that archiving uses itself."""
+    schema = "page_id long, url string, html string, payload string, record_id string, sha1 string"
+    archives = warc.archive_pages(spark.createDataFrame([], schema), scratch)
+    assert archives.count() == 0 and warc.read_warc(archives).count() == 0
+    pages = spark.createDataFrame([(1, "u", "x", "p", "r", "s")], schema)
+    assert [r.payload for r in warc.read_warc(warc.archive_pages(pages, scratch)).collect()] == [b"x"]
+
+
 def test_archived_pages_equal_plain_python(spark):
     root = str(data_dir() / "odd")
     pages = spark.read.parquet(f"{root}/pages.parquet").collect()
