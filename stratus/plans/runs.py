@@ -18,7 +18,9 @@ from stratus.operators import weather as W
 from stratus.operators.cities import project_dim_city, top_cities
 from stratus.sources.documents import hourly_units, parse_poi_documents, parse_weather_documents, quarantined
 from stratus.sources.files import land_reference_table, write_snapshot
+from stratus.sources.releases import publish, read_release, table_changes
 from stratus.sources.tables import read_table, scratch_dir, stored, table_path
+from stratus.streaming.facts import refresh_facts
 from stratus.streaming.percentiles import refresh_percentiles
 from stratus.streaming.refresh import refresh_pois, refresh_weather
 
@@ -143,6 +145,50 @@ def incremental_weather_refresh(spark: SparkSession, root: str, state_dir: str |
     return refresh_weather(spark, table_path(root, "weather_files"), state)
 
 
+def gold_tables(cities: DataFrame, weather: DataFrame, searches: DataFrame, as_of: str = RUN_DATE) -> dict[str, DataFrame]:
+    """The city dimension and the five facts from the cities table and landed rows."""
+    window = stored(W.trailing_window(W.silver_daily(parse_weather_documents(weather)), as_of), "silver")
+    places = stored(P.attractions(P.activities_silver(parse_poi_documents(searches))), "attractions")
+    return {
+        "dim_city": project_dim_city(top_cities(cities, 50)).withColumn("slug", city_slug("city")),
+        "fact_weather_monthly_by_year": W.weather_monthly_by_year(window),
+        "fact_weather_l3y_avg": W.weather_seasonal(window),
+        "fact_city_attractions": places,
+        "fact_city_activities_by_category": P.activities_by_category(places),
+        "fact_activity_counts": P.activity_counts(places),
+    }
+
+
+def publish_gold_release(spark: SparkSession, root: str, dest: str | None = None, dates: tuple[str, ...] = ("2026-12-05", RUN_DATE)) -> DataFrame:
+    """Publish all gold tables as of each date and report what changed from one release to the next.
+
+    A release sees the files that landed up to the end of its date. Readers find its tables
+    with `stratus.sources.releases.read_release`.
+    """
+    target = dest or scratch_dir(spark, "releases")
+    report, before = [], {}
+    for date in dates:
+        landed = lambda name: read_table(spark, root, name).where(F.col("landed_at") < F.date_add(F.lit(date).cast("date"), 1).cast("timestamp_ntz"))
+        publish(spark, target, date, gold_tables(read_table(spark, root, "world_cities"), landed("weather_files"), landed("poi_files"), date), GOLD_KEYS)
+        now = read_release(spark, target, date)
+        for name in GOLD_TABLES:
+            changes = table_changes(before.get(name), now[name], GOLD_KEYS[name])
+            head = [F.lit(date).cast("date").alias("release"), F.lit(name).alias("table_name"), F.lit(now[name].count()).cast("bigint").alias("row_count")]
+            report.append(changes.select(*head, "*"))
+        before = now
+    return reduce(lambda a, b: a.unionByName(b), report)
+
+
+def incremental_weather_facts(spark: SparkSession, root: str, state_dir: str | None = None, as_of: str = RUN_DATE) -> DataFrame:
+    """Both gold weather facts, kept current by streaming the landed weather rows, as one table."""
+    facts = refresh_facts(spark, table_path(root, "weather_files"), state_dir or scratch_dir(spark, "weather-facts"), as_of)
+    periods = {"fact_weather_monthly_by_year": F.col("month_year"), "fact_weather_l3y_avg": F.lpad(F.col("month").cast("string"), 2, "0")}
+    rows = [fact.select(F.lit(name).alias("table_name"), "city", periods[name].alias("period"), *W.FACT_MEASURES) for name, fact in facts.items()]
+    if not rows:
+        return spark.createDataFrame([], "table_name string, city string, period string, " + ", ".join(f"{m} double" for m in W.FACT_MEASURES))
+    return reduce(lambda a, b: a.unionByName(b), rows)
+
+
 def weather_percentile_store(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Typical ranges per city, month and measure, from summaries kept of every landed file."""
     state = state_dir or scratch_dir(spark, "percentiles")

@@ -172,6 +172,13 @@ def weather_quarantine(raw: DataFrame) -> DataFrame:
     return quarantined(parse_weather_documents(raw))
 
 
+def _sound_features(body: Column) -> Column:
+    """The objects of a 'features' array that also holds other things, which void it as a whole."""
+    texts = F.from_json(F.get_json_object(body, "$.features"), "array<string>")
+    objects = F.filter(texts, lambda t: F.json_object_keys(t).isNotNull())
+    return F.transform(objects, lambda t: F.from_json(t, POI_FEATURE_SCHEMA))
+
+
 def parse_poi_documents(raw: DataFrame) -> DataFrame:
     """One row per landed POI search, with its validity.
 
@@ -190,10 +197,11 @@ def parse_poi_documents(raw: DataFrame) -> DataFrame:
         F.when(key_ok, F.from_json("body", POI_DOCUMENT_SCHEMA, _JSON_OPTS)).alias("doc"),
     )
     is_object = _is_json_object(F.col("body"), F.col("doc"))
+    features = F.coalesce("doc.features", F.when(key_ok & is_object, _sound_features(F.col("body"))))
     reason = (
         F.when(~key_ok, F.lit("not_json_key"))
         .when(~is_object, F.lit("unparsable"))
-        .when(F.col("doc.features").isNull(), F.lit("no_features"))
+        .when(features.isNull(), F.lit("no_features"))
     )
     return docs.select(
         "file_key",
@@ -201,7 +209,7 @@ def parse_poi_documents(raw: DataFrame) -> DataFrame:
         "landed_at",
         city_from_key("file_key").alias("city"),
         "doc_id",
-        _materialized(F.struct(reason.alias("reason"), F.col("doc.features").alias("features"))),
+        _materialized(F.struct(reason.alias("reason"), features.alias("features"))),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from stratus.functions.columns import batch_from_key, city_from_key, is_json_key
 from stratus.sources.objects import scan_objects
-from stratus.sources.tables import path_exists
+from stratus.sources.tables import path_exists, stored
 
 # CSV options that round-trip every value exactly: doubled quotes inside quoted
 # fields, embedded newlines, and leading or trailing spaces kept. Every value is
@@ -83,9 +83,14 @@ def land_raw_payloads(payloads: DataFrame, root: str) -> DataFrame:
     if path_exists(payloads.sparkSession, root):
         landed = read_landed(payloads.sparkSession, root).select("file_key", "load_id")
         payloads = payloads.join(landed, ["file_key", "load_id"], "left_anti")
+    keys = ["file_key", "load_id"]
+    payloads = payloads.where(is_json_key("file_key"))
+    # Only rows with copies are shuffled with their bodies.
+    repeated = stored(payloads.groupBy(*keys).count().where("count > 1").select(*keys), "repeated")
+    copies = payloads.join(repeated, keys, "left_semi").dropDuplicates(keys)
     rows = (
-        payloads.where(is_json_key("file_key"))
-        .dropDuplicates(["file_key", "load_id"])
+        payloads.join(repeated, keys, "left_anti")
+        .unionByName(copies)
         .select(
             "file_key",
             "body",
@@ -100,8 +105,13 @@ def land_raw_payloads(payloads: DataFrame, root: str) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """The bronze landing store written by `land_raw_payloads`."""
-    return spark.read.schema(LANDED_SCHEMA).option("basePath", root).parquet(root)
+    """The bronze landing store written by `land_raw_payloads`.
+
+    A folder's name can't hold an empty city or batch, so those come from the key.
+    """
+    landed = spark.read.schema(LANDED_SCHEMA).option("basePath", root).parquet(root)
+    exact = {"city": city_from_key("file_key"), "batch": batch_from_key("file_key")}
+    return landed.withColumns({name: F.coalesce(name, value) for name, value in exact.items()})
 
 
 def land_reference_table(df: DataFrame, dest: str) -> int:
