@@ -11,19 +11,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.models import mean_model, weighted, with_scores
+from stratus.llm.models import train_by_partition, with_scores
 from stratus.llm.shingles import in_slices, word_hashes
 from stratus.sources.tables import read_table, stored
 
-# Words hash into DIGITS * DIGITS classes. A class is predicted digit by digit, which takes
-# two small softmaxes in place of one over all classes. The word within its class follows from
-# the counts of all words.
+# A word's class is predicted digit by digit, which takes two small softmaxes in place of one
+# over all DIGITS * DIGITS classes. The most frequent words have a class each. All others share
+# the rest; which of its class a word is follows from the counts of all words.
 DIGITS = 64
 CLASSES = DIGITS * DIGITS
-# A word's class is what its 64-bit hash has above these bits.
-CLASS_SHIFT = 52
+OWN_CLASS = 3072
+# The shared class of a word is what its 64-bit hash has above these bits.
+CLASS_SHIFT = 54
 # Words counted at a time in a task.
 COUNTED = 1 << 22
+# The network sees the corpus in so many parts, and is averaged over all tasks after each.
+ROUNDS = 4
 # At most so many of the most frequent words are looked up in memory; all others are joined.
 FREQUENT = 1 << 18
 # The lookup starts from the bits of a hash above these.
@@ -105,17 +108,34 @@ class WindowNetwork:
         return made.flat / max(len(at), 1)
 
 
+class WordClasses:
+    """The class of each word, given the hashes of those with a class of their own, most frequent first."""
+
+    def __init__(self, own: np.ndarray):
+        order = np.argsort(own)
+        # The last entry ends every search.
+        self.own, self.ranks = np.append(own[order], np.uint64(2**64 - 1)), np.append(order, 0)
+
+    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Classes, and which of them are the word's own."""
+        at = np.searchsorted(self.own, words)
+        is_own = (self.own[at] == words) & (at < len(self.own) - 1)
+        return np.where(is_own, self.ranks[at], OWN_CLASS + (words >> np.uint64(CLASS_SHIFT)).astype(np.int64)), is_own
+
+
 class LanguageModel(NamedTuple):
-    """The network's parameters, and how often the corpus has each word (word, n)."""
+    """The network's parameters, words with a class of their own, and how often the corpus has each word (word, n)."""
 
     parameters: np.ndarray
+    own: np.ndarray
     words: DataFrame
 
 
 class WordLookup:
-    """Log-counts of the most frequent words, and the log-size of every class."""
+    """Log-counts of the most frequent words, and the log-size of every shared class."""
 
-    def __init__(self, words: DataFrame):
+    def __init__(self, model: LanguageModel):
+        words = model.words
         # Counts in steps of an eighth of a power of two: few groups, however large the corpus.
         step = F.floor(8 * F.log2("n"))
         steps = words.groupBy(step.alias("step")).count().toPandas().sort_values("step", ascending=False)
@@ -128,30 +148,33 @@ class WordLookup:
         self.log_counts = np.append(np.log(frequent["n"].to_numpy()[order]), 0.0)
         slots = np.arange(1 << (64 - SLOT_SHIFT), dtype=np.uint64) << np.uint64(SLOT_SHIFT)
         self.starts = np.searchsorted(self.hashes, slots)
-        sizes = words.groupBy(F.shiftrightunsigned("word", CLASS_SHIFT).alias("class")).agg(F.sum("n").alias("n")).toPandas()
+        own = words.sparkSession.createDataFrame([(int(w),) for w in model.own.view(np.int64)], "word long")
+        shared = words.join(F.broadcast(own), "word", "left_anti").groupBy(F.shiftrightunsigned("word", CLASS_SHIFT).alias("class"))
+        sizes = shared.agg(F.sum("n").alias("n")).toPandas()
         # One more than was counted: the share of words that the corpus lacks.
         self.log_sizes = np.zeros(CLASSES)
-        self.log_sizes[sizes["class"].to_numpy(np.int64)] = np.log(sizes["n"].to_numpy(np.float64) + 1)
+        self.log_sizes[OWN_CLASS + sizes["class"].to_numpy(np.int64)] = np.log(sizes["n"].to_numpy(np.float64) + 1)
 
-    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, words: np.ndarray, classes: np.ndarray, is_own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log-probability of each word within its class, less the log-count of those that are not here; which are."""
         at = self.starts[words >> np.uint64(SLOT_SHIFT)]
         while len(before := np.flatnonzero(self.hashes[at] < words)):
             at[before] += 1
         found = (self.hashes[at] == words) & (at < len(self.hashes) - 1)
-        return np.where(found, self.log_counts[at], 0.0) - self.log_sizes[words >> np.uint64(CLASS_SHIFT)], found
+        within = np.where(found, self.log_counts[at], 0.0) - self.log_sizes[classes]
+        return np.where(is_own, 0.0, within), found | is_own
 
 
-def _windows(words: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _windows(classes: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Slices of all texts' word classes with their neighbours, and which text each word is of.
 
-    Takes what `word_hashes` returns. Texts are kept apart by WINDOW blanks, a class of their
+    `begins` is as `word_hashes` returns it. Texts are kept apart by WINDOW blanks, a class of their
     own that is never predicted.
     """
     text = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
-    ids = np.full(len(words) + WINDOW * len(begins), CLASSES)
-    places = np.arange(len(words)) + WINDOW * (text + 1)
-    ids[places] = (words >> np.uint64(CLASS_SHIFT)).astype(np.int64)
+    ids = np.full(len(classes) + WINDOW * len(begins), CLASSES)
+    places = np.arange(len(classes)) + WINDOW * (text + 1)
+    ids[places] = classes
     owner = np.full(len(ids), -1)
     owner[places] = text
     for start in range(WINDOW, len(ids) - WINDOW, STEP):
@@ -161,66 +184,75 @@ def _windows(words: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray
             yield ids[start - WINDOW : stop + WINDOW], real, owner[start:stop][real]
 
 
-def _counts(held: list[np.ndarray]) -> pa.RecordBatch:
-    words, n = np.unique(np.concatenate(held), return_counts=True)
-    none = {"weight": pa.nulls(len(n), pa.float64()), "model": pa.nulls(len(n), pa.list_(pa.float32()))}
-    return pa.RecordBatch.from_pydict({"word": pa.array(words.view(np.int64)), "n": pa.array(n.astype(np.int64))} | none)
+def count_words(texts: DataFrame) -> DataFrame:
+    """(word, n) for all words of the column text, told apart by 64-bit hashes, as a stored table."""
 
+    def counts(held: list[np.ndarray]) -> pa.RecordBatch:
+        words, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_pydict({"word": pa.array(words.view(np.int64)), "n": pa.array(n.astype(np.int64))})
 
-def train_network(docs: DataFrame, text_col: str = "text") -> LanguageModel:
-    """Train on every word of every document and average over the partitions; count all words.
-
-    Words are told apart by 64-bit hashes. Their counts stay in a stored table, which grows
-    with the vocabulary.
-    """
-    start = WindowNetwork.initial()
-    shared = docs.sparkSession.sparkContext.broadcast(start)
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat, held, n_held, seen = shared.value.copy(), [], 0, 0
-        network, squares = WindowNetwork(flat), np.full_like(flat, 1e-8)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
         for batch in in_slices(batches):
-            words, begins = word_hashes(batch["text"])
-            for ids, real, _ in _windows(words, begins):
-                gradient = network.gradient(ids, real)
-                squares += gradient**2
-                flat -= LEARNING_RATE * gradient / np.sqrt(squares)
-            seen += len(words)
-            held.append(words)
-            n_held += len(words)
+            held.append(word_hashes(batch["text"])[0])
+            n_held += len(held[-1])
             if n_held >= COUNTED:
-                yield _counts(held)
+                yield counts(held)
                 held, n_held = [], 0
         if n_held:
-            yield _counts(held)
-        if seen:
-            none = pa.nulls(1, pa.int64())
-            yield pa.RecordBatch.from_pydict({"word": none, "n": none} | weighted(flat, seen))
+            yield counts(held)
+
+    return stored(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+
 
+def train_network(docs: DataFrame, text_col: str = "text", own_class: int = OWN_CLASS) -> LanguageModel:
+    """Count all words, then train on every word of every document.
+
+    The `own_class` most frequent words (at most OWN_CLASS) are predicted as such, all others as
+    one of their class. Counts stay in a stored table, which grows with the vocabulary.
+    """
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
-    learned = stored(texts.mapInArrow(learn, "word long, n long, weight double, model array<float>"), "learned")
-    words = learned.where("word IS NOT NULL").groupBy("word").agg(F.sum("n").alias("n"))
-    return LanguageModel(mean_model(learned.where("weight IS NOT NULL"), start), stored(words, "word-counts"))
+    words = count_words(texts)
+    own = words.orderBy(F.col("n").desc(), "word").limit(own_class).toPandas()["word"].to_numpy(np.int64).view(np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(WordClasses(own))
+
+    def fit(flat: np.ndarray, batches: Iterator[pa.RecordBatch]) -> int:
+        network, squares, seen = WindowNetwork(flat), np.full_like(flat, 1e-8), 0
+        for batch in batches:
+            hashes, begins = word_hashes(batch["text"])
+            for ids, real, _ in _windows(shared.value.of(hashes)[0], begins):
+                gradient = network.gradient(ids, real)
+                squares += gradient**2
+                flat -= LEARNING_RATE * gradient / np.sqrt(squares)
+            seen += len(hashes)
+        return seen
+
+    parameters = WindowNetwork.initial()
+    for part in range(ROUNDS):
+        parameters = train_by_partition(texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == part), parameters, fit)
+    return LanguageModel(parameters, own, words)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: n_words, log_likelihood (summed over its words) and its mean.
 
     The sum is the text's pseudo-likelihood: each word is predicted with itself masked, as
-    P(class | neighbours) * P(word | class). The latter is the word's share of its class in the
-    corpus; words that the corpus lacks count as one that it has once. A text without words, or
+    P(class | neighbours) * P(word | class). Frequent words are a class each. For others the latter
+    is the word's share of its class; words that the corpus lacks count as one that it has once. A text without words, or
     a NULL one, has a sum of 0 and a NULL mean. Repeated rows score alike.
     """
     context = docs.sparkSession.sparkContext
-    shared, lookup = context.broadcast(model.parameters), context.broadcast(WordLookup(model.words))
+    shared = context.broadcast((model.parameters, WordClasses(model.own), WordLookup(model)))
 
     def score(texts: pa.Array) -> dict[str, pa.Array]:
-        network = WindowNetwork(shared.value)
+        parameters, by_word, lookup = shared.value
+        network = WindowNetwork(parameters)
         words, begins = word_hashes(texts)
         text = np.repeat(np.arange(len(texts)), np.diff(begins))
-        within, found = lookup.value.find(words)
+        classes, is_own = by_word.of(words)
+        within, found = lookup.find(words, classes, is_own)
         total = np.bincount(text, within, len(texts))
-        for ids, real, owner in _windows(words, begins):
+        for ids, real, owner in _windows(classes, begins):
             total += np.bincount(owner, network.predict(ids, real)[0], len(texts))
         ends = np.cumsum(np.bincount(text[~found], minlength=len(texts)))
         rare = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(words[~found].view(np.int64)))

@@ -245,7 +245,7 @@ def test_words_of_one_class_score_by_their_counts(spark, monkeypatch, frequent):
     classes = lm_scoring.word_hashes(pa.array([" ".join(names)]))[0] >> np.uint64(lm_scoring.CLASS_SHIFT)
     common, seldom, unseen = [name for name, c in zip(names, classes) if c == classes[0]][:3]
     texts = [f"a b {common} c d"] * 90 + [f"a b {seldom} c {seldom}"] * 3
-    model = lm_scoring.train_network(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+    model = lm_scoring.train_network(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3), own_class=0)
     assert sorted(r.n for r in model.words.collect()) == [6, 90, 90, 93, 93, 93]
     rows = [(i, f"a b {word} c d") for i, word in enumerate((common, seldom, unseen))] + [(0, f"a b {common} c d")]
     scored = lm_scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
@@ -255,6 +255,44 @@ def test_words_of_one_class_score_by_their_counts(spark, monkeypatch, frequent):
     assert got[1] - got[2] == pytest.approx(np.log(6), abs=1e-4)
 
 
+def test_likelihood_equals_a_plain_sum(spark):
+    """Word by word: the class from its neighbours alone, then the word's share of its class."""
+    draw = random.Random(6)
+    texts = [" ".join(f"w{int(draw.expovariate(0.05))}" for _ in range(draw.randint(0, 30))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = lm_scoring.train_network(docs, own_class=20)
+    network, classes = lm_scoring.WindowNetwork(model.parameters), lm_scoring.WordClasses(model.own)
+    counts = Counter(w for t in texts for w in t.split())
+    class_of = {w: tuple(x[0] for x in classes.of(lm_scoring.word_hashes(pa.array([w]))[0])) for w in [*counts, "new"]}
+    assert {w for w, (_, own) in class_of.items() if own} <= {w for w, _ in counts.most_common(25)}
+    sizes = Counter()
+    for w, n in counts.items():
+        sizes[class_of[w][0]] += n
+    scored = [*texts[:40], "new w1 new"]
+    blank = [lm_scoring.CLASSES] * lm_scoring.WINDOW
+    for r in lm_scoring.score_documents(spark.createDataFrame(list(enumerate(scored)), "doc_id long, text string"), model).collect():
+        words, total = scored[r.doc_id].split(), 0.0
+        ids = np.array([*blank, *(class_of[w][0] for w in words), *blank])
+        for k, w in enumerate(words):
+            total += float(network.predict(ids[k : k + 2 * lm_scoring.WINDOW + 1], np.array([0]))[0][0])
+            if not class_of[w][1]:
+                total += np.log(max(counts[w], 1) / (sizes[class_of[w][0]] + 1))
+        assert (r.n_words, r.log_likelihood) == (len(words), pytest.approx(total, abs=1e-3))
+
+
+def test_real_documents_score_above_their_words_shuffled(spark):
+    """Trained on nine tenths of the documents, tested on long ones of the rest."""
+    docs = spark.read.parquet(str(data_dir() / "sf0.1" / "documents.parquet")).select("doc_id", "text")
+    model = lm_scoring.train_network(docs.where("doc_id % 10 > 0").repartition(4))
+    draw, rows = random.Random(1), []
+    for r in docs.where("doc_id % 10 = 0 AND length(text) BETWEEN 1500 AND 9000").orderBy("doc_id").collect():
+        words = r.text.split()
+        rows += [(2 * r.doc_id, " ".join(words)), (2 * r.doc_id + 1, " ".join(draw.sample(words, len(words))))]
+    got = {r.doc_id: r.log_likelihood for r in lm_scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    above = np.mean([got[i] > got[i + 1] for i in got if i % 2 == 0])
+    assert len(got) > 400 and above > 0.8, above
+
+
 def test_classifier_agrees_with_held_out_labels(spark):
     """The hand labels play no part in training."""
     root = str(data_dir() / "sf0.1")
