@@ -70,6 +70,12 @@ def fails_base_rules(min_words: int = 50, max_repeat_percent: int = 50) -> Colum
     return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
 
 
+def looks_broken(max_repeat_percent: int = 50, max_symbol_percent: int = 10) -> Column:
+    """No words, mostly repeated three-word windows, or over one symbol to ten words; length doesn't matter."""
+    repeats = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    return (F.col("n_words") == 0) | repeats | (100 * F.col("n_symbols") > max_symbol_percent * F.col("n_words"))
+
+
 def host_failure_rates(judged: DataFrame, host_col: str = "host") -> DataFrame:
     """Per host: texts, failures, and the failure rate shrunk towards the corpus.
 
@@ -122,18 +128,17 @@ def judge_documents(docs: DataFrame, host_col: str = "source", *carry: str) -> D
 
 
 def drop_low_quality(docs: DataFrame, host_col: str = "source") -> DataFrame:
-    """The documents that pass the base rules, columns unchanged.
+    """The documents that don't look broken, short ones too, columns unchanged.
 
-    Those of a rejected host must pass tighter ones: 75 words in place of 50, and at most a
-    quarter of them in repeated windows in place of half. So a clearly clean text stays,
-    whatever else its host holds.
+    Those of a rejected host must pass limits half as high. So a clearly clean text stays,
+    whatever else its host holds. NULL and blank texts go; repeated rows get equal verdicts.
 
     Texts are counted twice, once for the hosts and once for themselves, which is cheaper
     than to store the whole corpus in between.
     """
-    clean = ~fails_base_rules(min_words=75, max_repeat_percent=25)
+    clean = ~looks_broken(max_repeat_percent=25, max_symbol_percent=5)
     host = F.col(f"row.`{host_col}`").alias("host")
-    counted = rule_counts(docs).select("row", fails_base_rules().alias("base_failed"), clean.alias("clean"), host)
+    counted = rule_counts(docs).select("row", looks_broken().alias("base_failed"), clean.alias("clean"), host)
     return apply_host_rules(counted, rejected_hosts(counted), spared="clean").where("kept").select("row.*")
 
 

@@ -97,20 +97,20 @@ def test_host_verdicts(spark):
     rows = [(i, bad if i % 20 else good, "junk") for i in range(200)] + [(1000 + i, good if i % 10 else bad, f"h{i % 7}") for i in range(700)]
     rows += [(5000, bad, "new"), (5001, good, "new"), (5002, good, None)]
     docs = table(spark, rows)
-    left = Counter(r.source for r in quality_rules.drop_low_quality(docs).collect())
+    left = Counter(r.host for r in quality_rules.judge_documents(docs, "source", "doc_id").collect() if r.kept)
     # A host of almost only failures goes as a whole; one failure of two says little of a host.
     assert "junk" not in left and left["new"] == 1 and left[None] == 1
     assert sum(left[f"h{k}"] for k in range(7)) == 630
 
 
 def test_clean_texts_of_a_poor_host_stay(spark):
-    """A made-up host with a third of all texts, more than half of them too short."""
-    rows = [(i, "too short" if i % 20 < 11 else sentence(i, 90), "hot") for i in range(400)]
-    rows += [(1000 + i, sentence(i, 60), f"h{i % 8}") for i in range(800)]
-    docs = table(spark, rows)
-    assert not any(r.kept for r in quality_rules.judge_documents(docs, "source", "doc_id").where("doc_id < 1000").collect())
-    left = Counter(r.source == "hot" for r in quality_rules.drop_low_quality(docs).collect())
-    assert left == {True: 180, False: 800}
+    """A made-up host with a third of all texts, more than half of them full of symbols."""
+    broken, short, doubtful = "buy | now | here |", "A short note.", sentence(5, 56) + " | # % &"
+    rows = [(i, broken if i % 20 < 11 else short if i % 20 < 16 else doubtful, "hot") for i in range(400)]
+    rows += [(1000 + i, (sentence(i, 60), short, doubtful, "")[i % 4], f"h{i % 8}") for i in range(800)]
+    left = Counter((r.source == "hot", r.text) for r in quality_rules.drop_low_quality(table(spark, rows)).collect() if r.text in (broken, short, doubtful, ""))
+    # What is in doubt only stays where its host is sound.
+    assert left == {(True, short): 100, (False, short): 200, (False, doubtful): 200}
 
 
 def test_filters_on_empty_tables(spark):
