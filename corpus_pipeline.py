@@ -19,7 +19,7 @@ from stratus.sources.tables import read_table, stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts that are too short or repeat themselves, by tighter limits where a host holds little else."""
+    """Drop texts that repeat themselves or are full of symbols, by tighter limits where a host holds little else."""
     return drop_low_quality(docs)
 
 
