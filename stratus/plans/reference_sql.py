@@ -929,3 +929,25 @@ BY_QUERY |= {
     "weather_request_locations": WEATHER_REQUEST_LOCATIONS,
     "weather_repair_requests": WEATHER_REPAIR_REQUESTS,
 }
+
+_CLIMATE_MEASURES = ("avg_temperature_celsius", "avg_daily_sunshine_hours", "avg_daily_rainfall_mm", "avg_peak_uv_index")
+
+
+def similar_cities_sql(seasonal: str, n: int = 5) -> str:
+    """Every city against every other, from the SQL of the seasonal weather fact."""
+    known = " AND ".join(f"{m} IS NOT NULL" for m in _CLIMATE_MEASURES)
+    squares = " + ".join(f"CASE WHEN s.{m} < 1e-9 THEN 0 ELSE pow((a.{m} - b.{m}) / s.{m}, 2) END" for m in _CLIMATE_MEASURES)
+    return f"""
+WITH complete AS MATERIALIZED (
+  SELECT * FROM ({seasonal}) QUALIFY count(*) FILTER (WHERE {known}) OVER (PARTITION BY city) = 12
+), s AS (SELECT {", ".join(f"stddev_pop({m}) AS {m}" for m in _CLIMATE_MEASURES)} FROM complete),
+pairs AS (
+  SELECT a.city, b.city AS similar_city, sqrt(sum({squares})) AS distance
+  FROM complete a JOIN complete b ON a.month = b.month AND a.city <> b.city CROSS JOIN s
+  GROUP BY a.city, b.city
+)
+SELECT city, CAST(row_number() OVER (PARTITION BY city ORDER BY round(distance, 9), similar_city) AS INTEGER) AS rank, similar_city, distance
+FROM pairs QUALIFY rank <= {n}"""
+
+
+BY_QUERY["similar_climate_cities"] = similar_cities_sql(FACT_WEATHER_L3Y_AVG)

@@ -14,6 +14,7 @@ from stratus.operators import analytics as A
 from stratus.operators import audit
 from stratus.operators import weather as W
 from stratus.operators.cities import dim_by_slug
+from stratus.operators.climate import similar_cities
 from stratus.operators.locations import check_locations, location_history
 from stratus.operators.profile import profile_describe
 from stratus.sources.documents import parse_weather_documents
@@ -194,6 +195,11 @@ def sunniest_cities_by_month(spark: SparkSession, root: str, as_of: str = RUN_DA
     return A.sunniest_cities(fact_weather_l3y_avg(spark, root, as_of), 10)
 
 
+def similar_climate_cities(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> DataFrame:
+    """For each city, the five others whose typical weather over the year is most like it."""
+    return similar_cities(fact_weather_l3y_avg(spark, root, as_of), 5)
+
+
 def year_over_year_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Mean temperature per city, year and month against the same month a year earlier."""
     return A.year_over_year(stored(silver(spark, root), "silver"))

@@ -42,6 +42,7 @@ JOBS = {
     "city_month_temperature_anomaly": weather_jobs.city_month_temperature_anomaly,
     "wettest_months_top3": weather_jobs.wettest_months_top3,
     "sunniest_cities_by_month": weather_jobs.sunniest_cities_by_month,
+    "similar_climate_cities": weather_jobs.similar_climate_cities,
     "year_over_year_temperature": weather_jobs.year_over_year_temperature,
     "monthly_temperature_pivot": weather_jobs.monthly_temperature_pivot,
     "sunshine_rain_correlation": weather_jobs.sunshine_rain_correlation,
