@@ -11,6 +11,7 @@ from stratus.operators import joins as J
 from stratus.operators import profile as Q
 from stratus.operators.locations import location_history, suggest_places
 from stratus.sources.files import land_reference_table, scan_csv
+from stratus.sources.releases import replace_table
 from stratus.sources.tables import read_table, scratch_dir
 
 
@@ -30,9 +31,9 @@ def land_cities_bronze(spark: SparkSession, root: str, dest: str | None = None)
     return scan_csv(spark, target, src.schema)
 
 
-def build_dim_city(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
-    """dim_city: the n most populous cities, projected for the star schema."""
-    return C.dim_city(world_cities(spark, root), n)
+def build_dim_city(spark: SparkSession, root: str, n: int = 50, dest: str | None = None) -> DataFrame:
+    """dim_city: the n most populous cities, projected for the star schema; replaces the table at `dest`, if given."""
+    return replace_table(C.dim_city(world_cities(spark, root), n), dest, "dim_city")
 
 
 def cities_profile_shape(spark: SparkSession, root: str) -> DataFrame:

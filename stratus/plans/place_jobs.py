@@ -1,4 +1,7 @@
-"""Points-of-interest jobs over the landed POI searches and the place catalogue."""
+"""Points-of-interest jobs over the landed POI searches and the place catalogue.
+
+Jobs with a `dest` replace the table kept there; without it they write none.
+"""
 
 from __future__ import annotations
 
@@ -15,6 +18,7 @@ from stratus.operators.joins import enrich_with_city, places_within, pois_within
 from stratus.operators.profile import key_uniqueness, poi_document_summary as summary_of, ranked_value_counts
 from stratus.plans.weather_jobs import RUN_DATE, fact_weather_l3y_avg
 from stratus.sources.documents import parse_poi_documents, poi_quarantine as quarantine_of
+from stratus.sources.releases import replace_table
 from stratus.sources.tables import drop_copies, read_table, stored
 
 
@@ -23,24 +27,24 @@ def poi_documents(spark: SparkSession, root: str) -> DataFrame:
     return parse_poi_documents(read_table(spark, root, "poi_files"))
 
 
-def activities_silver(spark: SparkSession, root: str) -> DataFrame:
+def activities_silver(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Silver activities: the features of each city's latest valid search."""
-    return P.activities_silver(poi_documents(spark, root))
+    return replace_table(P.activities_silver(poi_documents(spark, root)), dest, "activities_silver")
 
 
-def fact_city_attractions(spark: SparkSession, root: str) -> DataFrame:
+def fact_city_attractions(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Gold: attractions after the map-cell pass and then the name pass."""
-    return P.attractions(activities_silver(spark, root))
+    return replace_table(P.attractions(activities_silver(spark, root)), dest, "fact_city_attractions")
 
 
-def fact_city_activities_by_category(spark: SparkSession, root: str) -> DataFrame:
+def fact_city_activities_by_category(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Gold: each surviving attraction once per top-level category tag."""
-    return P.activities_by_category(fact_city_attractions(spark, root))
+    return replace_table(P.activities_by_category(fact_city_attractions(spark, root)), dest, "fact_city_activities_by_category")
 
 
-def fact_activity_counts(spark: SparkSession, root: str) -> DataFrame:
+def fact_activity_counts(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Gold: distinct attractions per city and top-level category."""
-    return P.activity_counts(fact_city_attractions(spark, root))
+    return replace_table(P.activity_counts(fact_city_attractions(spark, root)), dest, "fact_activity_counts")
 
 
 def poi_quarantine(spark: SparkSession, root: str) -> DataFrame:

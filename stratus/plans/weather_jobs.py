@@ -1,7 +1,8 @@
 """Weather jobs: each reads the landed tables under `root` and returns a DataFrame.
 
 `root` is the warehouse folder holding `<table>.parquet` datasets. `as_of` is the run
-date of the trailing three-year window; the window has no upper bound.
+date of the trailing three-year window; the window has no upper bound. Jobs with a `dest`
+replace the table kept there (see `stratus.sources.releases.replace_table`); without it they write none.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from stratus.operators.profile import profile_describe
 from stratus.sources.documents import parse_weather_documents
 from stratus.sources.documents import weather_quarantine as quarantine_of
 from stratus.sources.files import scan_json_documents
-from stratus.sources.tables import drop_copies, read_table, stored
+from stratus.sources.releases import replace_table
+from stratus.sources.tables import drop_copies, path_exists, read_table, scratch_dir, stored
+from stratus.streaming.refresh import upsert_weather
 
 RUN_DATE = "2027-01-05"
 
@@ -40,9 +43,9 @@ def windowed_silver(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> Da
     return W.trailing_window(silver(spark, root), as_of)
 
 
-def weather_silver_daily(spark: SparkSession, root: str) -> DataFrame:
+def weather_silver_daily(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Silver daily weather: one row per city and date."""
-    return silver(spark, root)
+    return replace_table(silver(spark, root), dest, "weather_silver_daily")
 
 
 def unique_weather_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +69,7 @@ def weather_daily_all_loads(spark: SparkSession, root: str) -> DataFrame:
     return daily.select("file_key", "load_id", "batch", *W.SILVER_DAILY_COLUMNS[:-1], hours)
 
 
-def silver_from_objects(spark: SparkSession, objects_root: str) -> DataFrame:
+def silver_from_objects(spark: SparkSession, objects_root: str, dest: str | None = None) -> DataFrame:
     """Silver daily weather from raw JSON objects, whose city and batch are in their paths.
 
     Objects that cannot be used are skipped whole. Of several objects with the same day, the
@@ -75,7 +78,8 @@ def silver_from_objects(spark: SparkSession, objects_root: str) -> DataFrame:
     """
     docs = parse_weather_documents(scan_json_documents(spark, objects_root))
     days = W.keep_last_per_day(W.daily_per_file(W.unnest_hourly(docs)), order=("batch", "file_key"))
-    return days.select(*W.SILVER_DAILY_COLUMNS[:-1], seconds_to_hours("daily_sunshine_seconds").alias("daily_sunshine_hours"))
+    silver = days.select(*W.SILVER_DAILY_COLUMNS[:-1], seconds_to_hours("daily_sunshine_seconds").alias("daily_sunshine_hours"))
+    return replace_table(silver, dest, "weather_silver_daily")
 
 
 def weather_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -83,32 +87,34 @@ def weather_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_of(read_table(spark, root, "weather_files"))
 
 
-def fact_weather_monthly_by_year(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> DataFrame:
+def fact_weather_monthly_by_year(spark: SparkSession, root: str, as_of: str = RUN_DATE, dest: str | None = None) -> DataFrame:
     """Gold: weather per city and month of each year over the trailing three years."""
-    return W.weather_monthly_by_year(windowed_silver(spark, root, as_of))
+    return replace_table(W.weather_monthly_by_year(windowed_silver(spark, root, as_of)), dest, "fact_weather_monthly_by_year")
 
 
-def fact_weather_l3y_avg(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> DataFrame:
+def fact_weather_l3y_avg(spark: SparkSession, root: str, as_of: str = RUN_DATE, dest: str | None = None) -> DataFrame:
     """Gold: typical weather per city and calendar month over the trailing three years."""
-    return W.weather_seasonal(windowed_silver(spark, root, as_of))
+    return replace_table(W.weather_seasonal(windowed_silver(spark, root, as_of)), dest, "fact_weather_l3y_avg")
 
 
-def weather_silver_upsert(spark: SparkSession, root: str, split_at: str = "2026-10-01 00:00:00") -> DataFrame:
-    """Merge the files landed from `split_at` on into the silver table built before it."""
-    from stratus.streaming.refresh import upsert_daily
+def weather_silver_upsert(spark: SparkSession, root: str, split_at: str = "2026-10-01 00:00:00", dest: str | None = None) -> DataFrame:
+    """Merge the files landed from `split_at` on into the silver table at `dest`, month by month.
 
+    Where there is none yet, it is first built from the files that landed before.
+    """
+    store = dest or scratch_dir(spark, "silver-upsert")
     raw = read_table(spark, root, "weather_files")
     cut = F.lit(split_at).cast("timestamp_ntz")
-    existing = W.silver_daily(parse_weather_documents(raw.where(F.col("landed_at") < cut)), with_source=True)
-    new_days = W.daily_per_file(W.unnest_hourly(parse_weather_documents(raw.where(F.col("landed_at") >= cut))))
-    return upsert_daily(existing, new_days)
+    if not path_exists(spark, store):
+        upsert_weather(spark, raw.where(F.col("landed_at") < cut), store)
+    return upsert_weather(spark, raw.where(F.col("landed_at") >= cut), store)
 
 
-def weather_units(spark: SparkSession, root: str) -> DataFrame:
+def weather_units(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Distinct (field, unit) pairs of the landed documents' hourly units."""
     from stratus.sources.documents import hourly_units
 
-    return hourly_units(read_table(spark, root, "weather_files"))
+    return replace_table(hourly_units(read_table(spark, root, "weather_files")), dest, "weather_units")
 
 
 def weather_monthly_mean_extremes(spark: SparkSession, root: str) -> DataFrame:

@@ -58,6 +58,18 @@ def publish(spark: SparkSession, dest: str, release: str, tables: dict[str, Data
     return True
 
 
+def replace_table(table: DataFrame, dest: str | None, name: str) -> DataFrame:
+    """Make `table` the current version of the table kept under `dest`, and return that.
+
+    Without `dest`, nothing is written and `table` itself is returned. Versions before stay
+    readable until their folders are cleared.
+    """
+    if dest is None:
+        return table
+    publish(table.sparkSession, dest, name, {name: table})
+    return read_release(table.sparkSession, dest)[name]
+
+
 def _same_value(field: T.StructField, a: Column, b: Column) -> Column:
     a, b = a[field.name], b[field.name]
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):

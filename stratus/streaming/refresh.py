@@ -84,6 +84,49 @@ def _latest_versions(spark: SparkSession, folder: str, part: str, before_epoch:
     return versions.join(F.broadcast(latest), [part, "epoch"], "left_semi").drop("epoch")
 
 
+def merge_days(spark: SparkSession, silver_dir: str, new_days: DataFrame, version: int) -> None:
+    """Merge per-file daily rows into a silver store, as `version` of the months they touch.
+
+    Other months stay as they are, so the cost follows the new rows. Merging again under the
+    same version writes the same files.
+    """
+    new_days = new_days.withColumn("month_key", F.trunc("date", "MM")).persist()
+    touched = new_days.select("month_key").distinct()
+    previous = _latest_versions(spark, silver_dir, "month_key", version)
+    if previous is None:
+        previous = spark.createDataFrame([], _silver_schema()).withColumn("month_key", F.lit(None).cast("date"))
+    prior = previous.join(F.broadcast(touched), "month_key", "left_semi")
+    merged = upsert_daily(prior, new_days).withColumn("month_key", F.trunc("date", "MM"))
+    (
+        merged.withColumn("epoch", F.lit(version))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month_key", "epoch")
+        .parquet(silver_dir)
+    )
+    new_days.unpersist()
+
+
+def current_days(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """The silver table of a store written by `merge_days`, with each row's batch and load_id."""
+    current = _latest_versions(spark, silver_dir, "month_key")
+    if current is None:
+        return spark.createDataFrame([], _silver_schema())
+    return current.select(*SILVER_WITH_SOURCE)
+
+
+def upsert_weather(spark: SparkSession, landed: DataFrame, silver_dir: str) -> DataFrame:
+    """Merge landed weather files into the silver store `silver_dir`; returns the whole table.
+
+    A day is replaced only by one from a greater (batch, load_id), so merging files again
+    changes no row. One run at a time may write to a store.
+    """
+    last = spark.read.parquet(silver_dir).agg(F.max("epoch")).first()[0] if path_exists(spark, silver_dir) else None
+    days = W.daily_per_file(W.unnest_hourly(parse_weather_documents(landed)))
+    merge_days(spark, silver_dir, days, 0 if last is None else last + 1)
+    return current_days(spark, silver_dir)
+
+
 def refresh_weather(
     spark: SparkSession,
     source: str,
@@ -110,29 +153,11 @@ def refresh_weather(
             .write.mode("overwrite")
             .parquet(f"{state_dir}/quarantine/epoch={epoch}")
         )
-        new_days = W.daily_per_file(W.unnest_hourly(docs)).withColumn("month_key", F.trunc("date", "MM"))
-        new_days = new_days.persist()
-        touched = new_days.select("month_key").distinct()
-        previous = _latest_versions(spark, silver_dir, "month_key", epoch)
-        if previous is None:
-            previous = spark.createDataFrame([], _silver_schema()).withColumn("month_key", F.lit(None).cast("date"))
-        prior = previous.join(F.broadcast(touched), "month_key", "left_semi")
-        merged = upsert_daily(prior, new_days).withColumn("month_key", F.trunc("date", "MM"))
-        (
-            merged.withColumn("epoch", F.lit(epoch))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month_key", "epoch")
-            .parquet(silver_dir)
-        )
-        new_days.unpersist()
+        merge_days(spark, silver_dir, W.daily_per_file(W.unnest_hourly(docs)), epoch)
         docs.unpersist()
 
     run_stream(spark, source, state_dir, fold, max_files_per_trigger)
-    current = _latest_versions(spark, silver_dir, "month_key")
-    if current is None:
-        return spark.createDataFrame([], _silver_schema()).select(*W.SILVER_DAILY_COLUMNS)
-    return current.select(*W.SILVER_DAILY_COLUMNS)
+    return current_days(spark, silver_dir).select(*W.SILVER_DAILY_COLUMNS)
 
 
 def _silver_schema() -> T.StructType:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratus.operators import places
-from stratus.plans import runs, weather_jobs
+from stratus.plans import city_jobs, place_jobs, runs, weather_jobs
 from stratus.sources import releases
 from stratus.sources.documents import parse_poi_documents
 from stratus.sources.files import land_raw_payloads
@@ -104,3 +104,39 @@ def test_landing_keeps_an_empty_batch(spark, scratch):
     for _ in range(2):
         got = land_raw_payloads(payloads, f"{scratch}/bronze").collect()
         assert sorted(((r.city, r.batch, r.load_id, r.body) for r in got), key=str) == [("rome", "", 1, "a"), ("rome", "x", 2, "b"), ("rome", None, 2, "c")]
+
+
+TABLE_JOBS = [
+    weather_jobs.weather_silver_daily,
+    weather_jobs.weather_units,
+    weather_jobs.fact_weather_monthly_by_year,
+    weather_jobs.fact_weather_l3y_avg,
+    city_jobs.build_dim_city,
+    place_jobs.activities_silver,
+    place_jobs.fact_city_attractions,
+    place_jobs.fact_city_activities_by_category,
+    place_jobs.fact_activity_counts,
+]
+
+
+@pytest.mark.parametrize("job", TABLE_JOBS, ids=lambda job: job.__name__)
+def test_jobs_replace_the_table_at_their_destination(spark, scratch, job):
+    root = str(data_dir() / "sf0.001")
+    other = f"{scratch}/notes.txt"
+    with open(other, "w") as out:
+        out.write("someone else's file")
+    rows = lambda df: sorted(str([norm(v) for v in r]) for r in df.collect())
+    want = rows(job(spark, root))
+    first = job(spark, root, dest=scratch)
+    assert rows(job(spark, root, dest=scratch)) == rows(first) == want and want
+    assert [rows(t) for t in releases.read_release(spark, scratch).values()] == [want]
+    assert os.path.exists(other)
+
+
+def test_upserts_rewrite_only_the_months_that_new_files_touch(spark, scratch):
+    root, store = str(data_dir() / "sf0.001"), f"{scratch}/silver"
+    rows = lambda df: sorted(str([norm(v) for v in r]) for r in df.collect())
+    once = rows(weather_jobs.weather_silver_upsert(spark, root, dest=store))
+    versions = {month: sorted(os.listdir(f"{store}/{month}")) for month in os.listdir(store) if month.startswith("month_key=")}
+    assert ["epoch=0"] in versions.values() and any("epoch=1" in v for v in versions.values())
+    assert rows(weather_jobs.weather_silver_upsert(spark, root, dest=store)) == once
