@@ -90,12 +90,19 @@ def weak_labels(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, dic
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The feature of every byte triple of all texts, and where each text's begin."""
+    """The feature of every byte triple of all texts, and where each text's begin.
+
+    The triples at a text's last two bytes end in zeros, not in the text that follows it.
+    """
     data = pa.array(pc.fill_null(texts, "").to_pylist(), pa.large_binary())
     offsets = np.frombuffer(data.buffers()[1], np.int64)[: len(data) + 1]
     code = np.frombuffer(data.buffers()[2] or b"", np.uint8)[: offsets[-1]].astype(np.uint32)
     triple = np.zeros(len(code), np.uint32)
     triple[:-2] = code[:-2] | code[1:-1] << 8 | code[2:] << 16
+    sizes, ends = np.diff(offsets), offsets[1:]
+    last, before = ends[sizes > 0] - 1, ends[sizes > 1] - 2
+    triple[last] = code[last]
+    triple[before] = code[before] | code[before + 1] << 8
     return (triple * np.uint32(2654435761)) >> np.uint32(32 - FEATURES.bit_length() + 1), offsets
 
 
@@ -141,15 +148,14 @@ def train_classifier(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 def classify_documents(docs: DataFrame, model: np.ndarray, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """One row per document: quality (0 to 1) and kept (quality is at least `threshold`).
 
-    A NULL text is judged like an empty one, which has no features. Repeated rows get equal
-    answers.
+    A NULL or empty text has quality 0. Repeated rows get equal answers.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> dict[str, pa.Array]:
         features, offsets = _features(texts)
         parts = [_probability(_shares(features, offsets[k : k + BATCH_TEXTS + 1]), shared.value) for k in range(0, len(texts), BATCH_TEXTS)]
-        return {"quality": pa.array(np.concatenate(parts).astype(np.float64))}
+        return {"quality": pa.array(np.where(np.diff(offsets) > 0, np.concatenate(parts), 0).astype(np.float64))}
 
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
     return with_scores(rows, "quality double", score).withColumn("kept", F.col("quality") >= threshold)

@@ -293,6 +293,14 @@ def test_real_documents_score_above_their_words_shuffled(spark):
     assert len(got) > 400 and above > 0.8, above
 
 
+def test_features_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["abc", "", "a", "zz", None, "the end", "b"]
+    features, offsets = quality_classifier._features(pa.array(texts))
+    for text, begins, ends in zip(texts, offsets, offsets[1:]):
+        alone, _ = quality_classifier._features(pa.array([text], pa.string()))
+        assert features[begins:ends].tolist() == alone.tolist() and len(alone) == len(text or "")
+
+
 def test_classifier_agrees_with_held_out_labels(spark):
     """The hand labels play no part in training."""
     root = str(data_dir() / "sf0.1")
@@ -304,7 +312,8 @@ def test_classifier_agrees_with_held_out_labels(spark):
 
 def test_scores_of_missing_texts_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "ab"), (3, "ab"), (None, "x" * 2_000_000)], "doc_id long, text string")
-    assert quality_classifier.classify_documents(docs, quality_classifier.train_classifier(docs)).count() == 5
+    judged = quality_classifier.classify_documents(docs, quality_classifier.train_classifier(docs)).collect()
+    assert len(judged) == 5 and all(r.quality == 0 and not r.kept for r in judged if r.doc_id in (1, 2))
     empty = docs.limit(0)
     assert quality_classifier.classify_documents(empty, quality_classifier.train_classifier(empty)).count() == 0
     assert lm_scoring.score_documents(empty, lm_scoring.train_network(empty)).count() == 0
