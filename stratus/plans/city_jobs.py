@@ -10,8 +10,7 @@ from stratus.operators import cities as C
 from stratus.operators import joins as J
 from stratus.operators import profile as Q
 from stratus.operators.locations import location_history, suggest_places
-from stratus.sources.files import land_reference_table, scan_csv
-from stratus.sources.releases import replace_table
+from stratus.sources.releases import land_reference_table, read_release, replace_table
 from stratus.sources.tables import read_table, scratch_dir
 
 
@@ -25,10 +24,9 @@ def land_cities_bronze(spark: SparkSession, root: str, dest: str | None = None)
 
     Without `dest`, the copy goes to a fresh folder under the checkpoint root.
     """
-    src = world_cities(spark, root)
     target = dest or scratch_dir(spark, "bronze-cities")
-    land_reference_table(src, target)
-    return scan_csv(spark, target, src.schema)
+    land_reference_table(world_cities(spark, root), target, "bronze_cities")
+    return read_release(spark, target)["bronze_cities"]
 
 
 def build_dim_city(spark: SparkSession, root: str, n: int = 50, dest: str | None = None) -> DataFrame:

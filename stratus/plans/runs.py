@@ -17,8 +17,8 @@ from stratus.operators import places as P
 from stratus.operators import weather as W
 from stratus.operators.cities import project_dim_city, top_cities
 from stratus.sources.documents import hourly_units, parse_poi_documents, parse_weather_documents, quarantined
-from stratus.sources.files import land_reference_table, write_snapshot
-from stratus.sources.releases import publish, read_release, table_changes
+from stratus.sources.files import land_raw_payloads
+from stratus.sources.releases import Release, publish, read_release, table_changes
 from stratus.sources.tables import read_table, scratch_dir, stored, table_path
 from stratus.streaming.facts import refresh_facts
 from stratus.streaming.percentiles import refresh_percentiles
@@ -40,60 +40,53 @@ def _report(spark: SparkSession, written: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
-def rebuild_cities(spark: SparkSession, cities: DataFrame, dest: str, n: int = 50, fmt: str = "csv") -> dict[str, int]:
-    """Bronze cities copy, silver top-n cities (all source columns) and dim_city, under `dest`."""
-    written = {"bronze_cities": land_reference_table(cities, f"{dest}/bronze/cities")}
-    written["cities_top50"] = write_snapshot(top_cities(cities, n), f"{dest}/silver/cities_top50", "parquet")
-    top = spark.read.parquet(f"{dest}/silver/cities_top50")
-    written["dim_city"] = write_snapshot(project_dim_city(top), f"{dest}/gold/dim_city", fmt)
-    return written
+def rebuild_cities(release: Release, cities: DataFrame, n: int = 50, fmt: str = "csv") -> None:
+    """Write the bronze cities copy, the silver top-n cities (all source columns) and dim_city."""
+    release.write("bronze_cities", cities, "csv")
+    top = release.write("cities_top", top_cities(cities, n))
+    release.write("dim_city", project_dim_city(top), fmt)
 
 
-def rebuild_weather(spark: SparkSession, landed: DataFrame, dest: str, as_of: str = RUN_DATE, fmt: str = "csv") -> dict[str, int]:
-    """Bronze units, silver daily weather and both weather facts from landed rows, under `dest`."""
-    written = {"weather_units": write_snapshot(hourly_units(landed), f"{dest}/bronze/weather_units", fmt)}
+def rebuild_weather(release: Release, landed: DataFrame, as_of: str = RUN_DATE, fmt: str = "csv") -> None:
+    """Write the hourly units, silver daily weather with its quarantine, and both weather facts from landed rows."""
+    release.write("weather_units", hourly_units(landed), fmt)
     # Parsed once for both sinks; a lost cached block is rebuilt from its lineage.
     docs = parse_weather_documents(landed).persist(StorageLevel.MEMORY_AND_DISK)
-    written["weather_quarantine"] = write_snapshot(quarantined(docs), f"{dest}/silver/weather_quarantine", fmt)
-    written["weather_silver_daily"] = write_snapshot(W.silver_daily(docs), f"{dest}/silver/weather_daily", "parquet")
+    release.write("weather_quarantine", quarantined(docs), fmt)
+    daily = release.write("weather_silver_daily", W.silver_daily(docs))
     docs.unpersist()
-    daily = spark.read.parquet(f"{dest}/silver/weather_daily")
     window = W.trailing_window(daily, as_of)
-    written["fact_weather_monthly_by_year"] = write_snapshot(
-        W.weather_monthly_by_year(window), f"{dest}/gold/fact_weather_monthly_by_year", fmt
-    )
-    written["fact_weather_l3y_avg"] = write_snapshot(W.weather_seasonal(window), f"{dest}/gold/fact_weather_l3y_avg", fmt)
-    return written
+    release.write("fact_weather_monthly_by_year", W.weather_monthly_by_year(window), fmt)
+    release.write("fact_weather_l3y_avg", W.weather_seasonal(window), fmt)
 
 
-def rebuild_attractions(spark: SparkSession, landed: DataFrame, dest: str, fmt: str = "csv") -> dict[str, int]:
-    """POI quarantine, silver activities and the three POI facts from landed searches."""
+def rebuild_attractions(release: Release, landed: DataFrame, fmt: str = "csv") -> None:
+    """Write silver activities with their quarantine, and the three POI facts from landed searches."""
     docs = parse_poi_documents(landed).persist(StorageLevel.MEMORY_AND_DISK)
-    cols = ("file_key", "load_id", "city", "reason")
-    written = {"poi_quarantine": write_snapshot(quarantined(docs, cols), f"{dest}/silver/poi_quarantine", fmt)}
-    written["activities_silver"] = write_snapshot(P.activities_silver(docs), f"{dest}/silver/activities", "parquet")
+    release.write("poi_quarantine", quarantined(docs, ("file_key", "load_id", "city", "reason")), fmt)
+    silver = release.write("activities_silver", P.activities_silver(docs))
     docs.unpersist()
-    silver = spark.read.parquet(f"{dest}/silver/activities")
-    written["fact_city_attractions"] = write_snapshot(
-        P.sort_for_export(P.attractions(silver), "fact_city_attractions"), f"{dest}/gold/fact_city_attractions", "parquet"
-    )
-    attr = spark.read.parquet(f"{dest}/gold/fact_city_attractions")
-    if fmt != "parquet":
-        write_snapshot(P.sort_for_export(attr, "fact_city_attractions"), f"{dest}/gold/csv/fact_city_attractions", fmt)
-    by_cat = P.sort_for_export(P.activities_by_category(attr), "fact_city_activities_by_category")
-    written["fact_city_activities_by_category"] = write_snapshot(by_cat, f"{dest}/gold/fact_city_activities_by_category", fmt)
-    counts = P.sort_for_export(P.activity_counts(attr), "fact_activity_counts")
-    written["fact_activity_counts"] = write_snapshot(counts, f"{dest}/gold/fact_activity_counts", fmt)
-    return written
+    places = stored(P.attractions(silver), "attractions")
+    facts = {
+        "fact_city_attractions": places,
+        "fact_city_activities_by_category": P.activities_by_category(places),
+        "fact_activity_counts": P.activity_counts(places),
+    }
+    for name, fact in facts.items():
+        release.write(name, P.sort_for_export(fact, name), fmt)
 
 
 def publish_gold_tables(spark: SparkSession, root: str, dest: str | None = None, as_of: str = RUN_DATE) -> DataFrame:
-    """Write dim_city and the five gold facts (CSV with header), replacing earlier
-    versions; returns the rows written to each."""
-    target = dest or scratch_dir(spark, "gold")
-    written = rebuild_cities(spark, read_table(spark, root, "world_cities"), target)
-    written.update(rebuild_weather(spark, read_table(spark, root, "weather_files"), target, as_of))
-    written.update(rebuild_attractions(spark, read_table(spark, root, "poi_files"), target))
+    """Write dim_city and the five gold facts (CSV with header) with the tables they come from.
+
+    All become current at once, in place of earlier versions; `read_release(spark, dest)` reads
+    them. Returns the rows written to each gold table.
+    """
+    release = Release(spark, dest or scratch_dir(spark, "gold"), as_of)
+    rebuild_cities(release, read_table(spark, root, "world_cities"))
+    rebuild_weather(release, read_table(spark, root, "weather_files"), as_of)
+    rebuild_attractions(release, read_table(spark, root, "poi_files"))
+    written = release.commit()
     return _report(spark, {name: written[name] for name in GOLD_TABLES})
 
 
@@ -230,26 +223,26 @@ def monthly_weather_run(
 
     `responses` holds (file_key, payload, error) from `ingest_jobs.fetch_responses`
     over `ingest_jobs.monthly_load_requests`. Failed requests are counted, not raised,
-    so one failing city never stops the others. Returns rows written per table.
+    so one failing city never stops the others. The tables become current together under
+    `dest`, where those of other runs stay as they are. Returns rows written per table.
     """
-    from stratus.sources.files import land_raw_payloads
-
     # Written once: landing the payloads and counting the errors must not fetch again.
     responses = stored(responses, "responses")
     landed = land_raw_payloads(_new_landings(responses, load_id, landed_at), bronze_root)
-    rows = landed.select("file_key", "load_id", "landed_at", "body")
-    return _with_failures(spark, rebuild_weather(spark, rows, dest, as_of), responses)
+    release = Release(spark, dest, as_of)
+    rebuild_weather(release, landed.select("file_key", "load_id", "landed_at", "body"), as_of)
+    return _with_failures(spark, release.commit(), responses)
 
 
 def attractions_run(
     spark: SparkSession, responses: DataFrame, bronze_root: str, dest: str, load_id: int, landed_at: str
 ) -> DataFrame:
     """The hand-run POI refresh after the fetch: land the searches under a new load run,
-    then rebuild silver activities and the three POI facts. Returns rows written."""
-    from stratus.sources.files import land_raw_payloads
-
+    then rebuild silver activities and the three POI facts. They become current together under
+    `dest`, beside the tables of other runs. Returns rows written per table."""
     # Written once: landing the payloads and counting the errors must not fetch again.
     responses = stored(responses, "responses")
     landed = land_raw_payloads(_new_landings(responses, load_id, landed_at), bronze_root)
-    rows = landed.select("file_key", "load_id", "landed_at", "body")
-    return _with_failures(spark, rebuild_attractions(spark, rows, dest), responses)
+    release = Release(spark, dest, f"attractions-{load_id}")
+    rebuild_attractions(release, landed.select("file_key", "load_id", "landed_at", "body"))
+    return _with_failures(spark, release.commit(), responses)

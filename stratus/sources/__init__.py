@@ -8,23 +8,27 @@ from stratus.sources.documents import (
 )
 from stratus.sources.files import (
     land_raw_payloads,
-    land_reference_table,
     read_landed,
     scan_csv,
     scan_json_documents,
     write_snapshot,
 )
+from stratus.sources.releases import Release, land_reference_table, publish, read_release, replace_table
 from stratus.sources.tables import drop_copies, read_table, scratch_dir, spread_rows
 
 __all__ = [
+    "Release",
     "drop_copies",
     "land_raw_payloads",
     "land_reference_table",
     "parse_poi_documents",
     "parse_weather_documents",
     "poi_quarantine",
+    "publish",
     "read_landed",
+    "read_release",
     "read_table",
+    "replace_table",
     "scan_csv",
     "scan_json_documents",
     "scratch_dir",

@@ -114,22 +114,14 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     return landed.withColumns({name: F.coalesce(name, value) for name, value in exact.items()})
 
 
-def land_reference_table(df: DataFrame, dest: str) -> int:
-    """Copy a reference table to bronze as CSV, every row and column unchanged.
-
-    Replaces an earlier copy; returns the rows written.
-    """
-    return write_snapshot(df, dest, fmt="csv")
-
-
 def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Replace the table at `path` (header row, no index column for CSV).
+    """Write a table to the new folder `path` (header row, no index column for CSV).
 
-    The row count is observed during the write itself, not by a second job.
+    Returns the number of rows, which is observed during the write itself, not by a second
+    job. A folder that holds data already raises; `stratus.sources.releases` replaces tables.
     """
     obs = Observation("rows_written")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write
     if fmt == "csv":
         writer.options(**CSV_EXACT).option("quoteAll", "true").csv(path)
     else:

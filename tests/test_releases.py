@@ -1,6 +1,7 @@
 """Releases of several tables, facts kept current, and landed rows with odd content."""
 
 import os
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -39,10 +40,10 @@ def test_a_release_is_seen_whole_or_not_at_all(spark, scratch, monkeypatch):
     assert releases.publish(spark, scratch, "r1", first, keys) and not releases.publish(spark, scratch, "r1", first, keys)
     write = releases.write_snapshot
 
-    def stop(df, path):
+    def stop(df, path, fmt):
         if path.endswith("/y"):
             raise OSError("stopped halfway")
-        return write(df, path)
+        return write(df, path, fmt)
 
     monkeypatch.setattr(releases, "write_snapshot", stop)
     with pytest.raises(OSError):
@@ -53,6 +54,22 @@ def test_a_release_is_seen_whole_or_not_at_all(spark, scratch, monkeypatch):
     assert (read(), read("r1")) == ({"x": 2.0, "y": 2.0}, {"x": 1.0, "y": 1.0})
 
 
+def test_a_replaced_table_leaves_others_as_they_are(spark, scratch):
+    """Tables of one place are replaced one by one, as Parquet or CSV; nothing that lies there is removed."""
+    with open(f"{scratch}/note.txt", "w") as note:
+        note.write("not ours")
+    odd = table(spark, [("\n, \"x\" ", 0.1, None), ("", None, 2), (None, -0.0, 3)])
+    releases.replace_table(odd, scratch, "x", "csv")
+    releases.replace_table(table(spark, [("a", 1.0, 1)]), scratch, "y")
+    assert releases.land_reference_table(table(spark, []), scratch, "z") == 0
+    releases.replace_table(table(spark, [("b", 2.0, 2)]), scratch, "y")
+    now = releases.read_release(spark, scratch)
+    assert {name: t.schema for name, t in now.items()} == dict.fromkeys("xyz", odd.schema)
+    assert Counter(now["x"].collect()) == Counter(odd.collect())
+    assert (now["y"].first().k, now["z"].count()) == ("b", 0)
+    assert open(f"{scratch}/note.txt").read() == "not ours"
+
+
 def test_gold_releases_report_their_differences(spark, scratch):
     root = str(data_dir() / "sf0.001")
     got = {(r.release, r.table_name): tuple(r)[2:] for r in runs.publish_gold_release(spark, root, scratch).collect()}
