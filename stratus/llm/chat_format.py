@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 class ChatTemplate:
     """How a turn is written, which roles are trained on, and which role may follow which.
 
-    A turn is `turn_start role text_start text turn_end`. The three markers must differ and
-    hold no backslash. `next_roles` maps a role to those allowed after it; "" is the start.
+    A turn is `turn_start role text_start text turn_end`. The three markers must differ, have two
+    characters or more, hold no backslash, and not begin as they end: after a text that ends in
+    "|", the marker "||" would be found too early. Others raise a ValueError. `next_roles` maps a
+    role to those allowed after it; "" is the start.
     """
 
     turn_start: str = "[INST]"
@@ -26,6 +28,12 @@ class ChatTemplate:
         default_factory=lambda: {"": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
     )
 
+    def __post_init__(self):
+        for m in self.markers:
+            overlaps = any(m.endswith(m[:k]) for k in range(1, len(m)))
+            if len(m) < 2 or "\\" in m or overlaps or self.markers.count(m) > 1:
+                raise ValueError(f"texts can't be told from the marker {m!r}")
+
     @property
     def markers(self) -> tuple[str, str, str]:
         return self.turn_start, self.text_start, self.turn_end

@@ -30,8 +30,9 @@ BAND_REGISTERS = 6
 REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 
-# Texts of a bucket that one task compares with each other.
+# Texts of a bucket that one task compares with each other, and their shingles together, about.
 BLOCK = 512
+BLOCK_SHINGLES = 1 << 20
 # Shingles whose presence is held at a time while a block is compared.
 COLUMNS = 4096
 
@@ -190,7 +191,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
         "nodes",
     )
     band = lambda k: F.xxhash64(F.lit(k), F.substring("registers", 2 * BAND_REGISTERS * k + 1, 2 * BAND_REGISTERS))
-    members = nodes.select("node", F.explode(F.array(*[band(k) for k in range(BANDS)])).alias("bucket"))
+    members = nodes.select("node", "n", F.explode(F.array(*[band(k) for k in range(BANDS)])).alias("bucket"))
     # The text that a bucket's others are compared with: another one in each bucket.
     centre = F.min(F.col("node").bitwiseXOR(F.col("bucket")))
     shared = stored(with_group_values(members, ["bucket"], "node", F.col("members") > 1, members=F.count(F.lit(1)), centre=centre), "buckets")
@@ -209,10 +210,11 @@ def similar_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
 
     # Two members have been compared already. More are settled once they are in one group.
     grouped = shared.where("members > 2").join(connected_components(near_centre), "node", "left")
-    grouped = stored(grouped.select("bucket", "node", F.coalesce("component", "node").alias("group")), "grouped")
-    ends = {"low": F.min("group"), "high": F.max("group"), "members": F.count(F.lit(1))}
+    grouped = stored(grouped.select("bucket", "node", "n", F.coalesce("component", "node").alias("group")), "grouped")
+    ends = {"low": F.min("group"), "high": F.max("group"), "members": F.count(F.lit(1)), "shingles": F.sum("n")}
     unsettled = with_group_values(grouped, ["bucket"], "node", F.col("low") != F.col("high"), **ends)
-    blocks = F.ceil(F.col("members") / BLOCK)
+    # Long texts make for blocks of fewer texts, so that a block fits in a task's memory.
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("shingles") / BLOCK_SHINGLES))
     mine = F.pmod(F.xxhash64("node"), blocks)
     meetings = unsettled.select("bucket", "node", "group", mine.alias("mine"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     meetings = meetings.select("bucket", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "node", "group")

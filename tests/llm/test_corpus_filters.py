@@ -154,8 +154,10 @@ def near_copies(seed, n):
     return texts
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_near_copies_equal_all_pairs(spark, odd_rows, percent):
+@pytest.mark.parametrize("percent, block_shingles", [(80, near_dedup.BLOCK_SHINGLES), (85, 2000)])
+def test_near_copies_equal_all_pairs(spark, odd_rows, monkeypatch, percent, block_shingles):
+    """Groups that are compared as a whole, and groups cut into blocks of a dozen texts."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block_shingles)
     passage = sentence(9, 55)
     texts = [t for seed in range(20, 24) for t in near_copies(seed, 40)]
     texts += [f"{sentence(100 + k, 60)} {passage} {sentence(300 + k, 40)}" for k in range(60)]

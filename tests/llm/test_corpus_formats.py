@@ -135,6 +135,23 @@ def test_turns_and_loss_survive_formatting(spark):
 # --- shards -----------------------------------------------------------------------------
 
 
+@pytest.mark.parametrize("marker", ["", "|", "||", "<b><b>", "aba", "a\\b", "</s>"])
+def test_markers_that_texts_could_hide_are_refused(marker):
+    with pytest.raises(ValueError):
+        chat_format.ChatTemplate(turn_start=marker)
+
+
+def test_markers_that_hold_or_meet_each_other(spark):
+    """Made-up markers and texts whose ends, joined with a marker, look like another one."""
+    template = chat_format.ChatTemplate(turn_start="ab", text_start="xaby", turn_end="bc")
+    rng = np.random.default_rng(3)
+    texts = ["".join(rng.choice(list("abcxy\\"), rng.integers(0, 9))) for _ in range(600)]
+    turns = [(k // 2, k % 2, ("user", "assistant")[k % 2], text) for k, text in enumerate(texts)]
+    made = chat_format.format_conversations(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"), template)
+    got = made.select("conv_id", chat_format.read_turns(made.formatted, template).alias("turns"), chat_format.loss_text(made.segments, template).alias("loss")).collect()
+    assert {r.conv_id: ([t.text for t in r.turns], r.loss) for r in got} == {k: (texts[2 * k : 2 * k + 2], texts[2 * k + 1]) for k in range(300)}
+
+
 def least_capacity(sizes, n):
     """Smallest largest part over all contiguous partitions, by trying every first cut."""
     if n == 1:
