@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,9 +14,6 @@ from stratus.llm.frames import lower_each
 from stratus.sources.tables import stored
 
 ALLOW, BLOCK = "allow", "block"
-# Host words and path segments that become tokens. So few that no URL, however long or
-# frequent, has more than a few hundred combinations.
-HOST_WORDS, PATH_SEGMENTS = 6, 2
 # The item that marks unwanted URLs; no token has a space in front.
 UNWANTED = " unwanted"
 # Words typical of the hosts of adult, gambling, drug, piracy, spam and advertising sites.
@@ -52,12 +50,12 @@ def listed_rule(rules: list[ListedRule]) -> tuple[Column, Column]:
 
 
 def url_tokens() -> Column:
-    """The distinct words of the column host, from the right, and the first segments of the column path.
+    """The distinct words of the column host and segments of the column path, all of them.
 
     Segments start with '/'. Numbers count as equal, as they mostly tell pages apart.
     """
-    words = F.slice(F.reverse(F.filter(F.split("host", r"[.\-_]+"), lambda w: w != "")), 1, HOST_WORDS)
-    segments = F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, PATH_SEGMENTS)
+    words = F.filter(F.split("host", r"[.\-_]+"), lambda w: w != "")
+    segments = F.filter(F.split("path", "/"), lambda s: s != "")
     tokens = F.concat(words, F.transform(segments, lambda s: F.concat(F.lit("/"), s)))
     return F.array_distinct(F.transform(tokens, lambda t: F.regexp_replace(t, "[0-9]+", "0")))
 
@@ -73,24 +71,44 @@ def match_rules(shapes: DataFrame, rules: DataFrame) -> DataFrame:
     return hits.groupBy("tokens", "rule", "size").count().where("count = size").select("tokens", "size").distinct()
 
 
+def telling_tokens(urls: DataFrame, least: int, min_confidence: float) -> DataFrame:
+    """(token, alone): the tokens that rules can consist of, and whether one is a rule alone.
+
+    A token in fewer than `least` unwanted URLs is in no rule, and one that is a rule alone is in
+    no other. Of further tokens that only occur together, one stands for all, as any of them
+    makes the same rules. So long URLs of one site don't multiply the combinations.
+    """
+    shapes = urls.groupBy("tokens").agg(F.count(F.lit(1)).alias("n"), F.count_if("is_unwanted").alias("bad"))
+    shapes = shapes.select(F.explode("tokens").alias("token"), "n", "bad", F.xxhash64("tokens").alias("a"), F.xxhash64(F.lit(1), "tokens").alias("b"))
+    # Tokens with equal hashes are in the same URLs.
+    found = shapes.groupBy("token").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"))
+    found = found.where(F.col("bad") >= least).withColumn("alone", F.col("bad") >= min_confidence * F.col("n"))
+    one = F.when(F.col("alone"), F.col("token"))
+    return found.groupBy("alone", "n", "a", "b", one).agg(F.min("token").alias("token")).select("token", "alone")
+
+
 def mine_rules(urls: DataFrame, min_support: float = 0.0005, min_confidence: float = 0.9, min_urls: int = 3) -> DataFrame:
     """Token combinations that mean an unwanted URL, as a stored table (rule, size, tokens).
 
     `urls` has tokens and is_unwanted, the label. A combination counts if it comes with the label
     in at least `min_support` of all URLs and in `min_urls` of them, and in at least
     `min_confidence` of those that have it. What is not labelled speaks against a rule. A rule
-    is dropped if a part of it is a rule already. Their number is bounded by the support, not
-    by the number of URLs.
+    is dropped if a part of it is a rule already, or if it differs from another only in tokens
+    that always occur together. Their number is bounded by the support, not by the number of URLs.
     """
     count = urls.count()
-    support = max(min_support, min_urls / count) if count else 1.0
-    if support >= 1:
+    least = max(math.ceil(min_support * count), min_urls)
+    if least >= count:
         return urls.sparkSession.createDataFrame([], "rule long, size int, tokens array<string>")
-    items = urls.select(F.when(F.col("is_unwanted"), F.array_append("tokens", F.lit(UNWANTED))).otherwise(F.col("tokens")).alias("items"))
-    found = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(items).associationRules
-    tokens = F.array_sort("antecedent").alias("tokens")
-    rules = found.where(F.col("consequent")[0] == UNWANTED).select(F.xxhash64(tokens).alias("rule"), F.size("antecedent").alias("size"), tokens)
-    rules = stored(rules, "all-url-rules")
+    telling = stored(telling_tokens(urls, least, min_confidence), "url-tokens")
+    # The support bounds this list, too.
+    known = telling.where("NOT alone").agg(F.collect_list("token").alias("known"))
+    parts = F.array_intersect("tokens", "known")
+    items = urls.crossJoin(F.broadcast(known)).select(F.when(F.col("is_unwanted"), F.array_append(parts, F.lit(UNWANTED))).otherwise(parts).alias("items"))
+    found = FPGrowth(minSupport=(least - 0.5) / count, minConfidence=min_confidence).fit(items).associationRules
+    found = found.where(F.col("consequent")[0] == UNWANTED).select(F.array_sort("antecedent").alias("tokens"))
+    found = found.unionByName(telling.where("alone").select(F.array("token").alias("tokens")))
+    rules = stored(found.select(F.xxhash64("tokens").alias("rule"), F.size("tokens").alias("size"), "tokens"), "all-url-rules")
     smallest = match_rules(rules.select("tokens"), rules).groupBy("tokens").agg(F.min("size").alias("size"))
     return stored(rules.join(smallest, ["tokens", "size"]).select("rule", "size", "tokens"), "url-rules")
 

@@ -31,8 +31,8 @@ def plain_rule(host, path):
 
 
 def plain_tokens(host, path):
-    words = [w for w in re.split(r"[.\-_]+", host) if w][::-1][: url_filters.HOST_WORDS]
-    segments = ["/" + s for s in path.split("/") if s][: url_filters.PATH_SEGMENTS]
+    words = [w for w in re.split(r"[.\-_]+", host) if w]
+    segments = ["/" + s for s in path.split("/") if s]
     return frozenset(re.sub("[0-9]+", "0", t) for t in words + segments)
 
 
@@ -76,6 +76,22 @@ def test_odd_urls(spark):
     check(spark, [])
 
 
+def test_signs_at_the_end_of_long_urls(spark):
+    """Made-up sites: what tells unwanted URLs apart comes after many other words and segments."""
+    deep = [f"http://casino.a.b.c.d.e.site{'abcd'[k % 4]}.net/en/x/y/z/offer" for k in range(30)]
+    plain = [f"http://news.net/en/x/y/z/{k}" for k in range(60)]
+    assert check(spark, deep + plain + ["http://quiet.net/en/x/y/offer"]) == Counter({BLOCK: 31, ALLOW: 60})
+
+
+def test_many_tokens_that_occur_together(spark):
+    """Thirty segments that wanted and unwanted pages share have a billion combinations."""
+    path = [f"/{chr(97 + k % 26)}{'xy'[k // 26]}" for k in range(30)]
+    rows = [(["bets", *path], True)] * 20 + [(["good", *path], False)] * 20 + [(["net", "new", "/en"], True)] * 20
+    rows += [(["net", "/en"], False), (["new", "/en"], False), (["net", "new"], False)] * 20
+    rules = url_filters.mine_rules(spark.createDataFrame(rows, "tokens array<string>, is_unwanted boolean"))
+    assert sorted(r.tokens for r in rules.collect()) == [["/en", "net", "new"], ["bets"]]
+
+
 def test_general_rules_replace_their_special_cases(spark):
     rows = [(["com", "bets", "/en"], True)] * 20 + [(["com", "good", "/en"], False)] * 60
     rules = url_filters.mine_rules(spark.createDataFrame(rows, "tokens array<string>, is_unwanted boolean"))
