@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from stratus.operators import places as P
 from stratus.operators import weather as W
-from stratus.sources.documents import parse_poi_documents, parse_weather_documents
-from stratus.sources.tables import path_exists
+from stratus.sources.documents import parse_poi_documents, parse_weather_documents, quarantined
+from stratus.sources.tables import path_exists, stored
 
 LANDED_FILE_SCHEMA = T.StructType(
     [
@@ -88,9 +88,9 @@ def merge_days(spark: SparkSession, silver_dir: str, new_days: DataFrame, versio
     """Merge per-file daily rows into a silver store, as `version` of the months they touch.
 
     Other months stay as they are, so the cost follows the new rows. Merging again under the
-    same version writes the same files.
+    same version writes the same files. `new_days` is read twice: pass a stored table.
     """
-    new_days = new_days.withColumn("month_key", F.trunc("date", "MM")).persist()
+    new_days = new_days.withColumn("month_key", F.trunc("date", "MM"))
     touched = new_days.select("month_key").distinct()
     previous = _latest_versions(spark, silver_dir, "month_key", version)
     if previous is None:
@@ -104,7 +104,6 @@ def merge_days(spark: SparkSession, silver_dir: str, new_days: DataFrame, versio
         .partitionBy("month_key", "epoch")
         .parquet(silver_dir)
     )
-    new_days.unpersist()
 
 
 def current_days(spark: SparkSession, silver_dir: str) -> DataFrame:
@@ -122,7 +121,7 @@ def upsert_weather(spark: SparkSession, landed: DataFrame, silver_dir: str) -> D
     changes no row. One run at a time may write to a store.
     """
     last = spark.read.parquet(silver_dir).agg(F.max("epoch")).first()[0] if path_exists(spark, silver_dir) else None
-    days = W.daily_per_file(W.unnest_hourly(parse_weather_documents(landed)))
+    days = stored(W.daily_per_file(W.unnest_hourly(parse_weather_documents(landed))), "file-days")
     merge_days(spark, silver_dir, days, 0 if last is None else last + 1)
     return current_days(spark, silver_dir)
 
@@ -145,16 +144,10 @@ def refresh_weather(
     silver_dir = f"{state_dir}/silver"
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        docs = parse_weather_documents(batch).persist()
-        (
-            docs.select("file_key", "load_id", "reason")
-            .dropDuplicates(["file_key", "load_id"])
-            .where(F.col("reason").isNotNull())
-            .write.mode("overwrite")
-            .parquet(f"{state_dir}/quarantine/epoch={epoch}")
-        )
-        merge_days(spark, silver_dir, W.daily_per_file(W.unnest_hourly(docs)), epoch)
-        docs.unpersist()
+        # Days are stored, not the parsed hours, which would fill a task's memory.
+        days = stored(W.file_days(parse_weather_documents(batch)), "file-days")
+        quarantined(days).write.mode("overwrite").parquet(f"{state_dir}/quarantine/epoch={epoch}")
+        merge_days(spark, silver_dir, days.where("date IS NOT NULL"), epoch)
 
     run_stream(spark, source, state_dir, fold, max_files_per_trigger)
     return current_days(spark, silver_dir).select(*W.SILVER_DAILY_COLUMNS)

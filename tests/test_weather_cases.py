@@ -119,6 +119,22 @@ def test_incremental_refresh_equals_rebuild_across_restarts(spark, scratch):
     assert sorted(third.collect()) == sorted(expected.collect())
 
 
+@pytest.mark.parametrize("refresh", ["weather"])
+def test_refresh_holds_no_parsed_hours_in_memory(spark, scratch, monkeypatch, refresh):
+    from stratus.streaming.facts import refresh_facts
+    from stratus.streaming.refresh import refresh_weather
+
+    held = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: held.append(df.columns) or df)
+    landed(spark, BROKEN).write.parquet(f"{scratch}/landing")
+    if refresh == "weather":
+        refresh_weather(spark, f"{scratch}/landing", f"{scratch}/state")
+    else:
+        refresh_facts(spark, f"{scratch}/landing", f"{scratch}/state", "2027-01-05")
+    assert not [columns for columns in held if "times" in columns]
+    assert spark.read.parquet(f"{scratch}/state/quarantine").count() == weather_quarantine(landed(spark, BROKEN)).count() > 0
+
+
 def test_upsert_is_idempotent(spark):
     from stratus.streaming.refresh import upsert_daily
 
