@@ -119,7 +119,7 @@ def test_incremental_refresh_equals_rebuild_across_restarts(spark, scratch):
     assert sorted(third.collect()) == sorted(expected.collect())
 
 
-@pytest.mark.parametrize("refresh", ["weather"])
+@pytest.mark.parametrize("refresh", ["weather", "facts"])
 def test_refresh_holds_no_parsed_hours_in_memory(spark, scratch, monkeypatch, refresh):
     from stratus.streaming.facts import refresh_facts
     from stratus.streaming.refresh import refresh_weather
