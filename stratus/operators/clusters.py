@@ -63,7 +63,8 @@ def proximity_links(places: DataFrame, link_m: float) -> DataFrame:
     # One direction of each pair of neighbours; further cubes are out of reach.
     steps = [s for s in product(range(-2, 3), repeat=3) if s > (0, 0, 0)]
     moved = F.array(*[F.struct(*[(F.col(f"a_cube.{c}") + d).alias(c) for c, d in zip(("cx", "cy", "cz"), s)]) for s in steps])
-    pairs = _sides(cubes, "a").withColumn("b_cube", F.explode(moved)).join(_sides(cubes, "b"), ["city", "b_cube"])
+    # Never a broadcast: the planner does not know how many rows the neighbours make.
+    pairs = _sides(cubes, "a").withColumn("b_cube", F.explode(moved)).join(_sides(cubes, "b").hint("merge"), ["city", "b_cube"])
     pairs = stored(pairs.withColumns({"id": F.col("a_first"), "nid": F.col("b_first")}), "cube-pairs")
     while True:
         at = spots.select("city", "lat", "lon", cube_of(F.col("lat"), F.col("lon"), side).alias("cube"))
@@ -147,7 +148,8 @@ def resolved_attractions(places: DataFrame, link_m: float = 111.0) -> DataFrame:
     close = haversine_m(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")) <= F.lit(float(link_m))
     # The shorter name comes first, so one direction is enough.
     alike = F.size(F.array_except("a_words", "b_words")) == 0
-    pairs = around.join(others, ["city", "cube"]).where((F.col("a_id") != F.col("b_id")) & close & alike)
+    # Never a broadcast: the planner does not know how many rows the neighbours make.
+    pairs = around.join(others.hint("merge"), ["city", "cube"]).where((F.col("a_id") != F.col("b_id")) & close & alike)
     nodes = pairs.select(F.struct("city", F.col("a_id").alias("id")).alias("a"), F.struct("city", F.col("b_id").alias("id")).alias("b"))
     linked = connected_components(nodes).select("node.city", "node.id", F.col("component.id").alias("landmark_id"))
     placed = places.join(linked, ["city", "id"], "left").withColumn("landmark_id", F.coalesce("landmark_id", "id"))

@@ -162,3 +162,12 @@ def test_castle_and_gate_are_one_landmark(spark):
     got = {r.landmark_id: (r.members, r.name, r.dist, r.kinds) for r in clusters.resolved_attractions(places).collect()}
     assert got["a"] == (["a", "b", "c", "g"], "CASTLE old", 40.0, ["historic", "w", "x", "y"])
     assert set(got) == {"a", "d", "e", "f"} and got["f"][3] == ["z"]
+
+
+def test_neighbours_are_never_broadcast(spark, monkeypatch):
+    """27 cubes per place go into the join, of which the planner sees one place."""
+    plans, components = [], clusters.connected_components
+    monkeypatch.setattr(clusters, "connected_components", lambda links: plans.append(links._jdf.queryExecution().executedPlan().toString()) or components(links))
+    places = spark.createDataFrame([("x", k, "Fort", 1, 1.0, 1.0, 1.0, None) for k in "ab"], "city string, id string, name string, rate int, dist double, lat double, lon double, kinds string")
+    assert [r.members for r in clusters.resolved_attractions(places).collect()] == [["a", "b"]]
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
