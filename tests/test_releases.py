@@ -2,7 +2,7 @@
 
 import os
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from stratus.sources import releases
 from stratus.sources.documents import parse_poi_documents
 from stratus.sources.files import land_raw_payloads
 from stratus.sources.tables import read_table
+from stratus.streaming.refresh import LANDED_FILE_SCHEMA
 from tests.compare import norm
 from tests.conftest import data_dir
 
@@ -82,6 +83,28 @@ def test_gold_releases_report_their_differences(spark, scratch):
     assert got[last, "fact_weather_monthly_by_year"][0] == weather_jobs.fact_weather_monthly_by_year(spark, root).count()
 
 
+def test_releases_share_one_parse_of_the_weather_files(spark, scratch, monkeypatch):
+    """Made-up files: the second lands between the two releases."""
+    body = '{"hourly": {"time": ["2026-%s-01T00:00"], "temperature_2m": [1], "rain": [0], "uv_index": [0], "sunshine_duration": [0]}}'
+    files = [(f"bronze/weather/rome/rome_2026-{m}.json", 1, datetime(2026, landed, 9), body % m) for m, landed in (("10", 11), ("11", 12))]
+    tables = {
+        "world_cities": spark.createDataFrame([(1, "Rome", 41.9, 12.5, "Italy", "IT", 1.0)], "city_id long, city string, lat double, lng double, country string, iso2 string, population double"),
+        "weather_files": spark.createDataFrame(files, LANDED_FILE_SCHEMA),
+        "poi_files": spark.createDataFrame([], LANDED_FILE_SCHEMA),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch}/root/{name}.parquet")
+    parsed, seen, parse = [], [], runs.parse_weather_documents
+    monkeypatch.setattr(runs, "parse_weather_documents", lambda raw: parsed.append(raw) or parse(raw))
+    # What a release is made of is enough here; its tables are tested above.
+    monkeypatch.setattr(runs, "gold_tables", lambda cities, days, searches, as_of: seen.append(days.count()) or {})
+    monkeypatch.setattr(runs, "publish", lambda *release: True)
+    monkeypatch.setattr(runs, "read_release", lambda *release: dict.fromkeys(runs.GOLD_TABLES, spark.range(0)))
+    monkeypatch.setattr(runs, "table_changes", lambda *versions: spark.range(1))
+    runs.publish_gold_release(spark, f"{scratch}/root", f"{scratch}/dest")
+    assert (len(parsed), seen) == (1, [1, 2])
+
+
 def same_facts(spark, got, root, as_of):
     rows = {tuple(norm(v) for v in r) for r in got.collect()}
     monthly = weather_jobs.fact_weather_monthly_by_year(spark, root, as_of).collect()
