@@ -4,6 +4,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratus.plans import city_jobs, ingest_jobs, place_jobs, weather_jobs
 from tests.conftest import data_dir
@@ -56,3 +57,19 @@ def test_spread_rows_only_widens_narrow_scans(spark):
     narrow = spark.range(0, 1000, numPartitions=1)
     spread = spread_rows(narrow, parallelism=8)
     assert "RoundRobinPartitioning(8)" in plan_text(spread) and spread.count() == 1000
+
+
+def test_spread_rows_bounds_what_a_task_reads(spark):
+    from stratus.sources.tables import spread_rows
+
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    # 16 MB of random text, which shuffles do not compress, from 4 partitions.
+    rows = spark.range(0, 16_000, numPartitions=4).select(F.randstr(F.lit(1000), F.lit(7)).alias("body"))
+    before = spark.conf.get(advisory)
+    spark.conf.set(advisory, "1m")
+    try:
+        read = spread_rows(rows, parallelism=5).select(F.spark_partition_id().alias("task"), F.length("body").alias("n"))
+        sizes = [r.n for r in read.groupBy("task").agg(F.sum("n").alias("n")).collect()]
+    finally:
+        spark.conf.set(advisory, before)
+    assert sum(sizes) == 16_000_000 and max(sizes) < 2_000_000
