@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
@@ -14,6 +15,7 @@ from stratus.plans.weather_jobs import silver_from_objects
 from stratus.sources.documents import hourly_units, parse_poi_documents, parse_weather_documents
 from stratus.sources.files import land_raw_payloads, read_landed, scan_csv, scan_json_documents, write_snapshot
 from stratus.streaming.refresh import LANDED_FILE_SCHEMA
+from tests.test_plans import plan_text
 
 
 def weather_doc(day: str, temp: float) -> str:
@@ -108,6 +110,42 @@ def test_one_load_may_land_in_several_calls(spark, scratch):
     assert sorted(r.file_key for r in read_landed(spark, f"{scratch}/landed").collect()) == keys
 
 
+def made_up_payloads(spark, cities):
+    return spark.range(0, cities * 5, numPartitions=2).selectExpr(
+        f"format_string('bronze/weather/c%03d/c%03d_2025-%02d.json', id % {cities}, id % {cities}, id div {cities} + 1) AS file_key",
+        "1L AS load_id", "TIMESTAMP_NTZ '2026-01-05 06:00:00' AS landed_at", "randstr(40000, 7) AS body",
+    )
+
+
+def test_landed_files_follow_the_size_of_a_landing(spark, scratch):
+    root = f"{scratch}/landed"
+    land_raw_payloads(made_up_payloads(spark, 200), root)
+    files = [os.path.join(top, n) for top, _, names in os.walk(root) for n in names if n.endswith(".parquet")]
+    assert len(files) <= 3
+    # Sorted by city, in several row groups: readers of one city skip the others.
+    for file in map(pq.ParquetFile, files):
+        groups = [file.read_row_group(k, ["city", "batch", "load_id"]).to_pylist() for k in range(file.num_row_groups)]
+        rows = [tuple(r.values()) for g in groups for r in g]
+        assert rows == sorted(rows) and (len(groups) > 1 or not rows)
+    one = read_landed(spark, root).where("city = 'c007'")
+    assert "EqualTo(city,c007)" in plan_text(one)
+    assert sorted(r.batch for r in one.collect()) == [f"2025-{m:02d}" for m in range(1, 6)]
+
+
+def test_loads_in_folders_of_their_own_stay_readable(spark, scratch):
+    root = f"{scratch}/landed"
+    ts = dt.datetime(2026, 1, 5, 6, 0)
+    rows = [("bronze/weather/são p/são p_2025-12.json", 3, ts, "a"), ("bronze/weather/rome/rome_.json", 4, ts, "b"), ("bronze/weather/rome/x.json", None, ts, "c")]
+    batches = {rows[0][0]: "2025-12", rows[1][0]: "", rows[2][0]: None}
+    old = spark.createDataFrame([(*r, r[0].split("/")[2], batches[r[0]]) for r in rows], "file_key string, load_id long, landed_at timestamp_ntz, body string, city string, batch string")
+    old.write.partitionBy("city", "batch", "load_id").parquet(root)
+    new = (rows[0][0], 5, ts, "d")
+    landed = land_raw_payloads(spark.createDataFrame([*rows[:2], new], LANDED_FILE_SCHEMA), root)
+    want = [(key, load, key.split("/")[2], batches[key], body) for key, load, _, body in [*rows, new]]
+    got = map(tuple, landed.select("file_key", "load_id", "city", "batch", "body").collect())
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_objects_of_any_name_are_read(spark, scratch):
     """Made-up city folders with names that file listings tend to hide or decode."""
     names = ["_rome", ".bari", "a b", "100%25", "x+y", "o'neill, \"town\"", "são_paulo"]
